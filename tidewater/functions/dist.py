@@ -114,14 +114,20 @@ def normal_quantile(p: float) -> float:
 
 
 # Gauss-Legendre nodes for the studentized range integrals.
-_GL_X, _GL_W = np.polynomial.legendre.leggauss(64)
+_GL_X, _GL_W = np.polynomial.legendre.leggauss(32)
 
 
-_erfc = np.frompyfunc(math.erfc, 1, 1)
+_PHI_X = np.linspace(-40.0, 40.0, 80001)
+_PHI_Y: np.ndarray | None = None
 
 
 def _phi_cdf(x: np.ndarray) -> np.ndarray:
-    return 0.5 * _erfc(-x / math.sqrt(2.0)).astype(float)
+    """Standard normal CDF by interpolation in a table computed once
+    (step 0.001: interpolation error below 1e-7)."""
+    global _PHI_Y
+    if _PHI_Y is None:
+        _PHI_Y = np.array([0.5 * math.erfc(-v / math.sqrt(2.0)) for v in _PHI_X])
+    return np.interp(x, _PHI_X, _PHI_Y)
 
 
 def _range_cdf_inf(w: np.ndarray, k: int) -> np.ndarray:
@@ -130,12 +136,10 @@ def _range_cdf_inf(w: np.ndarray, k: int) -> np.ndarray:
     dz = z[1] - z[0]
     phi = np.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
     cdf = _phi_cdf(z)
-    out = np.empty_like(w, dtype=float)
-    for i, wi in enumerate(np.atleast_1d(w)):
-        shifted = _phi_cdf(z - wi)
-        integrand = phi * np.clip(cdf - shifted, 0.0, 1.0) ** (k - 1)
-        out[i] = min(1.0, k * np.trapezoid(integrand, dx=dz))
-    return out
+    w = np.atleast_1d(np.asarray(w, dtype=float))
+    shifted = _phi_cdf(z[None, :] - w[:, None])
+    integrand = phi[None, :] * np.clip(cdf[None, :] - shifted, 0.0, 1.0) ** (k - 1)
+    return np.minimum(1.0, k * np.trapezoid(integrand, dx=dz, axis=1))
 
 
 def tukey_sf(q: float, k: int, df: float) -> float:
@@ -147,7 +151,7 @@ def tukey_sf(q: float, k: int, df: float) -> float:
     # Integrate P(range <= q * S) over U = df * S^2 ~ chi-square(df),
     # with composite Gauss-Legendre over the bulk of U's density.
     spread = 12.0 * math.sqrt(2.0 * df)
-    edges = np.linspace(max(0.0, df - spread), df + spread + 30.0, 17)
+    edges = np.linspace(max(0.0, df - spread), df + spread + 30.0, 9)
     u = np.concatenate([0.5 * (b - a) * _GL_X + 0.5 * (b + a)
                         for a, b in zip(edges[:-1], edges[1:])])
     wu = np.concatenate([0.5 * (b - a) * _GL_W for a, b in zip(edges[:-1], edges[1:])])

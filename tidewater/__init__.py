@@ -17,3 +17,4 @@ streaming  Structured Streaming forms of the ingest and KPI jobs
 """
 
 __version__ = "0.1.0"
+

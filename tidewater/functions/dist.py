@@ -199,6 +199,8 @@ def _tukey_sf_udf(q: pd.Series, k: pd.Series, df: pd.Series) -> pd.Series:
 
 
 def _d(c) -> Column:
+    from tidewater.session import ship_package
+    ship_package()
     return (F.col(c) if isinstance(c, str) else c).cast("double")
 
 

@@ -162,6 +162,8 @@ def two_factor_mixed(df: DataFrame, group: str, subject: str, factor_a: str, fac
     ('x2 - x1'), with t p-values on n_obs - p df and Tukey-adjusted p over
     the contrasts of that level.
     """
+    from tidewater.session import ship_package
+    ship_package(df.sparkSession)
     levels_a, levels_b = list(levels_a), list(levels_b)
     cells = [f"{a}|{b}" for a in levels_a for b in levels_b]
     k = len(cells)

@@ -136,6 +136,8 @@ def ols_from_sums(sums: DataFrame, groups: Sequence[str], names: Sequence[str],
     (terms, beta, std_error, t_stat, p_value, conf_low, conf_high) plus the
     flattened (X'X)^-1 for interval computations.
     """
+    from tidewater.session import ship_package
+    ship_package(sums.sparkSession)
     names = list(names)
     group_fields = [sums.schema[g] for g in groups]
     schema = T.StructType(group_fields + FIT_FIELDS)
@@ -191,79 +193,98 @@ def leverage(xs: dict[str, Column], inv_col: str = "xtx_inv") -> Column:
 
 # ---------------------------------------------------------------- logistic
 
-def logistic_fit(df: DataFrame, y: str, xs: Sequence[str], max_iter: int = 60,
-                 tol: float = 1e-10) -> dict:
+def logistic_fit(df: DataFrame, y: str, xs: Sequence[str], category: str | None = None,
+                 levels: Sequence[str] = (), max_iter: int = 50, tol: float = 1e-10) -> dict:
     """Unpenalised maximum likelihood for a logistic model by Newton-Raphson.
 
     ``df`` holds complete rows with a 0/1 column ``y`` and numeric design
-    columns ``xs`` (include a constant column for the intercept).  Each
-    iteration is one Spark aggregate of X'WX, X'(y-p) and the log
-    likelihood over the cached rows; only k x k numbers reach Python.
-    Returns beta, covariance (inverse observed information), n, loglik and
-    a convergence flag.
+    columns ``xs`` (include a constant column for the intercept).  An
+    optional ``category`` column adds one dummy per entry of ``levels``
+    (rows of any other level form the reference).  Each iteration is one
+    Spark aggregate grouped by category (dummies are exclusive, so the
+    information matrix is assembled from per-category blocks of sums); only
+    k x k numbers reach Python.  Returns beta (numeric terms, then one per
+    level), covariance (inverse observed information), n and a convergence
+    flag.
     """
-    k = len(xs)
-    data = df.select(F.col(y).cast("double").alias("_y"),
-                     *[F.col(x).cast("double").alias(f"_x{i}") for i, x in enumerate(xs)])
-    data = data.persist()
+    from tidewater.session import ship_package
+    ship_package(df.sparkSession)
+    p_num = len(xs)
+    levels = list(levels)
+    k = p_num + len(levels)
+    cat = F.col(category) if category else F.lit(None).cast("string")
+    data = df.select(F.col(y).cast("double").alias("_y"), cat.alias("_cat"),
+                     *[F.col(x).cast("double").alias(f"_x{i}") for i, x in enumerate(xs)]).persist()
     beta = np.zeros(k)
-    info = np.eye(k)
-    loglik_prev = None
     converged = False
     n = 0
+
+    def step(b):
+        eta = sum((F.lit(float(b[i])) * F.col(f"_x{i}") for i in range(p_num)), F.lit(0.0))
+        if levels:
+            offsets = F.create_map(*[v for j, lv in enumerate(levels)
+                                     for v in (F.lit(lv), F.lit(float(b[p_num + j])))])
+            eta = eta + F.coalesce(F.element_at(offsets, F.col("_cat")), F.lit(0.0))
+        p = 1.0 / (1.0 + F.exp(-eta))
+        w = p * (1.0 - p)
+        r = F.col("_y") - p
+        aggs = [F.count(F.lit(1)).alias("n"),
+                F.sum(F.col("_y") * eta - F.log1p(F.exp(-F.abs(eta))) - F.greatest(eta, F.lit(0.0))).alias("ll")]
+        for i in range(p_num):
+            aggs.append(F.sum(F.col(f"_x{i}") * r).alias(f"g{i}"))
+            aggs.append(F.sum(w * F.col(f"_x{i}")).alias(f"wx{i}"))
+            for j in range(i, p_num):
+                aggs.append(F.sum(w * F.col(f"_x{i}") * F.col(f"_x{j}")).alias(f"h{i}_{j}"))
+        aggs += [F.sum(r).alias("gr"), F.sum(w).alias("sw")]
+        rows = data.groupBy("_cat").agg(*aggs).collect()  # one row per category
+        grad = np.zeros(k)
+        info = np.zeros((k, k))
+        tot_n = 0
+        ll = 0.0
+        index = {lv: p_num + j for j, lv in enumerate(levels)}
+        for row in rows:
+            tot_n += row["n"]
+            ll += row["ll"] or 0.0
+            for i in range(p_num):
+                grad[i] += row[f"g{i}"]
+                for j in range(i, p_num):
+                    info[i, j] += row[f"h{i}_{j}"]
+            c = index.get(row["_cat"])
+            if c is not None:
+                grad[c] += row["gr"]
+                info[c, c] += row["sw"]
+                for i in range(p_num):
+                    info[i, c] += row[f"wx{i}"]
+        for i in range(k):
+            for j in range(i):
+                info[i, j] = info[j, i]
+        return tot_n, ll, grad, info
+
     try:
+        info = np.eye(k)
         for _ in range(max_iter):
-            eta = sum((F.lit(float(beta[i])) * F.col(f"_x{i}") for i in range(k)), F.lit(0.0))
-            step = data.select("_y", *[f"_x{i}" for i in range(k)], eta.alias("_eta"))
-            p = 1.0 / (1.0 + F.exp(-F.col("_eta")))
-            w = p * (1.0 - p)
-            aggs = [F.count(F.lit(1)).alias("n"),
-                    F.sum(F.col("_y") * F.col("_eta") - F.log1p(F.exp(-F.abs(F.col("_eta"))))
-                          - F.greatest(F.col("_eta"), F.lit(0.0))).alias("ll")]
-            for i in range(k):
-                aggs.append(F.sum(F.col(f"_x{i}") * (F.col("_y") - p)).alias(f"g{i}"))
-                for j in range(i, k):
-                    aggs.append(F.sum(w * F.col(f"_x{i}") * F.col(f"_x{j}")).alias(f"h{i}_{j}"))
-            r = step.agg(*aggs).first()
-            n = int(r["n"])
+            n, ll, grad, info = step(beta)
             if n == 0:
                 break
-            grad = np.array([r[f"g{i}"] for i in range(k)], dtype=float)
-            info = np.zeros((k, k))
-            for i in range(k):
-                for j in range(i, k):
-                    info[i, j] = info[j, i] = r[f"h{i}_{j}"]
             try:
                 delta = np.linalg.solve(info, grad)
             except np.linalg.LinAlgError:
                 break
             beta = beta + delta
-            ll = float(r["ll"])
-            if np.max(np.abs(delta)) < tol * (1.0 + np.max(np.abs(beta))) or (
-                    loglik_prev is not None and abs(ll - loglik_prev) < 1e-12 * (1 + abs(ll))
-                    and np.max(np.abs(delta)) < 1e-6):
+            if np.max(np.abs(delta)) < tol * (1.0 + np.max(np.abs(beta))) or np.max(np.abs(delta)) < 1e-9:
                 converged = True
                 break
-            loglik_prev = ll
-        # information at the final estimate
-        eta = sum((F.lit(float(beta[i])) * F.col(f"_x{i}") for i in range(k)), F.lit(0.0))
-        p = 1.0 / (1.0 + F.exp(-eta))
-        w = p * (1.0 - p)
-        aggs = [F.sum(w * F.col(f"_x{i}") * F.col(f"_x{j}")).alias(f"h{i}_{j}")
-                for i in range(k) for j in range(i, k)]
-        r = data.agg(*aggs).first() if n else None
+        if n:
+            n, _, _, info = step(beta)
     finally:
         data.unpersist()
     cov = None
-    if r is not None:
-        for i in range(k):
-            for j in range(i, k):
-                info[i, j] = info[j, i] = r[f"h{i}_{j}"] or 0.0
+    if n:
         try:
             cov = np.linalg.inv(info)
         except np.linalg.LinAlgError:
             cov = None
-    return {"beta": beta, "cov": cov, "n": n, "converged": converged, "names": list(xs)}
+    return {"beta": beta, "cov": cov, "n": n, "converged": converged, "names": list(xs) + levels}
 
 
 def logistic_terms(spark: SparkSession, fit: dict, term_names: Sequence[str]) -> DataFrame:

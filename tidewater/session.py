@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +57,33 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return f"{base.rstrip('/')}/work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+_ZIP: list[str] = []
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable in Python workers (pandas UDFs and
+    grouped solvers run its functions inside tasks): zip it once per process
+    and add it with ``addPyFile`` once per SparkContext, as ``--py-files``
+    would.  Executors that already have it installed are unaffected."""
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    if not _ZIP:
+        root = os.path.dirname(os.path.abspath(__file__))
+        folder = tempfile.mkdtemp(prefix="tidewater-pkg-")
+        path = os.path.join(folder, "tidewater.zip")
+        with zipfile.ZipFile(path, "w") as zf:
+            for d, _, files in os.walk(root):
+                for f in files:
+                    if f.endswith(".py") or f.endswith(".sql"):
+                        full = os.path.join(d, f)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+        _ZIP.append(path)
+    sc.addPyFile(_ZIP[0])
+    _SHIPPED.add(id(sc))

@@ -591,3 +591,56 @@ z AS (SELECT d.activity_id, r.athlete_id, d.dt,
       FROM d JOIN r ON d.activity_id = r.activity_id)
 SELECT activity_id, athlete_id, zone, CAST(SUM(dt) AS BIGINT) AS seconds FROM z WHERE zone IS NOT NULL
 GROUP BY 1, 2, 3 HAVING SUM(dt) > 0""")
+
+# ------------------------------------------------------- restart-safe jobs
+
+
+def ingest_pages(pages: DataFrame, root: str, tag: str | None = None) -> DataFrame:
+    """Insert-if-absent of landed pages into the activity table at ``root``:
+    flatten, align to the activity schema, keep each id's earliest version,
+    append only ids not stored yet.  Safe to rerun after a stop."""
+    from tidewater.operators.ingest import insert_if_absent
+    flat = align_to_schema(flatten_pages(pages).withColumn("start_local", F.lit(None)))
+    order = [F.col("fetched_at").asc_nulls_last(), F.col("name").asc_nulls_last(),
+             *[F.col(c).asc_nulls_last() for c in INGEST_COLUMNS if c not in ("fetched_at", "name")]]
+    return insert_if_absent(flat, root, ["activity_id"], order, tag)
+
+
+def upsert_pages(pages: DataFrame, root: str) -> DataFrame:
+    """Keep the latest fetched version of every activity at ``root``,
+    replacing the table atomically."""
+    from tidewater.operators.ingest import upsert
+    flat = flatten_pages(pages)
+    cols = [*INGEST_COLUMNS[:-1], "has_kudoed", "fetched_at"]
+    flat = flat.select(*[F.col(c) if c in flat.columns else F.lit(None).alias(c) for c in cols])
+    order = [F.col("fetched_at").desc_nulls_last(), F.col("name").desc_nulls_last(),
+             *[F.col(c).asc_nulls_last() for c in cols if c not in ("fetched_at", "name")]]
+    return upsert(flat.where(F.col("activity_id").isNotNull()), root, ["activity_id"], order)
+
+
+def update_power_curve(streams: DataFrame, pages: DataFrame, root: str) -> DataFrame:
+    """Add the curves of activities not yet in the curve table and upsert
+    on (activity_id, duration_sec)."""
+    from tidewater.operators.ingest import read_table as read_stored
+    from tidewater.operators.ingest import upsert
+    spark = streams.sparkSession
+    stored = read_stored(spark, root)
+    todo = streams if stored is None else streams.join(stored.select("activity_id").distinct(),
+                                                       "activity_id", "left_anti")
+    latest = latest_versions(flatten_pages(pages))
+    fresh = power_curve_of(todo, latest).withColumn("_new", F.lit(1))
+    if stored is not None:
+        fresh = stored.withColumn("_new", F.lit(0)).unionByName(fresh)
+    return upsert(fresh, root, ["activity_id", "duration_sec"], [F.col("_new").desc()]).drop("_new")
+
+
+def append_power_zones(streams: DataFrame, pages: DataFrame, curve: DataFrame, root: str) -> DataFrame:
+    """Append zone seconds of activities not yet zoned."""
+    from tidewater.operators.ingest import append, read_table as read_stored
+    spark = streams.sparkSession
+    stored = read_stored(spark, root)
+    todo = streams if stored is None else streams.join(stored.select("activity_id").distinct(),
+                                                       "activity_id", "left_anti")
+    zones = power_zones_of(todo, latest_versions(flatten_pages(pages)), ftp_of(curve))
+    append(zones, root)
+    return read_stored(spark, root)

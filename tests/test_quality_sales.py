@@ -43,3 +43,17 @@ def test_quality_gate_fails_over_limit(spark, sf01):
     q.enforce_limits(report, {"duplicate_order_ids": 0})
     with pytest.raises(q.QualityGateError):
         q.enforce_limits(report, {"orders_without_lines": -1})
+
+
+def test_discount_band_margin(spark):
+    # made-up lines: margin turns negative from the 5% band on
+    lines = spark.createDataFrame(
+        [(0.00, 100.0, 90.0, "A", "R1"), (0.02, 98.0, 90.0, "A", "R1"), (0.05, 95.0, 96.0, "B", "R2"),
+         (0.08, 92.0, 95.0, "A", "R2"), (0.055, 94.5, 90.0, "A", "R1")],
+        "discount double, revenue double, cost double, mode string, region string")
+    out = s.discount_band_margin_of(lines).collect()
+    assert {r["break_discount_pct"] for r in out} == {8.0}
+    five = [r for r in out if r["discount_band_pct"] == 5.0]
+    assert sum(r["n_lines"] for r in five) == 2
+    for r in out:
+        assert r["margin"] == pytest.approx(r["revenue"] - r["cost"])

@@ -250,3 +250,42 @@ SELECT CAST(rank AS INTEGER) AS rank, seller_id, CAST(revenue AS DECIMAL(38,2))
        SUM(share) OVER (ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_share
 FROM t
 """
+
+# ----------------------------------------------------------- discount bands
+
+
+def discount_band_margin_of(lines: DataFrame, band_width_pct: float = 1.0) -> DataFrame:
+    """Margin by discount band, service level and region, with the break
+    point: the lowest band whose margin over all service levels and regions
+    is negative (null when none is).
+
+    ``lines`` carries discount (fraction), revenue (net of discount), cost,
+    mode and region per line.  Bands are right-open: band b holds discounts
+    in [b, b + width) percent."""
+    band = (F.floor(F.round(F.col("discount") * 100, 6) / band_width_pct) * band_width_pct).alias("discount_band_pct")
+    g = lines.groupBy(band, "mode", "region").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("revenue").alias("revenue"), F.sum("cost").alias("cost"))
+    g = g.withColumn("margin", F.col("revenue") - F.col("cost")).withColumn(
+        "margin_rate", F.when(F.col("revenue") != 0, F.col("margin") / F.col("revenue")))
+    per_band = g.groupBy("discount_band_pct").agg((F.sum("revenue") - F.sum("cost")).alias("_m"))
+    brk = per_band.where(F.col("_m") < 0).agg(F.min("discount_band_pct").alias("break_discount_pct"))
+    return g.crossJoin(F.broadcast(brk))  # one row
+
+
+def discount_band_margin(spark: SparkSession, base: str, cost_ratio: float = 0.9) -> DataFrame:
+    """Discount bands of order lines: revenue net of discount, cost as
+    ``cost_ratio`` times the list value (quantity x retail price), the
+    order priority as service level and the supplier's region."""
+    t = read_tables(spark, base, ["lineitem", "part", "supplier", "nation", "region", "orders"])
+    li = t["lineitem"].select("l_orderkey", "l_partkey", "l_suppkey", "l_quantity", "l_extendedprice", "l_discount")
+    region = (t["supplier"].select("s_suppkey", "s_nationkey")
+              .join(t["nation"].select(F.col("n_nationkey").alias("s_nationkey"), "n_regionkey"), "s_nationkey")
+              .join(t["region"].select(F.col("r_regionkey").alias("n_regionkey"), "r_name"), "n_regionkey"))
+    j = (li.join(t["part"].select(F.col("p_partkey").alias("l_partkey"), "p_retailprice"), "l_partkey", "left")
+         .join(region.select(F.col("s_suppkey").alias("l_suppkey"), "r_name"), "l_suppkey", "left")
+         .join(t["orders"].select(F.col("o_orderkey").alias("l_orderkey"), "o_orderpriority"), "l_orderkey", "left"))
+    lines = j.select(F.col("l_discount").alias("discount"),
+                     (F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("revenue"),
+                     (F.col("l_quantity") * F.col("p_retailprice") * cost_ratio).alias("cost"),
+                     F.col("o_orderpriority").alias("mode"), F.col("r_name").alias("region"))
+    return discount_band_margin_of(lines)

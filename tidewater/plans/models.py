@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import dist
 from tidewater.operators import regression as reg
+from tidewater.operators.ranking import exact_quantiles
 from tidewater.plans.commerce import order_fact_build
 
 # ---------------------------------------------------------- revenue series
@@ -207,8 +208,8 @@ def late_effect_by_value_quartile(spark: SparkSession, base: str) -> DataFrame:
         F.col("total_order_value").cast("double").alias("v"))
     rows = rows.withColumn("fv", F.col("f") * F.col("v"))
     fit = reg.logistic_fit(rows, "low_rating_flag", ["c", "f", "v", "fv"])
-    pts = rows.agg(F.avg("v").alias("all"), F.percentile("v", 0.25).alias("q25"),
-                   F.percentile("v", 0.5).alias("q50"), F.percentile("v", 0.75).alias("q75"))
+    pts = rows.agg(F.avg("v").alias("all")).crossJoin(
+        exact_quantiles(rows, "v", [0.25, 0.5, 0.75], names=["q25", "q50", "q75"]))
     b = [float(x) for x in fit["beta"]]
     vals = pts.select(F.inline(F.array(*[F.struct(F.lit(g).alias("value_group"), F.col(g).alias("value"))
                                           for g in ("all", "q25", "q50", "q75")])))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.ranking import exact_quantiles, global_rank
 from tidewater.sources.tables import read_table, read_tables
 
 # ---------------------------------------------------------------- star view
@@ -150,9 +151,10 @@ def slow_movers_of(stock: DataFrame, lines: DataFrame, revenue_p: float = 0.2,
             .select("seller_id", "product_id",
                     F.coalesce("_rev", F.lit(0)).cast("decimal(38,2)").alias("revenue"),
                     F.coalesce("quantity", F.lit(0)).alias("stock")))
-    limits = rows.agg(F.percentile(F.col("revenue").cast("double"), revenue_p).alias("p20_revenue"),
-                      F.percentile(F.col("stock").cast("double"), stock_p).alias("median_stock"))
-    return (rows.crossJoin(F.broadcast(limits))
+    # exact quantiles from distributed ranks (no single-task value map)
+    limits = exact_quantiles(rows, "revenue", [revenue_p], names=["p20_revenue"]).crossJoin(
+        exact_quantiles(rows, "stock", [stock_p], names=["median_stock"]))
+    return (rows.crossJoin(F.broadcast(limits))  # one row
             .where((F.col("revenue") < F.col("p20_revenue")) & (F.col("stock") > F.col("median_stock"))))
 
 
@@ -227,19 +229,18 @@ FROM y a JOIN y b ON b.year = a.year - 1
 def revenue_concentration(spark: SparkSession, base: str) -> DataFrame:
     """Revenue share and cumulative share per seller, largest first.
 
-    The ranking runs over the per-seller aggregate (one row per seller),
-    not over lines."""
+    Ranks and running sums come from a range-partitioned sort of the
+    per-seller aggregate, so no single task holds all sellers."""
     lines = read_table(spark, base, "order_lines")
     s = (lines.where(F.col("seller_id").isNotNull()).groupBy("seller_id")
          .agg(F.sum("price").alias("revenue")))
-    order = [F.col("revenue").desc(), F.col("seller_id").asc()]
-    w = Window.orderBy(*order)
-    total = Window.partitionBy()
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    share = F.col("revenue").cast("double") / F.sum(F.col("revenue").cast("double")).over(total)
-    out = s.select("seller_id", "revenue", F.row_number().over(w).alias("rank"), share.alias("share"))
-    return out.select("rank", "seller_id", F.col("revenue").cast("decimal(38,2)").alias("revenue"), "share",
-                      F.sum("share").over(running).alias("cumulative_share"))
+    total = s.agg(F.sum(F.col("revenue").cast("double")).alias("_total"))
+    ranked = global_rank(s, [F.col("revenue").desc(), F.col("seller_id").asc()], value="revenue")
+    ranked = ranked.crossJoin(F.broadcast(total))  # one row
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "seller_id",
+                         F.col("revenue").cast("decimal(38,2)").alias("revenue"),
+                         (F.col("revenue").cast("double") / F.col("_total")).alias("share"),
+                         (F.col("running_revenue").cast("double") / F.col("_total")).alias("cumulative_share"))
 
 
 REVENUE_CONCENTRATION_SQL = """

@@ -17,6 +17,7 @@ from tidewater.functions import dist
 from tidewater.functions.columns import effect_magnitude, mean_sd_text
 from tidewater.operators import regression as reg
 from tidewater.operators.adjust import bh_adjust
+from tidewater.operators.ranking import global_rank
 from tidewater.operators.reshape import prefixed_long
 from tidewater.session import work_dir
 from tidewater.sources.tables import read_table
@@ -166,9 +167,9 @@ SELECT variable, "group", COUNT(*) AS n, round_even(100.0 * COUNT(CASE WHEN delt
 
 
 def waterfall_rank(spark: SparkSession, base: str) -> DataFrame:
-    t = _trial(spark, base).where(F.col("delta").isNotNull())
-    w = Window.partitionBy("variable").orderBy(F.col("delta").desc(), F.col("id").asc())
-    return t.select("variable", "id", "group", "delta", F.row_number().over(w).alias("rank"))
+    t = _trial(spark, base).where(F.col("delta").isNotNull()).select("variable", "id", "group", "delta")
+    ranked = global_rank(t, [F.col("delta").desc(), F.col("id").asc()], ["variable"])
+    return ranked.select("variable", "id", "group", "delta", F.col("rank").cast("int").alias("rank"))
 
 
 WATERFALL_RANK_SQL = _sql_long() + """
@@ -294,9 +295,9 @@ def ancova_qq_residuals(spark: SparkSession, base: str) -> DataFrame:
     j = rows.join(fit, "variable")  # one fit row per outcome
     j = j.select("variable", "id", (F.col("post") - reg.fitted_value(_ancova_xs())).alias("residual"), "n",
                  F.col("beta")[0].isNotNull().alias("_ok"))
-    j = j.where("_ok")
-    w = Window.partitionBy("variable").orderBy("residual", "id")
-    j = j.withColumn("i", F.row_number().over(w))
+    j = j.where("_ok").drop("_ok")
+    j = global_rank(j, [F.col("residual").asc(), F.col("id").asc()], ["variable"], rank_col="i")
+    j = j.withColumn("i", F.col("i").cast("int"))
     a = F.when(F.col("n") <= 10, F.lit(0.375)).otherwise(F.lit(0.5))
     prob = (F.col("i") - a) / (F.col("n") + 1 - 2 * a)
     return j.select("variable", "id", "residual", "i", dist.normal_q(prob).alias("theoretical"))

@@ -36,26 +36,28 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
     return spark
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for job output under the cluster's checkpoint folder.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder (``spark.checkpoint.dir``).
 
-    The shared folder comes from ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory).  Only a local-mode session without one gets a
-    private temporary folder; on a cluster the setting is required, because a
-    machine-local folder would not survive the loss of an executor.
-    """
+    Only a local-mode session without one gets a private temporary folder;
+    on a cluster the setting is required, because a machine-local folder
+    would not survive the loss of an executor."""
     base = spark.sparkContext.getCheckpointDir()
     if base is None:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if base is None:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        conf = spark.conf.get("spark.checkpoint.dir", None)
+        if conf:
+            spark.sparkContext.setCheckpointDir(conf)
+        elif spark.sparkContext.master.startswith("local"):
+            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidewater-"))
+        else:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        base = tempfile.mkdtemp(prefix="tidewater-")
-        spark.sparkContext.setCheckpointDir(base)
         base = spark.sparkContext.getCheckpointDir()
-    if base.startswith("file:"):
-        base = base[len("file:"):]
+    return base[len("file:"):] if base.startswith("file:") else base
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for job output under the session's checkpoint folder."""
+    base = ensure_checkpoint_dir(spark)
     return f"{base.rstrip('/')}/work/{name}-{uuid.uuid4().hex[:12]}"
 
 

@@ -53,3 +53,33 @@ def effect_magnitude(d) -> Column:
     return (F.when(col(d).isNull(), F.lit(None).cast("string"))
             .when(a < 0.2, "negligible").when(a < 0.5, "small")
             .when(a < 0.8, "medium").otherwise("large"))
+
+
+def recode(c, mapping: dict, default=None) -> Column:
+    """Code -> label through a literal map (a few entries, evaluated in the
+    generated code of the stage); unmapped codes give ``default``."""
+    m = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
+    out = F.element_at(m, col(c)) if mapping else F.lit(None)
+    return out if default is None else F.coalesce(out, F.lit(default))
+
+
+def round_by_digits(value, digits, choices, half_even: bool = True) -> Column:
+    """Round ``value`` to a per-row number of digits taken from the column
+    ``digits``.  Spark's round takes a literal scale, so the expression is a
+    chain over the distinct digit counts in ``choices``."""
+    fn = F.bround if half_even else F.round
+    expr = None
+    for d in sorted(set(choices)):
+        branch = fn(col(value), int(d))
+        expr = F.when(col(digits) == d, branch) if expr is None else expr.when(col(digits) == d, branch)
+    return expr
+
+
+def split_reps_load(c) -> tuple[Column, Column]:
+    """A combined 'reps/load' cell (for example '8/60' or '10 / 42.5 kg') as
+    (reps int, load double); cells that do not parse give nulls."""
+    text = F.trim(col(c))
+    pattern = r"^\s*(\d+)\s*/\s*(\d+(?:[.,]\d+)?)"
+    reps = F.regexp_extract(text, pattern, 1)
+    load = F.regexp_replace(F.regexp_extract(text, pattern, 2), ",", ".")
+    return (F.when(reps != "", reps).try_cast("int"), F.when(load != "", load).try_cast("double"))

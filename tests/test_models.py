@@ -134,3 +134,79 @@ def test_late_effect_rows(spark, sf01):
     assert rows["q25"]["value"] <= rows["q50"]["value"] <= rows["q75"]["value"]
     for r in rows.values():
         assert r["effect_pp"] == pytest.approx(100 * (r["p_late"] - r["p_on_time"]), rel=1e-9)
+
+
+def _macro(cat):
+    from tidewater.plans.commerce import MACRO_GROUPS
+    for macro, names in MACRO_GROUPS.items():
+        if cat in names:
+            return macro
+    return "other"
+
+
+def test_macro_odds_match_newton(spark, sf01, fact_rows):
+    got = {r["term"]: r for r in models.delay_logit_macro_odds(spark, sf01).collect()}
+    use = [r for r in fact_rows if r["main_category"] is not None and r["total_order_value"] is not None]
+    levels = sorted({_macro(r["main_category"]) for r in use})
+    bal = {lv: {r["low_rating_flag"] for r in use if _macro(r["main_category"]) == lv} for lv in levels}
+    sep = {lv for lv, v in bal.items() if len(v) == 1}
+    kept = [lv for lv in levels if lv not in sep]
+    fitted = [r for r in use if _macro(r["main_category"]) in kept]
+    X = np.array([[1.0, r["delay_flag"], float(r["total_order_value"])]
+                  + [1.0 if _macro(r["main_category"]) == lv else 0.0 for lv in kept[1:]] for r in fitted])
+    y = np.array([r["low_rating_flag"] for r in fitted], dtype=float)
+    b, cov = _newton(X, y)
+    assert set(got) == {"intercept", "delay_flag", "total_order_value"} | {
+        f"category_macro={lv}" for lv in levels[1:]}
+    finite = ["delay_flag", "total_order_value"]
+    if levels[0] not in sep:
+        finite = ["intercept"] + finite + [f"category_macro={lv}" for lv in kept[1:]]
+    idx = {name: i for i, name in enumerate(
+        ["intercept", "delay_flag", "total_order_value"] + [f"category_macro={lv}" for lv in kept[1:]])}
+    for name in finite:
+        assert got[name]["estimate"] == pytest.approx(b[idx[name]], rel=1e-5, abs=1e-8)
+        assert got[name]["std_error"] == pytest.approx(math.sqrt(cov[idx[name], idx[name]]), rel=1e-5)
+    for name in set(got) - set(finite):
+        assert got[name]["estimate"] is None
+    assert all(r["n"] == len(use) for r in got.values())
+
+
+def test_delay_days_odds_and_predictions(spark, sf01, fact_rows):
+    use = [r for r in fact_rows if r["total_order_value"] is not None and r["delay_days"] is not None]
+    X = np.array([[1.0, r["delay_days"], float(r["total_order_value"])] for r in use])
+    y = np.array([r["low_rating_flag"] for r in use], dtype=float)
+    b, cov = _newton(X, y)
+    got = {r["term"]: r for r in models.delay_days_logit_odds(spark, sf01).collect()}
+    assert got["delay_days"]["odds_ratio"] == pytest.approx(math.exp(b[1]), rel=1e-6)
+    assert got["delay_days"]["std_error"] == pytest.approx(math.sqrt(cov[1, 1]), rel=1e-5)
+    mv = X[:, 2].mean()
+    for d in (0, 5, 10):
+        expect = 1 / (1 + math.exp(-(b[0] + b[1] * d + b[2] * mv)))
+        assert got[f"p_low_at_{d}_days"]["estimate"] == pytest.approx(expect, rel=1e-6)
+
+
+def test_interaction_curve_matches_newton(spark, sf01, fact_rows):
+    use = [r for r in fact_rows if r["total_order_value"] is not None and r["delay_days"] is not None]
+    v = np.array([float(r["total_order_value"]) for r in use])
+    d = np.array([r["delay_days"] for r in use], dtype=float)
+    X = np.column_stack([np.ones_like(v), d, v, d * v])
+    y = np.array([r["low_rating_flag"] for r in use], dtype=float)
+    b, _ = _newton(X, y)
+    q = {"q25": float(np.quantile(v, 0.25)), "q75": float(np.quantile(v, 0.75))}
+    rows = models.delay_value_interaction_curve(spark, sf01).collect()
+    assert len(rows) == 32
+
+    def p(days, val):
+        return 1 / (1 + math.exp(-(b[0] + b[1] * days + b[2] * val + b[3] * days * val)))
+
+    for r in rows:
+        val = q[r["value_group"]]
+        assert r["order_value"] == pytest.approx(val, rel=1e-12)
+        assert r["p_low"] == pytest.approx(p(r["delay_days"], val), rel=1e-6)
+        assert r["effect_pp_at"] == pytest.approx(100 * (p(10, val) - p(0, val)), rel=1e-5, abs=1e-9)
+
+
+def test_revenue_trend_timestamp(spark, sf01):
+    from tests.conftest import assert_matches_sql
+    assert_matches_sql(models.revenue_trend_timestamp(spark, sf01), models.REVENUE_TREND_TIMESTAMP_SQL, sf01,
+                       rel=1e-6)

@@ -14,6 +14,7 @@ CASES = [
     (q.delivery_interval_extremes, q.DELIVERY_INTERVAL_EXTREMES_SQL),
     (q.table_row_counts, q.TABLE_ROW_COUNTS_SQL),
     (q.line_rule_violations, q.LINE_RULE_VIOLATIONS_SQL),
+    (q.orphan_lines, q.ORPHAN_LINES_SQL),
     (s.sales_star_view, s.SALES_STAR_VIEW_SQL),
     (s.seller_monthly_revenue, s.SELLER_MONTHLY_REVENUE_SQL),
     (s.top_products, s.TOP_PRODUCTS_SQL),
@@ -57,3 +58,17 @@ def test_discount_band_margin(spark):
     assert sum(r["n_lines"] for r in five) == 2
     for r in out:
         assert r["margin"] == pytest.approx(r["revenue"] - r["cost"])
+
+
+def test_orphan_lines_flags_each_missing_parent(spark):
+    # made-up keys: line 2 lacks its order, line 3 its product, line 4 both
+    lines = spark.createDataFrame(
+        [("o1", 1, "p1", "s", 1.0, 0.0), ("o9", 1, "p1", "s", 2.0, 0.0), ("o1", 2, "p9", "s", 3.0, 0.0),
+         ("o8", 1, "p8", "s", 4.0, 0.0), ("o1", 3, "p1", "s", 5.0, 0.0)],
+        "order_id string, order_item_id int, product_id string, seller_id string, price double, "
+        "freight_value double")
+    orders = spark.createDataFrame([("o1",), ("o2",)], "order_id string")
+    products = spark.createDataFrame([("p1",)], "product_id string")
+    got = {(r["order_id"], r["order_item_id"]): (r["missing_order"], r["missing_product"])
+           for r in q.orphan_lines_of(lines, orders, products).collect()}
+    assert got == {("o9", 1): (True, False), ("o1", 2): (False, True), ("o8", 1): (True, True)}

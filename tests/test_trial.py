@@ -1,3 +1,4 @@
+import decimal
 import math
 import os
 
@@ -158,3 +159,18 @@ def test_result_export_writes_each_table(spark, sf01):
     assert {r["table_name"] for r in out} == set(tr.STUDY_RESULTS)
     for r in out:
         assert spark.read.parquet(r["path"]).count() == r["n_rows"]
+
+
+def test_trial_mean_ci(spark, sf01):
+    got = tr.trial_mean_ci(spark, sf01)
+    assert_matches_sql(got.select("variable", "group", "timepoint", "n", "mean", "sd"),
+                       tr.TRIAL_MEAN_CI_MOMENTS_SQL, sf01)
+    for r in got.collect():
+        if r["n"] >= 2:
+            half = dist.t_quantile(0.975, r["n"] - 1) * r["sd"] / math.sqrt(r["n"])
+            assert r["ci_high"] - r["mean"] == pytest.approx(half, rel=1e-6)
+            one = [decimal.Decimal(repr(x)).quantize(decimal.Decimal("0.1"), decimal.ROUND_HALF_EVEN)
+                   for x in (r["mean"], r["sd"])]
+            assert r["mean_sd_label"] == f"{one[0]} +/- {one[1]}"
+        else:
+            assert r["ci_low"] is None and r["sd"] is None

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import dist
 from tidewater.operators import regression as reg
 from tidewater.operators.ranking import exact_quantiles
-from tidewater.plans.commerce import order_fact_build
+from tidewater.plans.commerce import ORDER_FACT_SQL, macro_map, order_fact_build
 
 # ---------------------------------------------------------- revenue series
 
@@ -141,39 +141,39 @@ def _logit_rows(fact: DataFrame, extra: list[str]) -> DataFrame:
     return rows
 
 
-def delay_logit_odds_ratios(spark: SparkSession, base: str) -> DataFrame:
-    """low_rating_flag ~ delay_flag + total_order_value + main_category,
-    reported as odds ratios.  A category whose rows are all one class has
-    an infinite estimate: its rows are fitted perfectly by its own dummy,
-    so the finite estimates are those of the fit without it, and its row
+def category_logit_odds(spark: SparkSession, rows: DataFrame, category: str) -> DataFrame:
+    """low_rating_flag ~ delay_flag + total_order_value + ``category``
+    (treatment coding, the alphabetically first level as reference),
+    reported as odds ratios.  A level whose rows are all one class has an
+    infinite estimate: its rows are fitted perfectly by its own dummy, so
+    the finite estimates are those of the fit without it, and its row
     reports nulls."""
-    fact = order_fact_build(spark, base)
-    rows = _logit_rows(fact, ["main_category"]).select(
-        "low_rating_flag", "delay_flag", F.col("total_order_value").cast("double").alias("value"), "main_category")
-    # category levels and their class balance: one row per category
-    levels = rows.groupBy("main_category").agg(F.count(F.lit(1)).alias("n"), F.sum("low_rating_flag").alias("s"))
-    levels = sorted((r["main_category"], r["n"], r["s"]) for r in levels.collect())
+    rows = rows.select("low_rating_flag", "delay_flag", F.col("total_order_value").cast("double").alias("value"),
+                       F.col(category).alias("_level"))
+    # levels and their class balance: one row per level
+    levels = rows.groupBy("_level").agg(F.count(F.lit(1)).alias("n"), F.sum("low_rating_flag").alias("s"))
+    levels = sorted((r["_level"], r["n"], r["s"]) for r in levels.collect())
     n_all = sum(n for _, n, _ in levels)
     separated = {c for c, n, s in levels if s == 0 or s == n}
     ref = levels[0][0] if levels else None
     kept = [c for c, _, _ in levels if c not in separated]
     # With a separated reference every contrast to it is infinite: the fit
     # then uses the first kept level as its baseline and reports the
-    # intercept and all category terms as null.
+    # intercept and all level terms as null.
     ref_separated = ref in separated
     dummies = kept[1:] if ref_separated else [c for c in kept if c != ref]
-    design = rows.where(F.col("main_category").isin(kept)) if separated else rows
+    design = rows.where(F.col("_level").isin(kept)) if separated else rows
     design = design.select("low_rating_flag", F.lit(1.0).alias("intercept"),
                            F.col("delay_flag").cast("double").alias("delay_flag"),
-                           F.col("value").alias("total_order_value"), "main_category")
+                           F.col("value").alias("total_order_value"), "_level")
     fit = reg.logistic_fit(design, "low_rating_flag", ["intercept", "delay_flag", "total_order_value"],
-                           category="main_category", levels=dummies)
-    names = ["intercept", "delay_flag", "total_order_value"] + [f"main_category={c}" for c in dummies]
+                           category="_level", levels=dummies)
+    names = ["intercept", "delay_flag", "total_order_value"] + [f"{category}={c}" for c in dummies]
     fit["n"] = n_all
     out = reg.logistic_terms(spark, fit, names)
-    infinite = [f"main_category={c}" for c, _, _ in levels if c != ref and c in separated]
+    infinite = [f"{category}={c}" for c, _, _ in levels if c != ref and c in separated]
     if ref_separated:
-        infinite += ["intercept"] + [f"main_category={c}" for c in dummies]
+        infinite += ["intercept"] + [f"{category}={c}" for c in dummies]
         out = out.where(~F.col("term").isin(infinite))
     if infinite:
         nulls = spark.createDataFrame([(t, n_all) for t in infinite], "term string, n bigint")
@@ -181,6 +181,43 @@ def delay_logit_odds_ratios(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
+def delay_logit_odds_ratios(spark: SparkSession, base: str) -> DataFrame:
+    """Odds ratios of a low rating for late delivery, order value and the
+    English category of the order's main product (orders with a category)."""
+    fact = order_fact_build(spark, base)
+    return category_logit_odds(spark, _logit_rows(fact, ["main_category"]), "main_category")
+
+
+def delay_logit_macro_odds(spark: SparkSession, base: str) -> DataFrame:
+    """As ``delay_logit_odds_ratios`` with the category replaced by its
+    macro group, so each level rests on many orders."""
+    fact = _logit_rows(order_fact_build(spark, base), ["main_category"])
+    mapping = macro_map(spark).withColumnRenamed("product_category_name_english", "main_category")
+    rows = (fact.join(F.broadcast(mapping), "main_category", "left")
+            .withColumn("category_macro", F.coalesce("category_macro", F.lit("other"))))
+    return category_logit_odds(spark, rows, "category_macro")
+
+
+def delay_days_logit_odds(spark: SparkSession, base: str, at_days: tuple[int, ...] = (0, 5, 10)) -> DataFrame:
+    """low_rating ~ delay_days + total_order_value: coefficient table with
+    odds ratios, and the predicted probability of a low rating at
+    ``at_days`` days of delay with the order value at its mean."""
+    fact = order_fact_build(spark, base)
+    rows = _logit_rows(fact, ["delay_days"]).select(
+        "low_rating_flag", F.lit(1.0).alias("intercept"), F.col("delay_days").cast("double").alias("delay_days"),
+        F.col("total_order_value").cast("double").alias("total_order_value"))
+    fit = reg.logistic_fit(rows, "low_rating_flag", ["intercept", "delay_days", "total_order_value"])
+    terms = reg.logistic_terms(spark, fit, ["intercept", "delay_days", "total_order_value"])
+    b = [float(x) for x in fit["beta"]]
+    mean_v = rows.agg(F.avg("total_order_value").alias("mean_v"))
+    grid = spark.createDataFrame([(d,) for d in at_days], "at_delay_days int")
+    eta = F.lit(b[0]) + F.lit(b[1]) * F.col("at_delay_days") + F.lit(b[2]) * F.col("mean_v")
+    preds = grid.crossJoin(F.broadcast(mean_v)).select(
+        F.concat(F.lit("p_low_at_"), F.col("at_delay_days").cast("string"), F.lit("_days")).alias("term"),
+        (1.0 / (1.0 + F.exp(-eta))).alias("estimate"), F.lit(fit["n"]).cast("bigint").alias("n"))
+    return terms.unionByName(preds, allowMissingColumns=True)
+
+
 def delay_days_logit_curve(spark: SparkSession, base: str, max_days: int = 20) -> DataFrame:
     """P(low rating) for 0..max_days days of delay at the mean order value,
     from low_rating ~ delay_days + delay_days^2 + total_order_value."""
@@ -220,3 +257,60 @@ def late_effect_by_value_quartile(spark: SparkSession, base: str) -> DataFrame:
 
     out = vals.select("value_group", "value", p(0.0).alias("p_on_time"), p(1.0).alias("p_late"))
     return out.withColumn("effect_pp", 100.0 * (F.col("p_late") - F.col("p_on_time")))
+
+
+def delay_value_interaction_curve(spark: SparkSession, base: str, max_days: int = 15,
+                                  effect_days: int = 10) -> DataFrame:
+    """low_rating ~ delay_days + total_order_value + delay_days x value:
+    predicted probability of a low rating for 0..``max_days`` days of delay
+    at the lower and upper quartile of order value, with the change in
+    percentage points from no delay, and the same change at
+    ``effect_days`` days as ``effect_pp_at``."""
+    fact = order_fact_build(spark, base)
+    rows = _logit_rows(fact, ["delay_days"]).select(
+        "low_rating_flag", F.lit(1.0).alias("c"), F.col("delay_days").cast("double").alias("d"),
+        F.col("total_order_value").cast("double").alias("v"))
+    rows = rows.withColumn("dv", F.col("d") * F.col("v"))
+    fit = reg.logistic_fit(rows, "low_rating_flag", ["c", "d", "v", "dv"])
+    b = [float(x) for x in fit["beta"]]
+    qs = exact_quantiles(rows, "v", [0.25, 0.75], names=["q25", "q75"])
+    vals = qs.select(F.inline(F.array(*[F.struct(F.lit(g).alias("value_group"), F.col(g).alias("order_value"))
+                                         for g in ("q25", "q75")])))
+    days = spark.range(0, max_days + 1).select(F.col("id").cast("int").alias("delay_days"))
+
+    def p(d: Column) -> Column:
+        v = F.col("order_value")
+        eta = F.lit(b[0]) + F.lit(b[1]) * d + F.lit(b[2]) * v + F.lit(b[3]) * d * v
+        return 1.0 / (1.0 + F.exp(-eta))
+
+    d = F.col("delay_days").cast("double")
+    out = vals.crossJoin(F.broadcast(days)).select(
+        "value_group", "order_value", "delay_days", p(d).alias("p_low"),
+        (100.0 * (p(d) - p(F.lit(0.0)))).alias("change_pp"),
+        (100.0 * (p(F.lit(float(effect_days))) - p(F.lit(0.0)))).alias("effect_pp_at"),
+        F.lit(fit["n"]).cast("bigint").alias("n"))
+    return out
+
+
+def revenue_trend_timestamp(spark: SparkSession, base: str) -> DataFrame:
+    """Least-squares line of monthly revenue on the month's start time in
+    seconds: slope per second and per day, intercept at the epoch, R
+    squared and the number of months.  Unlike the index trend, a gap in
+    the months keeps its length."""
+    s = revenue_series(spark, base)
+    t = F.unix_seconds(F.to_timestamp("year_month")).cast("double")
+    return s.agg(
+        F.regr_slope("y", t).alias("slope_per_second"),
+        (F.regr_slope("y", t) * 86400.0).alias("slope_per_day"),
+        F.regr_intercept("y", t).alias("intercept"),
+        F.regr_r2("y", t).alias("r_squared"),
+        F.regr_count("y", t).alias("n_months"))
+
+
+REVENUE_TREND_TIMESTAMP_SQL = "WITH fact AS (" + ORDER_FACT_SQL + """),
+m AS (SELECT order_month AS year_month, SUM(CAST(total_order_value AS DOUBLE)) AS y FROM fact GROUP BY 1),
+x AS (SELECT y, CAST(epoch(CAST(year_month AS TIMESTAMP)) AS DOUBLE) AS t FROM m)
+SELECT regr_slope(y, t) AS slope_per_second, regr_slope(y, t) * 86400.0 AS slope_per_day,
+       regr_intercept(y, t) AS intercept, regr_r2(y, t) AS r_squared, regr_count(y, t) AS n_months
+FROM x
+"""

@@ -164,6 +164,39 @@ FROM panel a JOIN panel b ON a.id = b.id AND a.test = b.test AND a.time = 'round
 """)
 
 
+def baseline_attached_of(panel: DataFrame, baseline_round: str = "round1") -> DataFrame:
+    """Every panel row with the participant's value of the same test in
+    ``baseline_round`` (null when that round is missing), the change from
+    it, and the participant's maturity offset (phv) of that round.
+
+    Both lookups are windows over (id, test), the partitioning the panel
+    build already has, so they add no shuffle."""
+    pair = Window.partitionBy("id", "test")
+    base_row = F.col("time") == baseline_round
+    out = panel.select(
+        "*", F.max(F.when(base_row, F.col("value"))).over(pair).alias("baseline_value"),
+        F.max(F.when(base_row, F.col("phv"))).over(pair).alias("phv_base"))
+    change = F.col("value") - F.col("baseline_value")
+    return out.select(
+        "id", "test", "time", "site", "sex", "group", "ageg", "value", "baseline_value",
+        change.alias("change_from_baseline"),
+        F.when(F.col("baseline_value") != 0, 100.0 * change / F.col("baseline_value")).alias("pct_from_baseline"),
+        "phv_base")
+
+
+def panel_baseline_attached(spark: SparkSession, base: str) -> DataFrame:
+    return baseline_attached_of(panel_build(spark, base))
+
+
+PANEL_BASELINE_ATTACHED_SQL = _over_panel("""
+SELECT p.id, p.test, p.time, p.site, p.sex, p."group", p.ageg, p.value, b.value AS baseline_value,
+       p.value - b.value AS change_from_baseline,
+       CASE WHEN b.value <> 0 THEN 100.0 * (p.value - b.value) / b.value END AS pct_from_baseline,
+       b.phv AS phv_base
+FROM panel p LEFT JOIN panel b ON b.id = p.id AND b.test = p.test AND b.time = 'round1'
+""")
+
+
 def panel_mean_ci(spark: SparkSession, base: str) -> DataFrame:
     p = panel_build(spark, base)
     g = p.groupBy("test", "group", "time").agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),

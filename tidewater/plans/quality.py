@@ -113,6 +113,45 @@ WHERE NOT EXISTS (SELECT 1 FROM order_lines l WHERE l.order_id = o.order_id)
 """
 
 
+def orphan_lines_of(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines whose order or product does not exist, with one flag per
+    missing parent (a line may miss both).
+
+    The missing keys are found first from the distinct keys of the lines
+    (aggregated map-side, so a hot product or order is one row), and only
+    they are joined back to the lines: the lines are scanned twice but the
+    joins meet a key set that holds only the missing keys, which adaptive
+    execution broadcasts when it is small."""
+    def missing(key: str, parent: DataFrame, flag: str) -> DataFrame:
+        keys = lines.where(F.col(key).isNotNull()).select(key).distinct()
+        return (keys.join(parent.select(key), key, "left_anti")
+                .select(key, F.lit(True).alias(flag)))
+
+    no_order = missing("order_id", orders, "missing_order")
+    no_product = missing("product_id", products, "missing_product")
+    out = (lines.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
+           .join(no_order, "order_id", "left").join(no_product, "product_id", "left")
+           .where(F.col("missing_order") | F.col("missing_product")))
+    return out.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value",
+                      F.coalesce("missing_order", F.lit(False)).alias("missing_order"),
+                      F.coalesce("missing_product", F.lit(False)).alias("missing_product"))
+
+
+def orphan_lines(spark: SparkSession, base: str) -> DataFrame:
+    return orphan_lines_of(read_table(spark, base, "order_lines"), read_table(spark, base, "shop_orders"),
+                           read_table(spark, base, "catalog_products"))
+
+
+ORPHAN_LINES_SQL = """
+SELECT l.order_id, l.order_item_id, l.product_id, l.seller_id, l.price, l.freight_value,
+       NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = l.order_id) AS missing_order,
+       NOT EXISTS (SELECT 1 FROM catalog_products p WHERE p.product_id = l.product_id) AS missing_product
+FROM order_lines l
+WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.order_id = l.order_id)
+   OR NOT EXISTS (SELECT 1 FROM catalog_products p WHERE p.product_id = l.product_id)
+"""
+
+
 def duplicate_review_keys_of(reviews: DataFrame) -> DataFrame:
     return (reviews.groupBy("review_id").agg(F.count(F.lit(1)).alias("n_rows"))
             .where(F.col("n_rows") > 1))

@@ -75,6 +75,29 @@ SELECT id, "group", variable, 'pre' AS timepoint, pre AS value FROM t WHERE pre
 UNION ALL SELECT id, "group", variable, 'post', post FROM t WHERE post IS NOT NULL
 """
 
+
+def trial_mean_ci(spark: SparkSession, base: str) -> DataFrame:
+    """Per outcome, group and time point (pre, post): n of present values,
+    mean, SD, standard error and t-based 95% interval of the mean, with a
+    'mean +/- SD' label to one decimal."""
+    long = trial_long_form(spark, base)
+    g = long.groupBy("variable", "group", "timepoint").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("_s"))
+    g = g.withColumn("sd", F.when(F.col("n") >= 2, F.col("_s"))).drop("_s")
+    g = g.withColumn("se", F.col("sd") / F.sqrt("n"))
+    g = g.withColumn("_half", dist.t_crit(0.975, F.when(F.col("n") >= 2, F.col("n") - 1)) * F.col("se"))
+    return g.select("variable", "group", "timepoint", "n", "mean", "sd", "se",
+                    (F.col("mean") - F.col("_half")).alias("ci_low"),
+                    (F.col("mean") + F.col("_half")).alias("ci_high"),
+                    mean_sd_text("mean", "sd").alias("mean_sd_label"))
+
+
+TRIAL_MEAN_CI_MOMENTS_SQL = "WITH l AS (" + TRIAL_LONG_FORM_SQL + """)
+SELECT variable, "group", timepoint, COUNT(*) AS n, AVG(value) AS mean,
+       CASE WHEN COUNT(*) >= 2 THEN stddev_samp(value) END AS sd
+FROM l GROUP BY 1, 2, 3
+"""
+
 # ----------------------------------------------------------- completeness
 
 

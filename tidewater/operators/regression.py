@@ -169,32 +169,41 @@ def term_rows(fit: DataFrame, groups: Sequence[str], term: str | None = None) ->
     return out.withColumnRenamed("beta", "estimate")
 
 
+def design_vector(xs: dict[str, Column]) -> Column:
+    """The row's design values as one array<double>, in term order."""
+    return F.array(*[c.cast("double") for c in xs.values()])
+
+
 def fitted_value(xs: dict[str, Column], beta_col: str = "beta") -> Column:
-    """x'beta for a row carrying its group's coefficient array."""
-    total = None
-    for i, c in enumerate(xs.values()):
-        part = F.coalesce(F.col(beta_col)[i], F.lit(0.0)) * c.cast("double")
-        total = part if total is None else total + part
-    return total
+    """x'beta for a row carrying its group's coefficient array (null
+    coefficients of dropped columns count as 0).  Written as one array
+    expression, so its size does not grow with the number of terms."""
+    products = F.zip_with(F.col(beta_col), design_vector(xs),
+                          lambda b, x: F.coalesce(b, F.lit(0.0)) * x)
+    return F.aggregate(products, F.lit(0.0), lambda acc, t: acc + t)
 
 
 def leverage(xs: dict[str, Column], inv_col: str = "xtx_inv") -> Column:
     """x'(X'X)^-1 x for a row, from the flattened inverse (null entries of
-    dropped columns count as 0)."""
+    dropped columns count as 0), as a nested array fold over k x k."""
     k = len(xs)
-    cols = [c.cast("double") for c in xs.values()]
-    total = None
-    for i in range(k):
-        for j in range(k):
-            part = F.coalesce(F.col(inv_col)[i * k + j], F.lit(0.0)) * cols[i] * cols[j]
-            total = part if total is None else total + part
-    return total
+    x = design_vector(xs)
+    idx = F.sequence(F.lit(0), F.lit(k - 1))
+    inv = F.col(inv_col)
+
+    def row_term(i: Column) -> Column:
+        inner = F.aggregate(idx, F.lit(0.0), lambda a, j: a + F.coalesce(
+            F.element_at(inv, i * k + j + 1), F.lit(0.0)) * F.element_at(x, j + 1))
+        return F.element_at(x, i + 1) * inner
+
+    return F.aggregate(idx, F.lit(0.0), lambda acc, i: acc + row_term(i))
 
 
 # ---------------------------------------------------------------- logistic
 
 def logistic_fit(df: DataFrame, y: str, xs: Sequence[str], category: str | None = None,
-                 levels: Sequence[str] = (), max_iter: int = 50, tol: float = 1e-10) -> dict:
+                 levels: Sequence[str] = (), max_iter: int = 50, tol: float = 1e-10,
+                 cache: bool = True) -> dict:
     """Unpenalised maximum likelihood for a logistic model by Newton-Raphson.
 
     ``df`` holds complete rows with a 0/1 column ``y`` and numeric design
@@ -205,7 +214,8 @@ def logistic_fit(df: DataFrame, y: str, xs: Sequence[str], category: str | None
     information matrix is assembled from per-category blocks of sums); only
     k x k numbers reach Python.  Returns beta (numeric terms, then one per
     level), covariance (inverse observed information), n and a convergence
-    flag.
+    flag.  The design is persisted for the iterations unless ``cache`` is
+    false (for a ``df`` the caller has persisted already).
     """
     from tidewater.session import ship_package
     ship_package(df.sparkSession)
@@ -214,7 +224,9 @@ def logistic_fit(df: DataFrame, y: str, xs: Sequence[str], category: str | None
     k = p_num + len(levels)
     cat = F.col(category) if category else F.lit(None).cast("string")
     data = df.select(F.col(y).cast("double").alias("_y"), cat.alias("_cat"),
-                     *[F.col(x).cast("double").alias(f"_x{i}") for i, x in enumerate(xs)]).persist()
+                     *[F.col(x).cast("double").alias(f"_x{i}") for i, x in enumerate(xs)])
+    if cache:
+        data = data.persist()
     beta = np.zeros(k)
     converged = False
     n = 0
@@ -277,7 +289,8 @@ def logistic_fit(df: DataFrame, y: str, xs: Sequence[str], category: str | None
         if n:
             n, _, _, info = step(beta)
     finally:
-        data.unpersist()
+        if cache:
+            data.unpersist()
     cov = None
     if n:
         try:

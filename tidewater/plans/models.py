@@ -10,6 +10,8 @@ aggregate of k x k sums over the fact rows (``operators.regression``).
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -134,6 +136,19 @@ def aov_trend(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------- logistic fits
 
 
+@contextmanager
+def _persisted(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` persisted for the duration of one fit: the Newton steps, the
+    level scan and the point lookups all read it instead of rebuilding the
+    order fact.  Results are small literal tables, so nothing refers to
+    the cached rows after release."""
+    df = df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def _logit_rows(fact: DataFrame, extra: list[str]) -> DataFrame:
     rows = fact.where(F.col("total_order_value").isNotNull())
     for c in extra:
@@ -150,24 +165,25 @@ def category_logit_odds(spark: SparkSession, rows: DataFrame, category: str) ->
     reports nulls."""
     rows = rows.select("low_rating_flag", "delay_flag", F.col("total_order_value").cast("double").alias("value"),
                        F.col(category).alias("_level"))
-    # levels and their class balance: one row per level
-    levels = rows.groupBy("_level").agg(F.count(F.lit(1)).alias("n"), F.sum("low_rating_flag").alias("s"))
-    levels = sorted((r["_level"], r["n"], r["s"]) for r in levels.collect())
-    n_all = sum(n for _, n, _ in levels)
-    separated = {c for c, n, s in levels if s == 0 or s == n}
-    ref = levels[0][0] if levels else None
-    kept = [c for c, _, _ in levels if c not in separated]
-    # With a separated reference every contrast to it is infinite: the fit
-    # then uses the first kept level as its baseline and reports the
-    # intercept and all level terms as null.
-    ref_separated = ref in separated
-    dummies = kept[1:] if ref_separated else [c for c in kept if c != ref]
-    design = rows.where(F.col("_level").isin(kept)) if separated else rows
-    design = design.select("low_rating_flag", F.lit(1.0).alias("intercept"),
-                           F.col("delay_flag").cast("double").alias("delay_flag"),
-                           F.col("value").alias("total_order_value"), "_level")
-    fit = reg.logistic_fit(design, "low_rating_flag", ["intercept", "delay_flag", "total_order_value"],
-                           category="_level", levels=dummies)
+    with _persisted(rows) as rows:
+        # levels and their class balance: one row per level
+        levels = rows.groupBy("_level").agg(F.count(F.lit(1)).alias("n"), F.sum("low_rating_flag").alias("s"))
+        levels = sorted((r["_level"], r["n"], r["s"]) for r in levels.collect())
+        n_all = sum(n for _, n, _ in levels)
+        separated = {c for c, n, s in levels if s == 0 or s == n}
+        ref = levels[0][0] if levels else None
+        kept = [c for c, _, _ in levels if c not in separated]
+        # With a separated reference every contrast to it is infinite: the
+        # fit then uses the first kept level as its baseline and reports the
+        # intercept and all level terms as null.
+        ref_separated = ref in separated
+        dummies = kept[1:] if ref_separated else [c for c in kept if c != ref]
+        design = rows.where(F.col("_level").isin(kept)) if separated else rows
+        design = design.select("low_rating_flag", F.lit(1.0).alias("intercept"),
+                               F.col("delay_flag").cast("double").alias("delay_flag"),
+                               F.col("value").alias("total_order_value"), "_level")
+        fit = reg.logistic_fit(design, "low_rating_flag", ["intercept", "delay_flag", "total_order_value"],
+                               category="_level", levels=dummies, cache=False)
     names = ["intercept", "delay_flag", "total_order_value"] + [f"{category}={c}" for c in dummies]
     fit["n"] = n_all
     out = reg.logistic_terms(spark, fit, names)
@@ -198,6 +214,10 @@ def delay_logit_macro_odds(spark: SparkSession, base: str) -> DataFrame:
     return category_logit_odds(spark, rows, "category_macro")
 
 
+def _logistic(p: float) -> float:
+    return 1.0 / (1.0 + math.exp(-p)) if p >= 0 else math.exp(p) / (1.0 + math.exp(p))
+
+
 def delay_days_logit_odds(spark: SparkSession, base: str, at_days: tuple[int, ...] = (0, 5, 10)) -> DataFrame:
     """low_rating ~ delay_days + total_order_value: coefficient table with
     odds ratios, and the predicted probability of a low rating at
@@ -206,15 +226,15 @@ def delay_days_logit_odds(spark: SparkSession, base: str, at_days: tuple[int, ..
     rows = _logit_rows(fact, ["delay_days"]).select(
         "low_rating_flag", F.lit(1.0).alias("intercept"), F.col("delay_days").cast("double").alias("delay_days"),
         F.col("total_order_value").cast("double").alias("total_order_value"))
-    fit = reg.logistic_fit(rows, "low_rating_flag", ["intercept", "delay_days", "total_order_value"])
+    with _persisted(rows) as rows:
+        fit = reg.logistic_fit(rows, "low_rating_flag", ["intercept", "delay_days", "total_order_value"],
+                               cache=False)
+        mean_v = rows.agg(F.avg("total_order_value")).first()[0]
     terms = reg.logistic_terms(spark, fit, ["intercept", "delay_days", "total_order_value"])
     b = [float(x) for x in fit["beta"]]
-    mean_v = rows.agg(F.avg("total_order_value").alias("mean_v"))
-    grid = spark.createDataFrame([(d,) for d in at_days], "at_delay_days int")
-    eta = F.lit(b[0]) + F.lit(b[1]) * F.col("at_delay_days") + F.lit(b[2]) * F.col("mean_v")
-    preds = grid.crossJoin(F.broadcast(mean_v)).select(
-        F.concat(F.lit("p_low_at_"), F.col("at_delay_days").cast("string"), F.lit("_days")).alias("term"),
-        (1.0 / (1.0 + F.exp(-eta))).alias("estimate"), F.lit(fit["n"]).cast("bigint").alias("n"))
+    preds = [(f"p_low_at_{d}_days", _logistic(b[0] + b[1] * d + b[2] * mean_v) if fit["n"] else None,
+              int(fit["n"])) for d in at_days]
+    preds = spark.createDataFrame(preds, "term string, estimate double, n bigint")
     return terms.unionByName(preds, allowMissingColumns=True)
 
 
@@ -225,14 +245,13 @@ def delay_days_logit_curve(spark: SparkSession, base: str, max_days: int = 20) -
     rows = _logit_rows(fact, ["delay_days"]).select(
         "low_rating_flag", F.lit(1.0).alias("c"), F.col("delay_days").cast("double").alias("d"),
         (F.col("delay_days").cast("double") ** 2).alias("d2"), F.col("total_order_value").cast("double").alias("v"))
-    fit = reg.logistic_fit(rows, "low_rating_flag", ["c", "d", "d2", "v"])
+    with _persisted(rows) as rows:
+        fit = reg.logistic_fit(rows, "low_rating_flag", ["c", "d", "d2", "v"], cache=False)
+        mean_v = rows.agg(F.avg("v")).first()[0]
     b = [float(x) for x in fit["beta"]]
-    mean_v = rows.agg(F.avg("v").alias("mean_v"))
-    grid = spark.range(0, max_days + 1).select(F.col("id").cast("int").alias("delay_days"))
-    d = F.col("delay_days").cast("double")
-    eta = F.lit(b[0]) + F.lit(b[1]) * d + F.lit(b[2]) * d * d + F.lit(b[3]) * F.col("mean_v")
-    return grid.crossJoin(F.broadcast(mean_v)).select(
-        "delay_days", (1.0 / (1.0 + F.exp(-eta))).alias("p_low"), F.lit(fit["n"]).cast("bigint").alias("n"))
+    out = [(d, _logistic(b[0] + b[1] * d + b[2] * d * d + b[3] * mean_v) if fit["n"] else None, int(fit["n"]))
+           for d in range(max_days + 1)]
+    return spark.createDataFrame(out, "delay_days int, p_low double, n bigint")
 
 
 def late_effect_by_value_quartile(spark: SparkSession, base: str) -> DataFrame:
@@ -244,19 +263,24 @@ def late_effect_by_value_quartile(spark: SparkSession, base: str) -> DataFrame:
         "low_rating_flag", F.lit(1.0).alias("c"), F.col("delay_flag").cast("double").alias("f"),
         F.col("total_order_value").cast("double").alias("v"))
     rows = rows.withColumn("fv", F.col("f") * F.col("v"))
-    fit = reg.logistic_fit(rows, "low_rating_flag", ["c", "f", "v", "fv"])
-    pts = rows.agg(F.avg("v").alias("all")).crossJoin(
-        exact_quantiles(rows, "v", [0.25, 0.5, 0.75], names=["q25", "q50", "q75"]))
+    with _persisted(rows) as rows:
+        fit = reg.logistic_fit(rows, "low_rating_flag", ["c", "f", "v", "fv"], cache=False)
+        pts = rows.agg(F.avg("v").alias("all")).crossJoin(
+            exact_quantiles(rows, "v", [0.25, 0.5, 0.75], names=["q25", "q50", "q75"])).first()
     b = [float(x) for x in fit["beta"]]
-    vals = pts.select(F.inline(F.array(*[F.struct(F.lit(g).alias("value_group"), F.col(g).alias("value"))
-                                          for g in ("all", "q25", "q50", "q75")])))
 
-    def p(flag: float) -> Column:
-        eta = F.lit(b[0]) + F.lit(b[1] * flag) + (F.lit(b[2]) + F.lit(b[3] * flag)) * F.col("value")
-        return 1.0 / (1.0 + F.exp(-eta))
+    def p(flag: float, v: float) -> float:
+        return _logistic(b[0] + b[1] * flag + (b[2] + b[3] * flag) * v)
 
-    out = vals.select("value_group", "value", p(0.0).alias("p_on_time"), p(1.0).alias("p_late"))
-    return out.withColumn("effect_pp", 100.0 * (F.col("p_late") - F.col("p_on_time")))
+    out = []
+    for g in ("all", "q25", "q50", "q75"):
+        v = pts[g] if pts is not None else None
+        if v is None or not fit["n"]:
+            out.append((g, v, None, None, None))
+        else:
+            out.append((g, float(v), p(0.0, v), p(1.0, v), 100.0 * (p(1.0, v) - p(0.0, v))))
+    return spark.createDataFrame(
+        out, "value_group string, value double, p_on_time double, p_late double, effect_pp double")
 
 
 def delay_value_interaction_curve(spark: SparkSession, base: str, max_days: int = 15,
@@ -271,25 +295,25 @@ def delay_value_interaction_curve(spark: SparkSession, base: str, max_days: int
         "low_rating_flag", F.lit(1.0).alias("c"), F.col("delay_days").cast("double").alias("d"),
         F.col("total_order_value").cast("double").alias("v"))
     rows = rows.withColumn("dv", F.col("d") * F.col("v"))
-    fit = reg.logistic_fit(rows, "low_rating_flag", ["c", "d", "v", "dv"])
+    with _persisted(rows) as rows:
+        fit = reg.logistic_fit(rows, "low_rating_flag", ["c", "d", "v", "dv"], cache=False)
+        qs = exact_quantiles(rows, "v", [0.25, 0.75], names=["q25", "q75"]).first()
     b = [float(x) for x in fit["beta"]]
-    qs = exact_quantiles(rows, "v", [0.25, 0.75], names=["q25", "q75"])
-    vals = qs.select(F.inline(F.array(*[F.struct(F.lit(g).alias("value_group"), F.col(g).alias("order_value"))
-                                         for g in ("q25", "q75")])))
-    days = spark.range(0, max_days + 1).select(F.col("id").cast("int").alias("delay_days"))
-
-    def p(d: Column) -> Column:
-        v = F.col("order_value")
-        eta = F.lit(b[0]) + F.lit(b[1]) * d + F.lit(b[2]) * v + F.lit(b[3]) * d * v
-        return 1.0 / (1.0 + F.exp(-eta))
-
-    d = F.col("delay_days").cast("double")
-    out = vals.crossJoin(F.broadcast(days)).select(
-        "value_group", "order_value", "delay_days", p(d).alias("p_low"),
-        (100.0 * (p(d) - p(F.lit(0.0)))).alias("change_pp"),
-        (100.0 * (p(F.lit(float(effect_days))) - p(F.lit(0.0)))).alias("effect_pp_at"),
-        F.lit(fit["n"]).cast("bigint").alias("n"))
-    return out
+
+    def p(d: float, v: float) -> float:
+        return _logistic(b[0] + b[1] * d + b[2] * v + b[3] * d * v)
+
+    out = []
+    for g in ("q25", "q75"):
+        v = qs[g] if qs is not None else None
+        for d in range(max_days + 1):
+            if v is None or not fit["n"]:
+                out.append((g, v, d, None, None, None, int(fit["n"])))
+                continue
+            out.append((g, float(v), d, p(d, v), 100.0 * (p(d, v) - p(0, v)),
+                        100.0 * (p(effect_days, v) - p(0, v)), int(fit["n"])))
+    return spark.createDataFrame(out, "value_group string, order_value double, delay_days int, p_low double, "
+                                      "change_pp double, effect_pp_at double, n bigint")
 
 
 def revenue_trend_timestamp(spark: SparkSession, base: str) -> DataFrame:

@@ -65,7 +65,11 @@ def start_daily_kpis(spark: SparkSession, source_dir: str, root: str, files_per_
             lines = spark.createDataFrame([], "order_id string, value decimal(12,2)")
         touched_ids = batch.select("order_id").distinct()
         touched = orders.join(touched_ids, "order_id").select("day").distinct()
-        fresh = daily_kpis_of(orders.join(touched, "day", "left_semi"), lines)
+        # Only orders of the touched days, and only their lines, are
+        # aggregated: the semi-joins cut the rows before the shuffle.
+        day_orders = orders.join(touched, "day", "left_semi")
+        day_lines = lines.join(day_orders.select("order_id"), "order_id", "left_semi")
+        fresh = daily_kpis_of(day_orders, day_lines)
         current = read_stored(spark, sink)
         keep = fresh if current is None else current.join(touched, "day", "left_anti").unionByName(fresh)
         replace(keep, sink, tag)

@@ -16,6 +16,7 @@ CASES = [
     (p.panel_round_changes, p.PANEL_ROUND_CHANGES_SQL),
     (p.panel_first_last_change, p.PANEL_FIRST_LAST_CHANGE_SQL),
     (p.panel_baseline_attached, p.PANEL_BASELINE_ATTACHED_SQL),
+    (p.participant_maturity, p.PARTICIPANT_MATURITY_SQL),
 ]
 
 

@@ -174,3 +174,51 @@ def test_trial_mean_ci(spark, sf01):
             assert r["mean_sd_label"] == f"{one[0]} +/- {one[1]}"
         else:
             assert r["ci_low"] is None and r["sd"] is None
+
+
+def test_domain_missing_bias_matches_brute_force(spark, scores):
+    base, rows = scores
+    got = {(r["domain"], r["group"], r["status"]): r for r in tr.domain_missing_bias(spark, base).collect()}
+    assert any(k[2] == "missing" for k in got)
+
+    def moments(xs):
+        xs = [x for x in xs if x is not None]
+        n = len(xs)
+        m = sum(xs) / n if n else None
+        v = sum((x - m) ** 2 for x in xs) / (n - 1) if n >= 2 else None
+        return n, m, v
+
+    def label(m, v):
+        if m is None or v is None:
+            return None
+        one = [decimal.Decimal(repr(x)).quantize(decimal.Decimal("0.1"), decimal.ROUND_HALF_EVEN)
+               for x in (m, math.sqrt(v))]
+        return f"{one[0]} +/- {one[1]}"
+
+    for dom, names in tr.DOMAINS.items():
+        for g in {r["group"] for r in rows}:
+            cells = {}
+            for status in ("complete", "missing"):
+                sel = [r for r in rows if r["group"] == g and (
+                    any(r[f"{v}_pre"] is not None and r[f"{v}_post"] is not None for v in names)
+                    == (status == "complete"))]
+                if sel:
+                    cells[status] = {c: moments([r[k] for r in sel]) for c, k in (("vo2", "vo2peak_pre"),
+                                                                                   ("age", "age_pre"))}
+                    r = got[(dom, g, status)]
+                    assert r["n"] == len(sel)
+                    assert r["vo2peak_mean_sd"] == label(*cells[status]["vo2"][1:])
+                    assert r["age_mean_sd"] == label(*cells[status]["age"][1:])
+            for c, col in (("vo2", "p_vo2"), ("age", "p_age")):
+                expect = None
+                if len(cells) == 2:
+                    (n1, m1, v1), (n2, m2, v2) = cells["complete"][c], cells["missing"][c]
+                    if n1 >= 2 and n2 >= 2 and (v1 > 0 or v2 > 0):
+                        a, b = v1 / n1, v2 / n2
+                        df = (a + b) ** 2 / (a * a / (n1 - 1) + b * b / (n2 - 1))
+                        expect = dist.t_two_sided((m1 - m2) / math.sqrt(a + b), df)
+                for status in cells:
+                    if expect is None:
+                        assert got[(dom, g, status)][col] is None
+                    else:
+                        assert got[(dom, g, status)][col] == pytest.approx(expect, rel=1e-9)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import dist
 from tidewater.operators import regression as reg
 from tidewater.operators.mixed import two_factor_mixed
+from tidewater.operators.dedup import all_columns_order, first_per_key
 from tidewater.sources.tables import read_table
 
 # Test columns of the sheet, in sheet order.
@@ -197,6 +198,28 @@ FROM panel p LEFT JOIN panel b ON b.id = p.id AND b.test = p.test AND b.time = '
 """)
 
 
+def participant_maturity(spark: SparkSession, base: str) -> DataFrame:
+    """Per participant and round: age, years from peak height velocity
+    (phv) and the age at peak height velocity (age - phv).  Repeated sheet
+    rows of a round keep one row: the smallest age, then phv."""
+    sheet = read_table(spark, base, "test_sheet").select(
+        "id", "time", "sex", "group", F.col("age").cast("double").alias("age"),
+        F.col("phv").cast("double").alias("phv"))
+    one = first_per_key(sheet, ["id", "time"], all_columns_order(sheet, exclude=("id", "time", "sex", "group"))
+                        + [F.col("sex").asc_nulls_last(), F.col("group").asc_nulls_last()])
+    return one.select("id", "time", "sex", "group", "age", "phv", (F.col("age") - F.col("phv")).alias("aphv"))
+
+
+PARTICIPANT_MATURITY_SQL = """
+SELECT id, time, sex, "group", age, phv, age - phv AS aphv FROM (
+  SELECT id, time, sex, "group", CAST(age AS DOUBLE) AS age, CAST(phv AS DOUBLE) AS phv,
+         row_number() OVER (PARTITION BY id, time ORDER BY CAST(age AS DOUBLE) NULLS LAST,
+                            CAST(phv AS DOUBLE) NULLS LAST, sex NULLS LAST, "group" NULLS LAST) AS rn
+  FROM test_sheet) t
+WHERE rn = 1
+"""
+
+
 def panel_mean_ci(spark: SparkSession, base: str) -> DataFrame:
     p = panel_build(spark, base)
     g = p.groupBy("test", "group", "time").agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),

@@ -251,6 +251,53 @@ def missing_bias_check(spark: SparkSession, base: str) -> DataFrame:
     return g.select("variable", "group", "status", "n", _text(F.col("m"), F.col("s"), F.col("n")).alias("summary"))
 
 
+def domain_missing_bias(spark: SparkSession, base: str) -> DataFrame:
+    """Per outcome domain and group: are participants with both a pre and a
+    post value of at least one outcome of the domain ('complete') different
+    at baseline from those without ('missing')?  n and 'mean +/- SD' of
+    baseline VO2peak and age per status, and Welch p-values of both
+    comparisons (the same on both status rows of a domain and group).
+
+    The indicator is a row-wise test over the domain's columns, so the
+    wide table is read once and never reshaped to one row per outcome."""
+    s = read_table(spark, base, "trial_scores")
+    def any_complete(names: list[str]) -> Column:
+        both = [F.col(f"{v}_pre").isNotNull() & F.col(f"{v}_post").isNotNull() for v in names]
+        out = both[0]
+        for b in both[1:]:
+            out = out | b
+        return out
+
+    flags = [F.struct(F.lit(dom).alias("domain"), any_complete(names).alias("has"))
+             for dom, names in DOMAINS.items()]
+    t = s.select("id", "group", F.col("vo2peak_pre").cast("double").alias("vo2"),
+                 F.col("age_pre").cast("double").alias("age"), F.inline(F.array(*flags)))
+    t = t.withColumn("status", F.when(F.col("has"), "complete").otherwise("missing"))
+    moments = [agg(c).alias(f"{c}_{name}") for c in ("vo2", "age")
+               for agg, name in ((F.count, "n"), (F.avg, "m"), (F.var_samp, "v"))]
+    g = t.groupBy("domain", "group", "status").agg(F.count(F.lit(1)).alias("n"), *moments)
+    w = Window.partitionBy("domain", "group")  # at most two rows per window
+
+    def welch_p(c: str) -> Column:
+        comp, miss = F.col("status") == "complete", F.col("status") == "missing"
+
+        def pick(stat: str, cond: Column) -> Column:
+            return F.max(F.when(cond, F.col(f"{c}_{stat}"))).over(w)
+
+        n1, n2 = pick("n", comp), pick("n", miss)
+        v1, v2 = pick("v", comp), pick("v", miss)
+        a, b = v1 / n1, v2 / n2
+        ok = (n1 >= 2) & (n2 >= 2) & ((v1 > 0) | (v2 > 0))
+        t_stat = F.when(ok, (pick("m", comp) - pick("m", miss)) / F.sqrt(a + b))
+        dfw = F.when(ok, (a + b) * (a + b) / (a * a / (n1 - 1) + b * b / (n2 - 1)))
+        return dist.t_p_two_sided(t_stat, dfw)
+
+    g = g.select("*", welch_p("vo2").alias("p_vo2"), welch_p("age").alias("p_age"))
+    return g.select("domain", "group", "status", "n",
+                    mean_sd_text("vo2_m", F.sqrt("vo2_v")).alias("vo2peak_mean_sd"),
+                    mean_sd_text("age_m", F.sqrt("age_v")).alias("age_mean_sd"), "p_vo2", "p_age")
+
+
 def change_correlation_tests(spark: SparkSession, base: str) -> DataFrame:
     """Per group, correlation of the VO2peak change with each other change."""
     s = read_table(spark, base, "trial_scores")

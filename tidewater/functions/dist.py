@@ -142,12 +142,19 @@ def _range_cdf_inf(w: np.ndarray, k: int) -> np.ndarray:
     return np.minimum(1.0, k * np.trapezoid(integrand, dx=dz, axis=1))
 
 
-def tukey_sf(q: float, k: int, df: float) -> float:
-    """Upper tail of the studentized range distribution with k means, df."""
-    if q is None or math.isnan(q) or k < 2 or not (df > 0):
-        return float("nan")
-    if q <= 0:
-        return 1.0
+def tukey_sf_many(qs, k: int, df: float) -> np.ndarray:
+    """Upper tail of the studentized range distribution with k means and df
+    degrees of freedom for several q at once (one shared integration grid);
+    nan where q is missing or the arguments are out of range."""
+    qs = np.atleast_1d(np.asarray(qs, dtype=float))
+    out = np.full(qs.shape, np.nan)
+    if k < 2 or not (df > 0):
+        return out
+    ok = ~np.isnan(qs)
+    out[ok & (qs <= 0)] = 1.0
+    pos = ok & (qs > 0)
+    if not pos.any():
+        return out
     # Integrate P(range <= q * S) over U = df * S^2 ~ chi-square(df),
     # with composite Gauss-Legendre over the bulk of U's density.
     spread = 12.0 * math.sqrt(2.0 * df)
@@ -158,8 +165,18 @@ def tukey_sf(q: float, k: int, df: float) -> float:
     u = np.maximum(u, 1e-300)
     log_dens = ((df / 2.0 - 1.0) * np.log(u) - u / 2.0
                 - (df / 2.0) * math.log(2.0) - math.lgamma(df / 2.0))
-    cdf = float(np.sum(wu * np.exp(log_dens) * _range_cdf_inf(q * np.sqrt(u / df), k)))
-    return min(1.0, max(0.0, 1.0 - cdf))
+    q = qs[pos]
+    inner = _range_cdf_inf((q[:, None] * np.sqrt(u / df)[None, :]).ravel(), k).reshape(len(q), len(u))
+    cdf = inner @ (wu * np.exp(log_dens))
+    out[pos] = np.clip(1.0 - cdf, 0.0, 1.0)
+    return out
+
+
+def tukey_sf(q: float, k: int, df: float) -> float:
+    """Upper tail of the studentized range distribution with k means, df."""
+    if q is None:
+        return float("nan")
+    return float(tukey_sf_many([q], k, df)[0])
 
 
 def _vectorise(fn, *series: pd.Series) -> pd.Series:

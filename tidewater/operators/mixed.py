@@ -229,4 +229,8 @@ def two_factor_mixed(df: DataFrame, group: str, subject: str, factor_a: str, fac
             out.extend(rows)
         return pd.DataFrame(out, columns=[f.name for f in TERM_SCHEMA.fields])
 
-    return sums.groupBy("_g").applyInPandas(fit, TERM_SCHEMA)
+    # The sums are a few rows per group, which adaptive execution would
+    # coalesce into one task; an explicit partition count keeps the groups'
+    # fits (the costly part) spread over tasks.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sums.repartition(n, "_g").groupBy("_g").applyInPandas(fit, TERM_SCHEMA)

@@ -26,6 +26,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
         .appName("tidewater")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
         .config("spark.driver.memory", "8g")
         .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")

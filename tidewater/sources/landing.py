@@ -47,9 +47,12 @@ def load_table(raw: DataFrame, name: str, out: str) -> tuple[int, int, int]:
     (marked.where(F.col("_reason").isNotNull())
      .select(F.lit(name).alias("table_name"), F.col("_reason").alias("reason"), F.col("_raw").alias("raw_row"))
      .write.mode("overwrite").parquet(f"{out}/_quarantine/{name}"))
-    read = raw.count()
+    # Every raw row lands in exactly one of the two outputs, so the counts
+    # come from the written files (Parquet footers) and the raw input is
+    # not scanned a third time.
     written = spark.read.parquet(f"{out}/{name}").count()
-    return read, written, read - written
+    rejected = spark.read.parquet(f"{out}/_quarantine/{name}").count()
+    return written + rejected, written, rejected
 
 
 def load_marketplace(spark: SparkSession, base: str, out: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import dist
 from tidewater.operators.adjust import bh_adjust
-from tidewater.operators.ranking import exact_quantiles, global_rank
+from tidewater.operators.ranking import exact_quantiles, global_rank, sequence_in_group
 
 
 @pytest.fixture(scope="module")
@@ -78,3 +78,22 @@ def test_distributions():
     assert dist.tukey_sf(3.577935, 3, 20) == pytest.approx(0.05, abs=1e-6)
     assert dist.tukey_sf(3.845401, 4, 30) == pytest.approx(0.05, abs=1e-6)
     assert math.isnan(dist.t_sf(1.0, 0))
+
+
+def test_sequence_in_group_matches_row_number(spark):
+    import datetime as dt
+    rnd = random.Random(11)
+    start = dt.datetime(2020, 1, 1)
+    # a hot key over many days, same-instant ties, null times and a null key
+    rows = [("hot", f"o{i:05d}", start + dt.timedelta(hours=rnd.randint(0, 24 * 40)))
+            for i in range(2000)]
+    rows += [("hot", "o99998", start), ("hot", "o99997", start), ("hot", "o99996", None)]
+    rows += [("b", "x1", start + dt.timedelta(days=3)), ("b", "x0", None), (None, "n1", start),
+             (None, "n0", start)]
+    df = spark.createDataFrame(rows, "k string, oid string, ts timestamp_ntz")
+    got = {r["oid"]: r["seq"] for r in sequence_in_group(df, "k", "ts", "oid").collect()}
+    far = dt.datetime.max
+    for k in {r[0] for r in rows}:
+        srt = sorted((r for r in rows if r[0] == k), key=lambda r: (r[2] is None, r[2] or far, r[1]))
+        for i, r in enumerate(srt, start=1):
+            assert got[r[1]] == i

@@ -81,3 +81,26 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], groups:
                  .alias("_x"))
     out = j.groupBy(*groups).pivot("_q", list(range(len(probs)))).agg(F.first("_x"))
     return out.select(*groups, *[F.col(str(i)).alias(nm) for i, nm in enumerate(names)])
+
+
+def sequence_in_group(df: DataFrame, key: str, ts: str, tie: str, out: str = "seq") -> DataFrame:
+    """``out`` = 1-based position of each row among the rows of its ``key``
+    ordered by (``ts``, ``tie``), nulls last - the same numbers as
+    ``row_number() over (partition by key order by ts, tie)``.
+
+    A plain window sorts all rows of a key in one task, so a key holding a
+    large share of the rows becomes one straggler.  Here rows are counted
+    per (key, day of ts) with map-side partial aggregation, the counts are
+    summed over earlier days per key (at most one row per day of a key),
+    and rows are numbered only within (key, day): a hot key spreads over as
+    many tasks as it has days."""
+    d = df.withColumn("_day", F.to_date(F.col(ts)))
+    per_day = d.groupBy(key, "_day").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = (Window.partitionBy(key).orderBy(F.col("_day").asc_nulls_last())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = per_day.select(F.col(key).alias("_k"), F.col("_day").alias("_d"),
+                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    j = d.join(offsets, d[key].eqNullSafe(offsets["_k"]) & d["_day"].eqNullSafe(offsets["_d"]))
+    within = Window.partitionBy(key, "_day").orderBy(F.col(ts).asc_nulls_last(), F.col(tie).asc_nulls_last())
+    return (j.withColumn(out, (F.col("_before") + F.row_number().over(within)).cast("int"))
+            .drop("_day", "_k", "_d", "_before"))

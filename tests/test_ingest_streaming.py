@@ -5,10 +5,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tests.conftest import assert_matches_sql
+from tests.conftest import _norm, assert_matches_sql, rows_equal
 from tidewater.operators import ingest
-from tidewater.plans import activity
-from tidewater.streaming import activity_stream, daily_kpis
+from tidewater.plans import activity, models
+from tidewater.streaming import activity_stream, daily_kpis, kpi_alerts
 
 
 def _tmp():
@@ -92,3 +92,25 @@ def test_daily_kpis_stream_odd_rows_and_restart(spark):
     daily_kpis.start_daily_kpis(spark, odd, root).awaitTermination()
     daily_kpis.start_daily_kpis(spark, odd, root).awaitTermination()
     assert_matches_sql(ingest.read_table(spark, f"{root}/daily_kpis"), daily_kpis.STREAMING_DAILY_KPIS_SQL, odd)
+
+
+def _rows(df):
+    return [tuple(_norm(r[c]) for c in df.columns) for r in df.collect()]
+
+
+def test_kpi_stream_alerts_equal_batch_alerts(spark, sf01):
+    streamed = kpi_alerts.kpi_stream_alerts(spark, sf01)
+    batch = models.kpi_deviation_alerts(spark, sf01)
+    assert streamed.columns == batch.columns
+    ok, msg = rows_equal(_rows(streamed), _rows(batch), rel=1e-7, abs_tol=1e-6)
+    assert ok, msg
+
+
+def test_kpi_stream_alerts_odd_rows_and_restart(spark):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    root = _tmp()
+    kpi_alerts.start_kpi_alerts(spark, odd, root).awaitTermination()
+    kpi_alerts.start_kpi_alerts(spark, odd, root).awaitTermination()
+    ok, msg = rows_equal(_rows(ingest.read_table(spark, f"{root}/alerts")),
+                         _rows(models.kpi_deviation_alerts(spark, odd)), rel=1e-7, abs_tol=1e-6)
+    assert ok, msg

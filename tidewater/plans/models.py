@@ -24,21 +24,25 @@ from tidewater.plans.commerce import ORDER_FACT_SQL, macro_map, order_fact_build
 # ---------------------------------------------------------- revenue series
 
 
+def indexed_series(g: DataFrame) -> DataFrame:
+    """(year_month, y) -> (year_month, y, time_index, moy, ref_moy): the
+    series sorted, time_index 0, 1, ... by position, ref_moy = calendar
+    month of the first series month.  The input has one row per month."""
+    w = Window.orderBy("year_month")  # one row per month: a tiny frame
+    g = g.select("year_month", "y").withColumn("time_index", (F.row_number().over(w) - 1).cast("int"))
+    first = g.agg(F.min("year_month").alias("_first"))
+    return (g.crossJoin(F.broadcast(first))
+            .withColumn("moy", F.month("year_month")).withColumn("ref_moy", F.month("_first")).drop("_first"))
+
+
 def monthly_series(fact: DataFrame, value: Column | None = None) -> DataFrame:
-    """(year_month, time_index, y, moy, ref_moy): the monthly series sorted,
-    time_index 0, 1, ... by position, ref_moy = calendar month of the first
-    series month.  ``value`` defaults to revenue (unrounded sum of order
-    value)."""
+    """The indexed monthly series of the fact (see ``indexed_series``).
+    ``value`` defaults to revenue (unrounded sum of order value)."""
     g = fact.groupBy(F.col("order_month").alias("year_month")).agg(
         F.sum(F.col("total_order_value").cast("double")).alias("revenue"),
         F.count_distinct("order_id").alias("orders"))
     y = (F.col("revenue") if value is None else value).alias("y")
-    g = g.select("year_month", y)
-    w = Window.orderBy("year_month")  # one row per month: a tiny frame
-    g = g.withColumn("time_index", (F.row_number().over(w) - 1).cast("int"))
-    first = g.agg(F.min("year_month").alias("_first"))
-    return (g.crossJoin(F.broadcast(first))
-            .withColumn("moy", F.month("year_month")).withColumn("ref_moy", F.month("_first")).drop("_first"))
+    return indexed_series(g.select("year_month", y))
 
 
 def trend_terms() -> dict[str, Column]:
@@ -94,9 +98,13 @@ def revenue_trend_band(spark: SparkSession, base: str) -> DataFrame:
 def kpi_deviation_alerts(spark: SparkSession, base: str, k: float = 2.0) -> DataFrame:
     """Months whose revenue is more than k residual SDs off the
     trend-plus-season fit."""
-    s = revenue_series(spark, base)
+    return deviation_alerts_of(revenue_series(spark, base), k)
+
+
+def deviation_alerts_of(series: DataFrame, k: float = 2.0) -> DataFrame:
+    """Alert rows of an indexed monthly series (``indexed_series``)."""
     xs = season_terms()
-    j = _with_fit(s, _fit(s, xs), xs)
+    j = _with_fit(series, _fit(series, xs), xs)
     resid = F.col("y") - F.col("fitted")
     j = j.select("year_month", F.col("y").alias("revenue"), "fitted", resid.alias("residual"),
                  (resid / F.col("sigma")).alias("z"))

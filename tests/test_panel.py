@@ -29,3 +29,27 @@ def test_matches_reference_sql(spark, sf01, job, sql):
 def test_odd_rows(spark, job, sql):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_matches_sql(job(spark, odd), sql, odd, abs_tol=ROUNDED_TOL.get(job.__name__, 1e-9))
+
+
+def test_descriptive_table_rounds_each_test_to_its_digits(spark, sf01):
+    from tests.conftest import duck
+    sql = p._over_panel("""
+    SELECT test, "group", time, COUNT(*) AS n, AVG(value) AS m,
+           CASE WHEN COUNT(*) > 1 THEN stddev_samp(value) END AS s
+    FROM panel GROUP BY 1, 2, 3""")
+    res = duck(sf01).execute(sql).fetchall()
+    want = {(t, g, tm): (n, m, sd) for t, g, tm, n, m, sd in res}
+    got = p.panel_descriptive_table(spark, sf01).collect()
+    assert len(got) == len(want)
+    order = [(p.TESTS.index(r["test"]), p.GROUPS.index(r["group"]), r["time"]) for r in got]
+    assert order == sorted(order)
+    for r in got:
+        n, m, sd = want[(r["test"], r["group"], r["time"])]
+        d = p.TEST_DIGITS.get(r["test"], 2)
+        assert r["n"] == n and r["digits"] == d
+        for value, exact in ((r["mean"], m), (r["sd"], sd)):
+            if exact is None:
+                assert value is None
+                continue
+            assert abs(value - exact) <= 0.5 * 10 ** -d + 1e-9
+            assert abs(value * 10 ** d - round(value * 10 ** d)) < 1e-6

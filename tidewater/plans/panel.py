@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import dist
+from tidewater.functions.columns import recode, round_by_digits
 from tidewater.operators import regression as reg
 from tidewater.operators.mixed import two_factor_mixed
 from tidewater.operators.dedup import all_columns_order, first_per_key
@@ -117,6 +118,34 @@ FROM panel GROUP BY 1, 2, 3
 """)
 
 
+# Decimal places per test in the published descriptive table (as listed
+# in the source's rounding rules); tests not listed use 2.
+TEST_DIGITS = {
+    "cmj": 1, "sprint10": 2, "sprint30": 2, "bodymass": 1, "height": 0, "age": 1, "cod": 2,
+    "yyir": 0, "totforce": 0, "relforce": 1, "relpwr": 1, "totpwr": 0, "meanhams": 0,
+    "meanadd": 0, "meanabd": 0, "leglength": 2, "ir": 0, "erot": 0, "relir": 2, "reler": 2,
+    "phv": 2, "relhams": 2, "reladd": 2, "relabd": 2,
+}
+
+
+def panel_descriptive_table(spark: SparkSession, base: str) -> DataFrame:
+    """Mean, SD and n per test, group and round of the panel, rounded half
+    to even to each test's own number of decimal places, ordered by test
+    (sheet order), group and round for the report."""
+    p = panel_build(spark, base)
+    g = p.groupBy("test", "group", "time").agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("m"),
+                                                F.stddev_samp("value").alias("s"))
+    digits = recode("test", TEST_DIGITS, default=2)
+    choices = set(TEST_DIGITS.values()) | {2}
+    g = g.withColumn("digits", digits)
+    out = g.select("test", "group", "time", "n", round_by_digits("m", "digits", choices).alias("mean"),
+                   round_by_digits(F.when(F.col("n") > 1, F.col("s")), "digits", choices).alias("sd"),
+                   F.col("digits").cast("int").alias("digits"))
+    test_rank = recode("test", {t: i for i, t in enumerate(TESTS)})
+    group_rank = recode("group", {gr: i for i, gr in enumerate(GROUPS)}, default=len(GROUPS))
+    return out.orderBy(test_rank.asc_nulls_last(), "test", group_rank, "group", "time")
+
+
 def _round_no(c: str = "time") -> Column:
     return F.regexp_extract(F.col(c), r"^round(\d+)$", 1).cast("int")
 

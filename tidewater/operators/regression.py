@@ -202,7 +202,7 @@ def leverage(xs: dict[str, Column], inv_col: str = "xtx_inv") -> Column:
 # ---------------------------------------------------------------- logistic
 
 def logistic_fit(df: DataFrame, y: str, xs: Sequence[str], category: str | None = None,
-                 levels: Sequence[str] = (), max_iter: int = 50, tol: float = 1e-10,
+                 levels: Sequence[str] = (), max_iter: int = 50, tol: float = 1e-12,
                  cache: bool = True) -> dict:
     """Unpenalised maximum likelihood for a logistic model by Newton-Raphson.
 
@@ -212,7 +212,9 @@ def logistic_fit(df: DataFrame, y: str, xs: Sequence[str], category: str | None
     (rows of any other level form the reference).  Each iteration is one
     Spark aggregate grouped by category (dummies are exclusive, so the
     information matrix is assembled from per-category blocks of sums); only
-    k x k numbers reach Python.  Returns beta (numeric terms, then one per
+    k x k numbers reach Python.  Iteration stops when the Newton decrement
+    falls below ``tol``; the covariance is the inverse information of the
+    last pass.  Returns beta (numeric terms, then one per
     level), covariance (inverse observed information), n and a convergence
     flag.  The design is persisted for the iterations unless ``cache`` is
     false (for a ``df`` the caller has persisted already).
@@ -283,11 +285,13 @@ def logistic_fit(df: DataFrame, y: str, xs: Sequence[str], category: str | None
             except np.linalg.LinAlgError:
                 break
             beta = beta + delta
-            if np.max(np.abs(delta)) < tol * (1.0 + np.max(np.abs(beta))) or np.max(np.abs(delta)) < 1e-9:
+            # Newton decrement: delta' grad = delta' info delta is the squared
+            # length of the step in standard-error units; after a step that
+            # small the remaining error is of the order of its square, and
+            # the information changes too little to need another pass.
+            if float(delta @ grad) < tol:
                 converged = True
                 break
-        if n:
-            n, _, _, info = step(beta)
     finally:
         if cache:
             data.unpersist()

@@ -118,8 +118,8 @@ FROM panel GROUP BY 1, 2, 3
 """)
 
 
-# Decimal places per test in the published descriptive table (as listed
-# in the source's rounding rules); tests not listed use 2.
+# Decimal places per test in the descriptive report (a test's usual
+# measurement precision); tests not listed use 2.
 TEST_DIGITS = {
     "cmj": 1, "sprint10": 2, "sprint30": 2, "bodymass": 1, "height": 0, "age": 1, "cod": 2,
     "yyir": 0, "totforce": 0, "relforce": 1, "relpwr": 1, "totpwr": 0, "meanhams": 0,

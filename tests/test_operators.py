@@ -5,6 +5,8 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidewater.functions import dist
@@ -97,3 +99,37 @@ def test_sequence_in_group_matches_row_number(spark):
         srt = sorted((r for r in rows if r[0] == k), key=lambda r: (r[2] is None, r[2] or far, r[1]))
         for i, r in enumerate(srt, start=1):
             assert got[r[1]] == i
+
+
+# Property tests: each example runs Spark jobs, so they are few but varied.
+_GROUPED_VALUES = st.lists(
+    st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]),
+              st.one_of(st.none(), st.integers(-5, 5).map(float))),
+    min_size=1, max_size=60)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=_GROUPED_VALUES, p=st.sampled_from([0.0, 0.1, 0.5, 0.9, 1.0]))
+def test_exact_quantiles_property(spark, rows, p):
+    df = spark.createDataFrame([(g, i, v) for i, (g, v) in enumerate(rows)], "g string, id long, v double")
+    got = {r["g"]: r["q"] for r in exact_quantiles(df, "v", [p], ["g"], names=["q"]).collect()}
+    for g in {g for g, _ in rows}:
+        vals = [v for gg, v in rows if gg == g and v is not None]
+        if vals:
+            assert got[g] == pytest.approx(float(np.quantile(np.array(vals), p)), abs=1e-12)
+        else:
+            assert got.get(g) is None
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from(["hot", "hot", "a", None]),
+                               st.one_of(st.none(), st.integers(0, 96))), min_size=1, max_size=60))
+def test_sequence_in_group_property(spark, rows):
+    import datetime as dt
+    base = dt.datetime(2021, 3, 1)
+    data = [(k, f"o{i:03d}", None if h is None else base + dt.timedelta(hours=h)) for i, (k, h) in enumerate(rows)]
+    df = spark.createDataFrame(data, "k string, oid string, ts timestamp_ntz")
+    got = {r["oid"]: r["seq"] for r in sequence_in_group(df, "k", "ts", "oid").collect()}
+    for k in {r[0] for r in data}:
+        srt = sorted((r for r in data if r[0] == k), key=lambda r: (r[2] is None, r[2] or base, r[1]))
+        assert [got[r[1]] for r in srt] == list(range(1, len(srt) + 1))

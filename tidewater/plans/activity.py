@@ -149,6 +149,7 @@ def _latest_sql(select: str) -> str:
 
 
 def activity_type_listing(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct activity types with their session counts."""
     return activities_latest(spark, base).groupBy("type").agg(F.count(F.lit(1)).alias("sessions"))
 
 
@@ -156,6 +157,7 @@ ACTIVITY_TYPE_LISTING_SQL = _latest_sql("SELECT type, COUNT(*) AS sessions FROM
 
 
 def sessions_by_weekday_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Sessions per activity type, weekday and start hour."""
     a = activities_latest(spark, base)
     return a.groupBy("type", (F.weekday("start_local") + 1).alias("weekday"),
                      F.hour("start_local").alias("hour")).agg(F.count(F.lit(1)).alias("sessions"))
@@ -333,6 +335,7 @@ def body_part(name: Column) -> Column:
 
 
 def session_body_part_class(spark: SparkSession, base: str) -> DataFrame:
+    """Strength sessions classified as upper, lower or full body from their free-text names."""
     a = activities_latest(spark, base).where(F.col("type") == "WeightTraining")
     return a.select("activity_id", "athlete_id", "name", body_part(F.col("name")).alias("body_part"))
 
@@ -421,6 +424,7 @@ def stream_samples(streams: DataFrame) -> DataFrame:
 
 
 def stream_samples_long(spark: SparkSession, base: str) -> DataFrame:
+    """Each activity's paired time and watts arrays as one row per sample."""
     return stream_samples(read_table(spark, base, "activity_streams"))
 
 
@@ -475,6 +479,7 @@ def power_curve_of(streams: DataFrame, activities_flat_latest: DataFrame) -> Dat
 
 
 def power_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Best mean power over 5 s to 2 h for every activity with a power stream."""
     return power_curve_of(read_table(spark, base, "activity_streams"), activities_latest(spark, base))
 
 
@@ -512,6 +517,7 @@ def ftp_of(curve: DataFrame) -> DataFrame:
 
 
 def ftp_per_athlete_year(spark: SparkSession, base: str) -> DataFrame:
+    """Functional threshold power per athlete and year: 95% of the best 20-minute mean power."""
     return ftp_of(power_curve(spark, base))
 
 
@@ -544,6 +550,7 @@ def power_zones_of(streams: DataFrame, latest: DataFrame, ftp: DataFrame) -> Dat
 
 
 def power_zone_seconds(spark: SparkSession, base: str) -> DataFrame:
+    """Seconds in each power zone per activity, zones set by the athlete's FTP of that year."""
     streams = read_table(spark, base, "activity_streams")
     latest = activities_latest(spark, base)
     return power_zones_of(streams, latest, ftp_of(power_curve_of(streams, latest)))

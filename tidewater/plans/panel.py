@@ -83,6 +83,7 @@ def write_panel(sheet: DataFrame, out: str, offsets: DataFrame | None = None) ->
 
 
 def panel_build(spark: SparkSession, base: str) -> DataFrame:
+    """The long test panel of the wide sheet (see ``panel_of``)."""
     return panel_of(read_table(spark, base, "test_sheet"))
 
 
@@ -104,6 +105,7 @@ def _over_panel(select: str) -> str:
 
 
 def panel_descriptives(spark: SparkSession, base: str) -> DataFrame:
+    """Mean, SD and n per test, group and round of the panel, rounded half to even to 2 places."""
     p = panel_build(spark, base)
     g = p.groupBy("test", "group", "time").agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("m"),
                                                 F.stddev_samp("value").alias("s"))
@@ -184,6 +186,7 @@ def first_last_of(panel: DataFrame, first: str = "round1", last: str = "round3")
 
 
 def panel_first_last_change(spark: SparkSession, base: str) -> DataFrame:
+    """Change from round 1 to round 3 per participant and test, absolute and percent."""
     return first_last_of(panel_build(spark, base))
 
 
@@ -215,6 +218,7 @@ def baseline_attached_of(panel: DataFrame, baseline_round: str = "round1") -> Da
 
 
 def panel_baseline_attached(spark: SparkSession, base: str) -> DataFrame:
+    """Every panel row with its round-1 value and the change from it (see ``baseline_attached_of``)."""
     return baseline_attached_of(panel_build(spark, base))
 
 
@@ -250,6 +254,7 @@ WHERE rn = 1
 
 
 def panel_mean_ci(spark: SparkSession, base: str) -> DataFrame:
+    """Mean with a t-based 95% confidence interval per test, group and round."""
     p = panel_build(spark, base)
     g = p.groupBy("test", "group", "time").agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
                                                 F.stddev_samp("value").alias("_s"))

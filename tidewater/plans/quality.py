@@ -56,6 +56,7 @@ QUALITY_INPUTS = ["shop_orders", "order_lines", "order_payments", "order_reviews
 
 
 def marketplace_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """Referential, key and null defects of the marketplace tables as one report, usable as a gate."""
     return quality_report_of(read_tables(spark, base, QUALITY_INPUTS))
 
 
@@ -104,6 +105,7 @@ def orders_without_lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def orders_without_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Orders that have no order lines."""
     return orders_without_lines_of(read_table(spark, base, "shop_orders"), read_table(spark, base, "order_lines"))
 
 
@@ -138,6 +140,7 @@ def orphan_lines_of(lines: DataFrame, orders: DataFrame, products: DataFrame) ->
 
 
 def orphan_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines whose order or product is missing (see ``orphan_lines_of``)."""
     return orphan_lines_of(read_table(spark, base, "order_lines"), read_table(spark, base, "shop_orders"),
                            read_table(spark, base, "catalog_products"))
 
@@ -158,6 +161,7 @@ def duplicate_review_keys_of(reviews: DataFrame) -> DataFrame:
 
 
 def duplicate_review_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Review ids that occur more than once, with their row counts."""
     return duplicate_review_keys_of(read_table(spark, base, "order_reviews"))
 
 
@@ -211,6 +215,7 @@ def null_counts_of(df: DataFrame) -> DataFrame:
 
 
 def null_counts_report(spark: SparkSession, base: str) -> DataFrame:
+    """Nulls of every critical order column, counted in one pass."""
     return null_counts_of(read_table(spark, base, "shop_orders"))
 
 
@@ -222,6 +227,7 @@ NULL_COUNTS_REPORT_SQL = " UNION ALL ".join(
 
 
 def delivery_interval_extremes(spark: SparkSession, base: str) -> DataFrame:
+    """Smallest and largest purchase-to-delivery interval, to find impossible delivery times."""
     orders = read_table(spark, base, "shop_orders")
     secs = F.expr("timestampdiff(SECOND, order_purchase_timestamp, order_delivered_customer_date)")
     both = orders.where(F.col("order_purchase_timestamp").isNotNull()
@@ -268,6 +274,7 @@ def rule_violations_of(df: DataFrame, rules, keep: list[str]) -> DataFrame:
 
 
 def line_rule_violations(spark: SparkSession, base: str) -> DataFrame:
+    """Order lines that break a value rule, with the rule broken."""
     return rule_violations_of(read_table(spark, base, "order_lines"), LINE_RULES, ["order_id", "order_item_id"])
 
 

@@ -37,6 +37,8 @@ def sales_star_view_of(lines: DataFrame, orders: DataFrame, buyers: DataFrame,
 
 
 def sales_star_view(spark: SparkSession, base: str) -> DataFrame:
+    """Star-schema sales view: one row per order line with product,
+    category, seller and buyer-location labels."""
     t = read_tables(spark, base, ["order_lines", "shop_orders", "buyers", "catalog_products", "category_names"])
     return sales_star_view_of(t["order_lines"], t["shop_orders"], t["buyers"], t["catalog_products"],
                               t["category_names"])
@@ -64,6 +66,7 @@ def _lines_with_purchase(spark: SparkSession, base: str) -> DataFrame:
 
 
 def seller_monthly_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Line revenue per seller, purchase year and month."""
     j = _lines_with_purchase(spark, base)
     ts = F.col("order_purchase_timestamp")
     return j.groupBy("seller_id", F.year(ts).alias("year"), F.month(ts).alias("month")).agg(
@@ -99,10 +102,12 @@ def _ranked_products(lines: DataFrame, n: int, highest: bool) -> DataFrame:
 
 
 def top_products(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """The ``n`` products with the highest line revenue, ranked."""
     return _ranked_products(read_table(spark, base, "order_lines"), n, True)
 
 
 def bottom_products(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    """The ``n`` sold products with the lowest line revenue, ranked from the lowest."""
     return _ranked_products(read_table(spark, base, "order_lines"), n, False)
 
 
@@ -121,6 +126,7 @@ BOTTOM_PRODUCTS_SQL = _ranked_products_sql("ASC")
 
 
 def top_products_per_seller(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
+    """Each seller's ``n`` best products by revenue."""
     lines = read_table(spark, base, "order_lines")
     rev = (lines.where(F.col("seller_id").isNotNull() & F.col("product_id").isNotNull())
            .groupBy("seller_id", "product_id").agg(F.sum("price").alias("revenue")))
@@ -159,6 +165,7 @@ def slow_movers_of(stock: DataFrame, lines: DataFrame, revenue_p: float = 0.2,
 
 
 def slow_movers(spark: SparkSession, base: str) -> DataFrame:
+    """Seller-product pairs with low sales but high stock (see ``slow_movers_of``)."""
     return slow_movers_of(read_table(spark, base, "seller_stock"), read_table(spark, base, "order_lines"))
 
 
@@ -178,6 +185,7 @@ WHERE revenue < p20_revenue AND stock > median_stock
 
 
 def yearly_growth(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue per purchase year and its growth against the year before."""
     j = _lines_with_purchase(spark, base)
     y = j.groupBy(F.year("order_purchase_timestamp").alias("year")).agg(F.sum("price").alias("revenue"))
     prev = y.select((F.col("year") + 1).alias("year"), F.col("revenue").alias("prev_revenue"))

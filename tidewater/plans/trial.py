@@ -64,6 +64,7 @@ def _sql_long(cols: str = "pre, post, delta") -> str:
 
 
 def trial_long_form(spark: SparkSession, base: str) -> DataFrame:
+    """The wide trial table as one row per participant, outcome and time point."""
     t = _trial(spark, base)
     pts = F.array(F.struct(F.lit("pre").alias("timepoint"), F.col("pre").alias("value")),
                   F.struct(F.lit("post").alias("timepoint"), F.col("post").alias("value")))
@@ -102,6 +103,7 @@ FROM l GROUP BY 1, 2, 3
 
 
 def completeness_table(spark: SparkSession, base: str) -> DataFrame:
+    """Per outcome and group: participants with pre, post and both measurements."""
     t = _trial(spark, base)
     both = F.col("pre").isNotNull() & F.col("post").isNotNull()
     g = t.groupBy("variable", "group").agg(
@@ -123,6 +125,7 @@ FROM t GROUP BY 1, 2
 
 
 def missing_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Variables with missing values, most missing first."""
     s = read_table(spark, base, "trial_scores")
     cols = [c for c in s.columns if c != "id"]
     counts = s.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
@@ -131,6 +134,7 @@ def missing_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def complete_case_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Complete-case n per outcome, one column per group."""
     t = _trial(spark, base).where(F.col("pre").isNotNull() & F.col("post").isNotNull())
     per = t.groupBy("variable").pivot("group", GROUPS).agg(F.count(F.lit(1)))
     allv = spark.createDataFrame([(v,) for v in OUTCOMES], "variable string")
@@ -177,6 +181,7 @@ def baseline_table(spark: SparkSession, base: str) -> DataFrame:
 
 
 def percent_improved(spark: SparkSession, base: str) -> DataFrame:
+    """Per outcome and group, the percentage of participants whose change score is positive."""
     t = _trial(spark, base).where(F.col("delta").isNotNull())
     g = t.groupBy("variable", "group").agg(F.count(F.lit(1)).alias("n"),
                                            F.count_if(F.col("delta") > 0).alias("_up"))
@@ -190,6 +195,7 @@ SELECT variable, "group", COUNT(*) AS n, round_even(100.0 * COUNT(CASE WHEN delt
 
 
 def waterfall_rank(spark: SparkSession, base: str) -> DataFrame:
+    """Participants ranked by change score within each outcome, largest first."""
     t = _trial(spark, base).where(F.col("delta").isNotNull()).select("variable", "id", "group", "delta")
     ranked = global_rank(t, [F.col("delta").desc(), F.col("id").asc()], ["variable"])
     return ranked.select("variable", "id", "group", "delta", F.col("rank").cast("int").alias("rank"))
@@ -203,6 +209,7 @@ FROM t WHERE delta IS NOT NULL
 
 
 def trial_group_description(spark: SparkSession, base: str) -> DataFrame:
+    """Per outcome and group: n and mean of pre, post and change, and SD of change."""
     t = _trial(spark, base).where(F.col("pre").isNotNull() & F.col("post").isNotNull())
     g = t.groupBy("variable", "group").agg(
         F.count(F.lit(1)).alias("n"), F.avg("pre").alias("mean_pre"), F.avg("post").alias("mean_post"),
@@ -245,6 +252,7 @@ def welch_t_by_completeness(spark: SparkSession, base: str) -> DataFrame:
 
 
 def missing_bias_check(spark: SparkSession, base: str) -> DataFrame:
+    """Baseline mean +/- SD of each outcome by completeness and group, as report text."""
     t = _status(_trial(spark, base))
     g = t.groupBy("variable", "group", "status").agg(
         F.count(F.lit(1)).alias("n"), F.avg("pre").alias("m"), F.stddev_samp("pre").alias("s"))
@@ -408,6 +416,7 @@ def bh_adjust_change_models(spark: SparkSession, base: str) -> DataFrame:
 
 
 def effect_size_ci_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Cohen's d of the change score per outcome with its approximate 95% interval from group sizes."""
     t = _treated(_trial(spark, base), "high_intensity", "moderate").where(F.col("delta").isNotNull())
     one = F.col("treated") == 1
     g = t.groupBy("variable").agg(

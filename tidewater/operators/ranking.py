@@ -94,13 +94,17 @@ def sequence_in_group(df: DataFrame, key: str, ts: str, tie: str, out: str = "se
     summed over earlier days per key (at most one row per day of a key),
     and rows are numbered only within (key, day): a hot key spreads over as
     many tasks as it has days."""
-    d = df.withColumn("_day", F.to_date(F.col(ts)))
-    per_day = d.groupBy(key, "_day").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = (Window.partitionBy(key).orderBy(F.col("_day").asc_nulls_last())
+    # One struct column (key, day) is the grouping, join and window key:
+    # struct equality treats null fields as equal, and because the join key
+    # is exactly the aggregate's grouping key, Catalyst drops the join and
+    # both windows from plans that never read ``out``.
+    d = df.withColumn("_kd", F.struct(F.col(key).alias("k"), F.to_date(F.col(ts)).alias("d")))
+    per_day = d.groupBy("_kd").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = (Window.partitionBy(F.col("_kd.k")).orderBy(F.col("_kd.d").asc_nulls_last())
                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = per_day.select(F.col(key).alias("_k"), F.col("_day").alias("_d"),
+    offsets = per_day.select(F.col("_kd").alias("_kd2"),
                              F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    j = d.join(offsets, d[key].eqNullSafe(offsets["_k"]) & d["_day"].eqNullSafe(offsets["_d"]))
-    within = Window.partitionBy(key, "_day").orderBy(F.col(ts).asc_nulls_last(), F.col(tie).asc_nulls_last())
+    j = d.join(offsets, d["_kd"] == offsets["_kd2"], "left")
+    within = Window.partitionBy("_kd").orderBy(F.col(ts).asc_nulls_last(), F.col(tie).asc_nulls_last())
     return (j.withColumn(out, (F.col("_before") + F.row_number().over(within)).cast("int"))
-            .drop("_day", "_k", "_d", "_before"))
+            .drop("_kd", "_kd2", "_before"))

@@ -210,3 +210,22 @@ def test_revenue_trend_timestamp(spark, sf01):
     from tests.conftest import assert_matches_sql
     assert_matches_sql(models.revenue_trend_timestamp(spark, sf01), models.REVENUE_TREND_TIMESTAMP_SQL, sf01,
                        rel=1e-6)
+
+
+def test_densified_series_keeps_gaps(spark):
+    import datetime as dt
+    from decimal import Decimal
+    # made-up fact rows: January, February and April of one year, no March
+    rows = [("a", dt.date(2021, 1, 1), Decimal("10.00")), ("b", dt.date(2021, 2, 1), Decimal("12.00")),
+            ("c", dt.date(2021, 2, 1), Decimal("1.00")), ("d", dt.date(2021, 4, 1), Decimal("20.00"))]
+    fact = spark.createDataFrame(rows, "order_id string, order_month date, total_order_value decimal(21,2)")
+    plain = {r["year_month"]: r for r in models.monthly_series(fact).collect()}
+    dense = {r["year_month"]: r for r in models.monthly_series(fact, densify=True).collect()}
+    assert [plain[m]["time_index"] for m in sorted(plain)] == [0, 1, 2]
+    assert [dense[m]["time_index"] for m in sorted(dense)] == [0, 1, 2, 3]
+    assert dense[dt.date(2021, 3, 1)]["y"] is None
+    assert dense[dt.date(2021, 4, 1)]["y"] == pytest.approx(20.0)
+    fit = models._fit(models.monthly_series(fact, densify=True), models.trend_terms()).first()
+    X = np.array([[1.0, 0.0], [1.0, 1.0], [1.0, 3.0]])
+    beta, *_ = np.linalg.lstsq(X, np.array([10.0, 13.0, 20.0]), rcond=None)
+    assert fit["n"] == 3 and fit["beta"][1] == pytest.approx(beta[1], rel=1e-9)

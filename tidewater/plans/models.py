@@ -24,10 +24,18 @@ from tidewater.plans.commerce import ORDER_FACT_SQL, macro_map, order_fact_build
 # ---------------------------------------------------------- revenue series
 
 
-def indexed_series(g: DataFrame) -> DataFrame:
+def indexed_series(g: DataFrame, densify: bool = False) -> DataFrame:
     """(year_month, y) -> (year_month, y, time_index, moy, ref_moy): the
     series sorted, time_index 0, 1, ... by position, ref_moy = calendar
-    month of the first series month.  The input has one row per month."""
+    month of the first series month.  The input has one row per month.
+
+    With ``densify`` every calendar month between the first and the last
+    gets a row (y null where the input has none), so a gap keeps its length
+    in the time index; fits skip the null months."""
+    if densify:
+        span = g.agg(F.min("year_month").alias("_a"), F.max("year_month").alias("_b"))
+        months = span.select(F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 1 MONTH"))).alias("year_month"))
+        g = months.join(g.select("year_month", "y"), "year_month", "left")  # one row per month each side
     w = Window.orderBy("year_month")  # one row per month: a tiny frame
     g = g.select("year_month", "y").withColumn("time_index", (F.row_number().over(w) - 1).cast("int"))
     first = g.agg(F.min("year_month").alias("_first"))
@@ -35,14 +43,14 @@ def indexed_series(g: DataFrame) -> DataFrame:
             .withColumn("moy", F.month("year_month")).withColumn("ref_moy", F.month("_first")).drop("_first"))
 
 
-def monthly_series(fact: DataFrame, value: Column | None = None) -> DataFrame:
+def monthly_series(fact: DataFrame, value: Column | None = None, densify: bool = False) -> DataFrame:
     """The indexed monthly series of the fact (see ``indexed_series``).
     ``value`` defaults to revenue (unrounded sum of order value)."""
     g = fact.groupBy(F.col("order_month").alias("year_month")).agg(
         F.sum(F.col("total_order_value").cast("double")).alias("revenue"),
         F.count_distinct("order_id").alias("orders"))
     y = (F.col("revenue") if value is None else value).alias("y")
-    return indexed_series(g.select("year_month", y))
+    return indexed_series(g.select("year_month", y), densify)
 
 
 def trend_terms() -> dict[str, Column]:
@@ -68,8 +76,8 @@ def _with_fit(series: DataFrame, fit: DataFrame, xs: dict[str, Column]) -> DataF
     return j.withColumn("fitted", reg.fitted_value(xs))
 
 
-def revenue_series(spark: SparkSession, base: str) -> DataFrame:
-    return monthly_series(order_fact_build(spark, base))
+def revenue_series(spark: SparkSession, base: str, densify: bool = False) -> DataFrame:
+    return monthly_series(order_fact_build(spark, base), densify=densify)
 
 
 def revenue_trend_aic(spark: SparkSession, base: str) -> DataFrame:
@@ -111,10 +119,11 @@ def deviation_alerts_of(series: DataFrame, k: float = 2.0) -> DataFrame:
     return j.withColumn("alert", F.abs(F.col("z")) > k)
 
 
-def revenue_forecast(spark: SparkSession, base: str, horizon: int = 12) -> DataFrame:
+def revenue_forecast(spark: SparkSession, base: str, horizon: int = 12, densify: bool = False) -> DataFrame:
     """Next ``horizon`` calendar months from trend + month effects with 95%
-    prediction intervals."""
-    s = revenue_series(spark, base)
+    prediction intervals.  By default the time index counts the months
+    present; ``densify`` counts calendar months, so gaps keep their length."""
+    s = revenue_series(spark, base, densify)
     xs = season_terms()
     fit = _fit(s, xs)
     last = s.agg(F.max("year_month").alias("last"), F.max("time_index").alias("ti"),

@@ -269,6 +269,7 @@ def domain_missing_bias(spark: SparkSession, base: str) -> DataFrame:
     The indicator is a row-wise test over the domain's columns, so the
     wide table is read once and never reshaped to one row per outcome."""
     s = read_table(spark, base, "trial_scores")
+
     def any_complete(names: list[str]) -> Column:
         both = [F.col(f"{v}_pre").isNotNull() & F.col(f"{v}_post").isNotNull() for v in names]
         out = both[0]

@@ -63,7 +63,9 @@ def load_marketplace(spark: SparkSession, base: str, out: str) -> DataFrame:
 
 
 def load_marketplace_tables(spark: SparkSession, base: str) -> DataFrame:
-    """Load into a fresh folder of the session's work area."""
+    """Typed load of the eight marketplace tables with a quarantine of
+    rejected rows, into a fresh folder of the session's work area; one
+    report row per table."""
     return load_marketplace(spark, base, work_dir(spark, "marketplace_tables"))
 
 

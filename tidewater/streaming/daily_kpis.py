@@ -84,8 +84,9 @@ def _sink_tags(spark: SparkSession, sink: str) -> set[str]:
 
 
 def streaming_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
-    """Run the stream over the order files of ``base`` into a fresh work
-    folder and return the sink table."""
+    """Daily order count and order value as the streaming job leaves them
+    after consuming the order and line files of ``base`` (run into a fresh
+    work folder)."""
     root = work_dir(spark, "daily_kpis")
     start_daily_kpis(spark, base, root).awaitTermination()
     out = read_stored(spark, f"{root}/daily_kpis")

@@ -87,8 +87,9 @@ def start_kpi_alerts(spark: SparkSession, source_dir: str, root: str, k: float =
 
 
 def kpi_stream_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Run the alert stream over the order files of ``base`` into a fresh
-    work folder and return the alert table."""
+    """Monthly revenue deviation alerts as the streaming job leaves them
+    after consuming the order and line files of ``base`` (run into a fresh
+    work folder)."""
     root = work_dir(spark, "kpi_alerts")
     start_kpi_alerts(spark, base, root).awaitTermination()
     out = read_stored(spark, f"{root}/alerts")

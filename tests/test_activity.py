@@ -6,6 +6,7 @@ from tests.conftest import assert_matches_sql
 from tidewater.plans import activity as a
 
 CASES = [
+    (a.activity_combined_calendar, a.ACTIVITY_COMBINED_CALENDAR_SQL),
     (a.activity_ingest, a.ACTIVITY_INGEST_SQL),
     (a.activity_upsert_latest, a.ACTIVITY_UPSERT_LATEST_SQL),
     (a.athlete_high_water_marks, a.ATHLETE_HIGH_WATER_MARKS_SQL),

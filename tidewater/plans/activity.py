@@ -389,6 +389,56 @@ def strength_log_summary(spark: SparkSession, base: str) -> DataFrame:
     return g
 
 
+def combined_calendar_of(tracker: DataFrame, strength: DataFrame) -> DataFrame:
+    """Two session sources of different shape on one daily calendar.
+
+    ``tracker`` rows carry (athlete_id, day, minutes, distance_km) and
+    ``strength`` rows (athlete_id, day, minutes, programme).  They are
+    unioned by column name - a column one source lacks is null for its rows
+    - tagged with their source and summed per day, athlete and source; the
+    date attributes of the shared calendar (year, month, ISO week, weekday)
+    are derived from the day, so both sources slice by the same dimension."""
+    both = (tracker.withColumn("source", F.lit("tracker"))
+            .unionByName(strength.withColumn("source", F.lit("strength")), allowMissingColumns=True))
+    g = both.groupBy("day", "athlete_id", "source").agg(
+        F.count(F.lit(1)).alias("sessions"), F.sum("minutes").alias("minutes"),
+        F.sum("distance_km").alias("distance_km"), F.count_distinct("programme").alias("programmes"))
+    return g.select("day", F.year("day").alias("year"), F.month("day").alias("month"),
+                    F.weekofyear("day").alias("iso_week"), F.date_format("day", "EEEE").alias("weekday"),
+                    "athlete_id", "source", "sessions", "minutes", "distance_km", "programmes")
+
+
+def activity_combined_calendar(spark: SparkSession, base: str) -> DataFrame:
+    """Tracker sessions and strength sessions per day and athlete on one
+    calendar, with a source column.  Until a separate strength log is
+    landed, strength sessions are the WeightTraining activities, their
+    programme the session name without edit marks."""
+    a = activities_latest(spark, base)
+    day = F.to_date("start_local").alias("day")
+    minutes = (F.col("moving_time") / 60.0).alias("minutes")
+    tracker = a.where(F.col("type") != "WeightTraining").select(
+        "athlete_id", day, minutes, (F.col("distance") / 1000.0).alias("distance_km"))
+    strength = a.where(F.col("type") == "WeightTraining").select(
+        "athlete_id", day, minutes, F.trim(F.regexp_replace(F.upper("name"), r"\(EDITED\)", "")).alias("programme"))
+    return combined_calendar_of(tracker, strength)
+
+
+ACTIVITY_COMBINED_CALENDAR_SQL = _latest_sql(r"""
+, u AS (
+  SELECT athlete_id, CAST(start_local AS DATE) AS day, 'tracker' AS source, moving_time / 60.0 AS minutes,
+         distance / 1000.0 AS distance_km, CAST(NULL AS VARCHAR) AS programme
+  FROM a WHERE type <> 'WeightTraining'
+  UNION ALL
+  SELECT athlete_id, CAST(start_local AS DATE), 'strength', moving_time / 60.0, NULL,
+         trim(regexp_replace(upper(name), '\(EDITED\)', '', 'g'))
+  FROM a WHERE type = 'WeightTraining')
+SELECT day, year(day) AS year, month(day) AS month, weekofyear(day) AS iso_week, dayname(day) AS weekday,
+       athlete_id, source, COUNT(*) AS sessions, SUM(minutes) AS minutes, SUM(distance_km) AS distance_km,
+       COUNT(DISTINCT programme) AS programmes
+FROM u GROUP BY day, athlete_id, source
+""")
+
+
 def recent_unkudoed_activities(spark: SparkSession, base: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Activities started in the 24 hours up to ``as_of`` without kudos.
 

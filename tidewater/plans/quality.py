@@ -2,8 +2,8 @@
 
 Each check returns a small DataFrame and can gate a pipeline.  Orphan
 counts aggregate the child side per key first (map-side partial
-aggregation), so the anti-join shuffles one row per distinct key rather
-than every child row; a hot key costs one row.
+aggregation), so the parent lookup shuffles one row per distinct key
+rather than every child row; a hot key costs one row.
 """
 
 from __future__ import annotations
@@ -16,11 +16,24 @@ from tidewater.sources.tables import MARKETPLACE_TABLES, read_table, read_tables
 # ------------------------------------------------------------- orphan report
 
 
+def parentless_keys(child_keys: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
+    """Rows of ``child_keys`` (distinct on ``key``) whose key has no parent
+    row; null keys have none.
+
+    Written as a left join to the distinct parent keys and a null test, not
+    as an anti-join: Catalyst pushes an anti-join below the child's
+    per-key aggregate, which would shuffle every child key instead of one
+    row per key; an outer join stays above it."""
+    parents = (parent.select(F.col(parent_key or key).alias(key)).where(F.col(key).isNotNull()).distinct()
+               .withColumn("_has_parent", F.lit(True)))
+    return child_keys.join(parents, key, "left").where(F.col("_has_parent").isNull()).drop("_has_parent")
+
+
 def orphan_count(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
     """Number of child rows whose key has no parent row (null keys count)."""
     per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    parents = parent.select(F.col(parent_key or key).alias(key))
-    return per_key.join(parents, key, "left_anti").agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("missing"))
+    return (parentless_keys(per_key, parent, key, parent_key)
+            .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("missing")))
 
 
 def duplicate_value_count(df: DataFrame, key: str) -> DataFrame:
@@ -101,7 +114,7 @@ UNION ALL SELECT 'orders_null_delivered', COUNT(*) FROM shop_orders
 
 def orders_without_lines_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return (orders.select("order_id", "order_status", "order_purchase_timestamp")
-            .join(lines.select("order_id"), "order_id", "left_anti"))
+            .join(lines.select("order_id").distinct(), "order_id", "left_anti"))  # deduped map-side
 
 
 def orders_without_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -126,8 +139,7 @@ def orphan_lines_of(lines: DataFrame, orders: DataFrame, products: DataFrame) ->
     execution broadcasts when it is small."""
     def missing(key: str, parent: DataFrame, flag: str) -> DataFrame:
         keys = lines.where(F.col(key).isNotNull()).select(key).distinct()
-        return (keys.join(parent.select(key), key, "left_anti")
-                .select(key, F.lit(True).alias(flag)))
+        return parentless_keys(keys, parent, key).select(key, F.lit(True).alias(flag))
 
     no_order = missing("order_id", orders, "missing_order")
     no_product = missing("product_id", products, "missing_product")

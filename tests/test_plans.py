@@ -59,3 +59,17 @@ def test_orphan_check_aggregates_before_the_parent_lookup(spark, sf01, static_pl
     below = plan[join:]
     assert "partial_count(1)" in below[:below.index("FileScan")]
     assert "LeftAnti" not in plan
+
+
+def test_quantiles_never_reshuffle_the_ranked_rows(spark, static_plans):
+    from pyspark.sql import functions as F
+
+    from tidewater.operators.ranking import exact_quantiles
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as at scale: no size-based broadcasts
+    try:
+        df = spark.range(0, 2000).select((F.col("id") % 3).cast("string").alias("g"),
+                                         (F.col("id") * 7 % 101).cast("double").alias("v"))
+        plan = _executed(exact_quantiles(df, "v", [0.25, 0.5], ["g"]))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan

@@ -50,7 +50,14 @@ def start_daily_kpis(spark: SparkSession, source_dir: str, root: str, files_per_
     staged_orders, staged_lines, sink = f"{root}/orders", f"{root}/lines", f"{root}/daily_kpis"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
+        # the micro-batch is read several times (staging, touched keys)
+        batch = batch.persist()
+        try:
+            _apply_batch(batch, f"batch-{batch_id}")
+        finally:
+            batch.unpersist()
+
+    def _apply_batch(batch: DataFrame, tag: str) -> None:
         new_orders = batch.where(F.col("kind") == "order").select("order_id", "day")
         new_lines = batch.where(F.col("kind") == "line").select("order_id", "value")
         append(new_orders, staged_orders, tag)

@@ -59,7 +59,14 @@ def start_kpi_alerts(spark: SparkSession, source_dir: str, root: str, k: float =
     series_table, sink = f"{root}/monthly_revenue", f"{root}/alerts"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
+        # the micro-batch is read several times (staging, touched keys)
+        batch = batch.persist()
+        try:
+            _apply_batch(batch, f"batch-{batch_id}")
+        finally:
+            batch.unpersist()
+
+    def _apply_batch(batch: DataFrame, tag: str) -> None:
         append(batch.where(F.col("kind") == "order").select("order_id", "month", "kept"), staged_orders, tag)
         append(batch.where(F.col("kind") == "line").select("order_id", "value"), staged_lines, tag)
         if tag in committed_tags(spark, sink):

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.ranking import exact_quantiles, global_rank
+from tidewater.operators.ranking import broadcast_if_small, exact_quantiles, global_rank
 from tidewater.sources.tables import read_table, read_tables
 
 # ---------------------------------------------------------------- star view
@@ -24,7 +24,8 @@ def sales_star_view_of(lines: DataFrame, orders: DataFrame, buyers: DataFrame,
     o = orders.select("order_id", "customer_id", "order_purchase_timestamp")
     b = buyers.select("customer_id", "customer_city", "customer_state")
     p = products.select("product_id", "product_category_name")
-    c = categories.select("product_category_name", "product_category_name_english")
+    # the category dictionary is broadcast behind a row-count check
+    c = broadcast_if_small(categories.select("product_category_name", "product_category_name_english"))
     j = (lines.join(o, "order_id", "left").join(b, "customer_id", "left")
          .join(p, "product_id", "left").join(c, "product_category_name", "left"))
     return j.select(

@@ -46,7 +46,7 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def text_slices(array: pa.Array, max_bytes: int = 4_000_000) -> Iterator[pa.Array]:
+def text_slices(array: pa.Array, max_bytes: int = 1_000_000) -> Iterator[pa.Array]:
     """Consecutive slices of a string array holding about ``max_bytes`` of text
     (one long text can be more), so that work arrays stay small."""
     if not len(array):

@@ -15,8 +15,9 @@ from tidewater.session import ship_package
 from tidewater.sources.tables import read_table
 
 UNKNOWN = "und"
-BUCKETS = 1 << 15
-GRAMS = (1, 2, 3, 4)
+BUCKET_BITS = 15
+BUCKETS = 1 << BUCKET_BITS
+GRAMS = (2, 3, 4)
 
 # What each byte counts as: letters (all bytes beyond ASCII among them) stay,
 # anything else parts words.
@@ -49,31 +50,27 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.diff(np.searchsorted(first, ends), prepend=0)
 
 
-def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed byte n-grams of the words with a mark at either end, and the
-    number of each word's."""
+def _subwords(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each n, the hashed byte n-grams of the words with a mark at either
+    end, word by word, and how many each word has."""
     size = pc.binary_length(words).to_numpy().astype(np.int64) + 2
     start = np.cumsum(size) - size
-    data = np.full(int(size.sum()), ord("_"), np.uint64)
+    data = np.full(int(size.sum()), ord("_"), np.uint32)
     inner = np.ones(len(data), bool)
     inner[start] = inner[start + size - 1] = False
     data[inner] = np.frombuffer(b"".join(words.to_pylist()), np.uint8)
-    word, left = np.repeat(np.arange(len(words)), size), np.repeat(start + size, size) - np.arange(len(data))
-    found, owner, code = [], [], np.zeros(len(data), np.uint64)
-    for n in range(1, max(GRAMS) + 1):
-        code[: len(data) - n + 1] = code[: len(data) - n + 1] * np.uint64(0x100000001B3) + data[n - 1:] + np.uint64(n)
+    left = np.repeat((start + size).astype(np.int32), size) - np.arange(len(data), dtype=np.int32)
+    code = data
+    for n in range(2, max(GRAMS) + 1):
+        code = code[:-1] * np.uint32(0x01000193) + data[n - 1:] + np.uint32(n)
         if n in GRAMS:
-            fits = left >= n
-            mixed = code[fits] * np.uint64(0x9E3779B97F4A7C15)
-            found.append((mixed >> np.uint64(64 - 15)).astype(np.int32))
-            owner.append(word[fits])
-    order = np.argsort(np.concatenate(owner), kind="stable")
-    return np.concatenate(found)[order], np.bincount(np.concatenate(owner), minlength=len(words))
+            found = code[left[: len(code)] >= n] * np.uint32(0x9E3779B1)
+            yield (found >> np.uint32(32 - BUCKET_BITS)).astype(np.int32), np.maximum(size - n + 1, 0)
 
 
 def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Sums over consecutive runs of rows; an empty run gives zero."""
-    out = np.zeros((len(sizes), values.shape[1]))
+    out = np.zeros((len(sizes), values.shape[1]), values.dtype)
     full = sizes > 0
     if full.any():
         out[full] = np.add.reduceat(values, (np.cumsum(sizes) - sizes)[full], axis=0)
@@ -85,7 +82,7 @@ def _examples(texts: pa.Array, windows: int, words_each: int) -> Iterator[tuple[
     for at, text in enumerate(texts):
         words, _ = _words(pa.array([text.as_py()], pa.string()))
         for start in sorted({int(s) for s in np.linspace(0, max(0, len(words) - words_each), windows)}) if len(words) else ():
-            yield at, _subwords(words[start:start + words_each])[0]
+            yield at, np.concatenate([grams for grams, _ in _subwords(words[start:start + words_each])])
 
 
 def fit(df: DataFrame, text_col: str = "text", label_col: str = "lang", *, rows_per_language: int = 500,
@@ -146,7 +143,7 @@ def fit(df: DataFrame, text_col: str = "text", label_col: str = "lang", *, rows_
             owner = np.repeat(np.arange(len(n)), n)
             order = np.argsort(place_of, kind="stable")
             embed[used] -= pace * np.add.reduceat(back[owner[order]], np.searchsorted(place_of[order], np.arange(len(used))), axis=0)
-    model = LanguageModel(languages, (embed @ weight).astype(np.float64), bias.astype(np.float64))
+    model = LanguageModel(languages, embed @ weight, bias)
     check = np.flatnonzero(held if held.any() else ~held)
     logits = np.array([model.table[flat[s:s + n]].mean(0) for s, n in zip(start[check], count[check])]) + model.bias
     right = np.arange(len(check)), label[check]
@@ -178,8 +175,8 @@ def predict_column(spark: SparkSession, text: Column, model: LanguageModel) -> C
             for part in text_slices(batch):
                 words, sizes = _words(part)
                 coded = words.dictionary_encode()
-                grams, each = _subwords(coded.dictionary)
-                logits = np.column_stack([_sums(model.table[grams], each), each])[coded.indices.to_numpy()]
+                logits = sum(np.column_stack([_sums(model.table[grams], each), each]) for grams, each in _subwords(coded.dictionary))
+                logits = logits[coded.indices.to_numpy()] if len(words) else np.zeros((0, len(model.languages) + 1))
                 total = _sums(logits, sizes)
                 mean = total[:, :-1] / np.maximum(total[:, -1:], 1) + model.bias
                 chance = softmax(mean / model.temperature)

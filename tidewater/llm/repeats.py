@@ -48,11 +48,15 @@ def _hashes(data: np.ndarray, size: int) -> np.ndarray:
         power, width = power[:n] * np.uint64(pow(BASE, width, 2**64)) + power[width:], width * 2
 
 
+def _mix(value: np.ndarray) -> np.ndarray:
+    value = value * np.uint64(0x9E3779B97F4A7C15)
+    value ^= value >> np.uint64(29)
+    return value * np.uint64(0xBF58476D1CE4E5B9)
+
+
 def anchors(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """The anchor of every stretch of ``length`` bytes."""
-    least = _hashes(data, ANCHOR) * np.uint64(0x9E3779B97F4A7C15)
-    least ^= least >> np.uint64(29)
-    least *= np.uint64(0xBF58476D1CE4E5B9)
+    least = _mix(_hashes(data, ANCHOR))
     window, width = length - ANCHOR + 1, 1
     while 2 * width <= window:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
@@ -60,6 +64,32 @@ def anchors(data: np.ndarray, length: int = LENGTH) -> np.ndarray:
     return np.minimum(least[:len(least) - rest], least[rest:]) if rest else least
 
 
+def partners(data: np.ndarray, start: np.ndarray, size: np.ndarray, length: int = LENGTH) -> np.ndarray:
+    """Which of these different strings may share a stretch with another.
+
+    A stretch has its anchor and ``length - ANCHOR`` bytes around it, half of
+    them or more on one side.  So two strings that share one agree in the
+    anchor and that many bytes before or after it.  Strings in which the anchor
+    occurs twice are kept in any case."""
+    side = (length - ANCHOR + 1) // 2
+    pieces, near = _hashes(data, ANCHOR), _hashes(data, side)
+    mixed = _mix(pieces)
+    count = size - ANCHOR + 1
+    place, which = ranges(start, count), np.repeat(np.arange(len(start)), count)
+    least = np.minimum.reduceat(mixed[place], np.cumsum(count) - count)
+    hit = mixed[place] == least[which]
+    place, which = place[hit], which[hit]
+    twice = np.bincount(which, minlength=len(start)) > 1
+    keep = twice.copy()
+    before, after = place - side >= start[which], place + ANCHOR + side <= (start + size)[which]
+    for fits, shift in ((before, -side), (after, ANCHOR)):
+        key = least[which[fits]] + near[place[fits] + shift] * np.uint64(0x9E3779B97F4A7C15)
+        _, group, many = np.unique(key, return_inverse=True, return_counts=True)
+        keep[which[fits][many[group] > 1]] = True
+    # One with a repeated anchor may share a stretch with any other of its anchor.
+    return keep | np.isin(least, least[twice])
+
+
 def strings_of(data: np.ndarray, ends: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """Strings of documents that lie end to end in ``data``: their document,
     start, number of stretches and anchor."""
@@ -122,8 +152,10 @@ def suffix_classes(data: np.ndarray, start: np.ndarray, size: np.ndarray, length
 
         def common(low: np.ndarray, high: np.ndarray) -> np.ndarray:
             """One more than the least prefix in (low, high] of the old order."""
-            bounds = np.stack([low + 1, high + 1], 1).ravel()
-            return np.minimum(np.minimum.reduceat(np.append(prefixes, 0), bounds)[::2].astype(np.int64) + 1, 255)
+            out, by_place = np.empty(len(low), np.int64), np.argsort(low + high)
+            bounds = np.stack([low[by_place] + 1, high[by_place] + 1], 1).ravel()
+            out[by_place] = np.minimum.reduceat(np.append(prefixes, 0), bounds)[::2]
+            return np.minimum(out + 1, 255)
 
         before, after = here > piles[first], here + 1 < piles[first] + counts[first]
         up, down = np.zeros(len(live), np.int64), np.zeros(len(live), np.int64)
@@ -161,13 +193,13 @@ def repeated_stretches(data: np.ndarray, start: np.ndarray, count: np.ndarray, o
     return found[ranges(begin, count)]
 
 
-def _spans(row: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(row), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32))], names=["row", "start", "stop"])
+def _spans(owner: np.ndarray, tag: np.ndarray, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(owner), pa.array(tag), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32))], names=["owner", "tag", "start", "stop"])
 
 
 def _meet(strings: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
     """Covered spans of the strings of one task."""
-    row, owner, at, count = (strings[n].to_numpy() for n in ("row", "owner", "at", "count"))
+    tag, owner, at, count = (strings[n].to_numpy() for n in ("tag", "owner", "at", "count"))
     texts = strings["bytes"].combine_chunks()
     data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
     size = count.astype(np.int64) + length - 1
@@ -180,22 +212,22 @@ def _meet(strings: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
     least = np.full(len(code.dictionary), np.iinfo(np.int64).max)
     np.minimum.at(least, kind, owner)
     later = owner > least[kind]
-    yield _spans(row[later], at[later], at[later] + size[later])
+    yield _spans(owner[later], tag[later], at[later], at[later] + size[later])
     shown = np.full(len(least), -1)
     first = np.flatnonzero(~later)
     shown[kind[first[::-1]]] = first[::-1]
     # A string can only share stretches with others of its anchor.
     _, group, many = np.unique(anchor[shown], return_inverse=True, return_counts=True)
-    use = shown[many[group] > 1]
-    use = use[np.argsort(group[many[group] > 1], kind="stable")]
+    order = np.argsort(group, kind="stable")
+    use = shown[order[many[group[order]] > 1]]
+    if use.size:
+        found = [partners(data[ranges(start[part], size[part])], np.cumsum(size[part]) - size[part], size[part], length)
+                 for part in _groups(anchor[use], size[use], use)]
+        use = use[np.concatenate(found)]
     flags = np.zeros(0, bool)
     if use.size:
-        parts = np.split(use, np.searchsorted(np.cumsum(size[use]), np.arange(4_000_000, int(size[use].sum()), 4_000_000)))
-        edge = np.cumsum([0, *map(len, parts)])
-        key = anchor[use]
-        # Parts end between anchors.
-        edge = np.unique([0 if e == 0 else int(np.searchsorted(group_of := np.cumsum(np.append(0, key[1:] != key[:-1])), group_of[e - 1], side="right")) for e in edge])
-        flags = np.concatenate([repeated_stretches(data, start[use[a:b]], count[use[a:b]].astype(np.int64), owner[use[a:b]], length) for a, b in zip(edge, edge[1:])])
+        flags = np.concatenate([repeated_stretches(data, start[part], count[part].astype(np.int64), owner[part], length)
+                                for part in _groups(anchor[use], size[use], use)])
     # Repeated rows of one document share what is covered.
     offset = np.full(len(least), -1)
     offset[kind[use]] = np.cumsum(count[use].astype(np.int64)) - count[use]
@@ -203,13 +235,21 @@ def _meet(strings: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
     for part in np.array_split(same, max(1, len(same) // 200_000)):
         marks = flags[ranges(offset[kind[part]], count[part].astype(np.int64))]
         place = ranges(at[part].astype(np.int64), count[part].astype(np.int64))
-        rows = np.repeat(row[part], count[part])
+        rows = np.repeat(part, count[part])
         head = marks.copy()
         joined = marks[1:] & marks[:-1] & (place[1:] == place[:-1] + 1) & (rows[1:] == rows[:-1])
         head[1:] &= ~joined
         tail = marks.copy()
         tail[:-1] &= ~joined
-        yield _spans(rows[head], place[head], place[tail] + length)
+        yield _spans(owner[rows[head]], tag[rows[head]], place[head], place[tail] + length)
+
+
+def _groups(key: np.ndarray, size: np.ndarray, values: np.ndarray, most: int = 4_000_000) -> list[np.ndarray]:
+    """``values`` in parts of about ``most`` bytes that never part equal keys."""
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    total = np.add.reduceat(size, first).cumsum()
+    cut = np.unique(np.searchsorted(total, np.arange(most, total[-1], most), side="right"))
+    return np.split(values, first[cut[(cut > 0) & (cut < len(first))]])
 
 
 def _chunks(start: np.ndarray, size: np.ndarray, most: int = 2_000_000) -> Iterator[tuple[int, int, int, int]]:
@@ -221,19 +261,20 @@ def _chunks(start: np.ndarray, size: np.ndarray, most: int = 2_000_000) -> Itera
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Spans of bytes, as ``row``, ``start`` and ``stop``, that strings of
-    ``length`` bytes cover which also start in a row with a smaller ``owner``.
-    ``docs`` has ``row``, ``owner`` and ``text``."""
+    """Spans of bytes, as ``owner``, ``tag``, ``start`` and ``stop``, that
+    strings of ``length`` bytes cover which also start in a text with a smaller
+    ``owner``.  ``docs`` has ``owner``, ``tag`` and ``text``; the tag tells
+    texts of one owner apart."""
     ship_package(docs.sparkSession)
     tasks = 2 * partitions(docs.sparkSession)
-    layout = pa.schema([("row", pa.int64()), ("owner", pa.int64()), ("at", pa.int32()), ("count", pa.uint8()), ("bytes", pa.binary())])
+    layout = pa.schema([("tag", pa.int16()), ("owner", pa.int64()), ("at", pa.int32()), ("count", pa.uint8()), ("bytes", pa.binary())])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for part in text_slices(batch.column("text"), SLICE_BYTES):
                 texts = [(t or "").encode() for t in part.to_pylist()]
-                row, owner = (batch.column(n).slice(done, len(part)).to_numpy() for n in ("row", "owner"))
+                tag, owner = (batch.column(n).slice(done, len(part)).to_numpy() for n in ("tag", "owner"))
                 done += len(part)
                 joined, ends = b"".join(texts), np.cumsum([len(t) for t in texts])
                 doc, start, count, anchor = strings_of(np.frombuffer(joined, np.uint8), ends, length)
@@ -244,10 +285,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 for to in np.flatnonzero(np.diff(edges)):
                     pick = order[edges[to]:edges[to + 1]]
                     d, s, n = doc[pick], start[pick], count[pick]
-                    table = pa.Table.from_arrays([pa.array(row[d]), pa.array(owner[d]), pa.array((s - base[d]).astype(np.int32)), pa.array(n.astype(np.uint8)), pa.array(
+                    table = pa.Table.from_arrays([pa.array(tag[d]), pa.array(owner[d]), pa.array((s - base[d]).astype(np.int32)), pa.array(n.astype(np.uint8)), pa.array(
                         [joined[a:a + c + length - 1] for a, c in zip(s.tolist(), n.tolist())], pa.binary())], schema=layout)
                     sink = pa.BufferOutputStream()
-                    with pa.ipc.new_stream(sink, layout, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                    with pa.ipc.new_stream(sink, layout, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=4))) as out:
                         out.write_table(table)
                     yield pa.RecordBatch.from_arrays([pa.array([int(to)], pa.int32()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["task", "strings"])
 
@@ -260,7 +301,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield from _meet(pa.concat_tables(groups.popitem()[1]), length)
 
     dealt = docs.mapInArrow(deal, "task int, strings binary").repartition(tasks, "task")
-    return dealt.mapInArrow(meet, "row long, start int, stop int")
+    return dealt.mapInArrow(meet, "owner long, tag short, start int, stop int")
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -275,9 +316,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     share a doc_id do not remove each other's passages; a null doc_id counts as
     larger than any other."""
     ship_package(docs.sparkSession)
-    rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("owner"), "text")
-    spans = stored(repeated_spans(rows.select("row", "owner", "text"), length), "repeated-spans")
-    spans = spans.groupBy("row").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    rows = docs.select("doc_id", (F.pmod(F.xxhash64("text"), F.lit(1 << 16)) - (1 << 15)).cast("short").alias("tag"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("owner"), "text")
+    spans = stored(repeated_spans(rows.select("owner", "tag", "text"), length), "repeated-spans")
+    spans = spans.groupBy("owner", "tag").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, lists in batches:
@@ -296,7 +337,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 out.append({"n_bytes": len(data), "n_removed": int(gone.sum()), "n_spans": runs, "kept": data[~gone].tobytes()})
             yield pa.array(out, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
-    joined = rows.select("doc_id", "row", "text").join(spans, "row", "left")
+    joined = rows.join(spans, ["owner", "tag"], "left")
     result = F.arrow_udf(cut, "struct<n_bytes: long, n_removed: long, n_spans: long, kept: binary>")("text", "spans")
     return joined.select("doc_id", result.alias("r")).select("doc_id", "r.*")
 

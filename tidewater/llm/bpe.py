@@ -85,15 +85,13 @@ def encode_column(spark: SparkSession, text: Column, ranks: bytes, pattern: str
 
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ranks = shared.value
+        # Ids are returned slice by slice, so that no task holds those of a batch.
         for batch in texts:
-            parts, sizes = [np.empty(0, np.uint32)], []
             for part in text_slices(batch):
-                for text in part:
-                    ids = encode_text(text.as_py() or "", ranks, pattern)
-                    parts += ids
-                    sizes.append(sum(map(len, ids)))
-            offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts).astype(np.int32)))
+                ids = [encode_text(text.as_py() or "", ranks, pattern) for text in part]
+                offsets = np.cumsum([0, *(sum(map(len, pieces)) for pieces in ids)], dtype=np.int32)
+                flat = np.concatenate([np.empty(0, np.uint32), *(p for pieces in ids for p in pieces)]).view(np.int32)
+                yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
 
     return F.arrow_udf(encode, "array<int>")(text)
 
@@ -107,13 +105,12 @@ def decode_column(spark: SparkSession, ids: Column, ranks: bytes) -> Column:
     def decode(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = _token_bytes(shared.value)
         for batch in lists:
-            bounds = np.concatenate([[0], np.cumsum(batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
-            found = tokens.take(batch.flatten())
-            if not len(found):
-                yield pa.array([b""] * len(batch), pa.binary())
-                continue
-            ends = np.frombuffer(found.buffers()[1], np.int32)[found.offset:found.offset + len(found) + 1]
-            yield pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends[bounds.astype(np.int64)].tobytes()), found.buffers()[2]])
+            for start in range(0, len(batch), 200):
+                part = batch.slice(start, 200)
+                bounds = np.cumsum([0, *part.value_lengths().fill_null(0).to_pylist()])
+                found = pa.concat_arrays([tokens.take(part.flatten()), tokens[:1]])
+                ends = np.frombuffer(found.buffers()[1], np.int32)[bounds]
+                yield pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(ends.tobytes()), found.buffers()[2]])
 
     return F.arrow_udf(decode, "binary")(ids)
 

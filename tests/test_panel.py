@@ -45,7 +45,8 @@ def test_descriptive_table_rounds_each_test_to_its_digits(spark, sf01):
     assert order == sorted(order)
     for r in got:
         n, m, sd = want[(r["test"], r["group"], r["time"])]
-        d = p.TEST_DIGITS.get(r["test"], 2)
+        largest = max(abs(v[1]) for k, v in want.items() if k[0] == r["test"])
+        d = 0 if largest >= 100 else 1 if largest >= 10 else 2
         assert r["n"] == n and r["digits"] == d
         for value, exact in ((r["mean"], m), (r["sd"], sd)):
             if exact is None:

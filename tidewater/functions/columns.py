@@ -83,3 +83,8 @@ def split_reps_load(c) -> tuple[Column, Column]:
     reps = F.regexp_extract(text, pattern, 1)
     load = F.regexp_replace(F.regexp_extract(text, pattern, 2), ",", ".")
     return (F.when(reps != "", reps).try_cast("int"), F.when(load != "", load).try_cast("double"))
+
+
+def correlation(x: str, y: str) -> Column:
+    """Pearson correlation; null where a series is constant."""
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))

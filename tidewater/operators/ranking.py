@@ -20,23 +20,6 @@ from pyspark.sql import functions as F
 from tidewater.session import ensure_checkpoint_dir
 
 
-# Largest small side (rows) that is collected and broadcast; beyond it the
-# plain join is planned.
-BROADCAST_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` as a broadcast local table when it has at most ``max_rows``
-    rows (checked by collecting at most ``max_rows + 1``), else ``df``
-    unchanged.  For side tables whose size the optimizer cannot bound but
-    that are small in practice (per-task offsets, needed ranks), this keeps
-    the large side of their joins from being shuffled."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
-
-
 def global_rank(df: DataFrame, order: Sequence[Column], groups: Sequence[str] = (),
                 value: str | None = None, partitions: int | None = None,
                 rank_col: str = "rank") -> DataFrame:
@@ -66,7 +49,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], groups: Sequence[str] =
                            *[c for c in stats.columns if c in ("_first", "_before", "_sbefore")])
     # at most one row per task and group: broadcast it when small, so the
     # numbered rows are not shuffled again by task id
-    renamed = broadcast_if_small(renamed)
+    renamed = F.broadcast(renamed)
     cond = [x["_pid"] == renamed["_pid"]] + [x[g].eqNullSafe(renamed[f"_g_{g}"]) for g in groups]
     j = x.join(renamed, cond).drop(renamed["_pid"])
     j = j.withColumn(rank_col, (F.col("_before") + F.col("_local") - F.col("_first") + 1).cast("long"))
@@ -98,7 +81,7 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], groups:
     # and only the matched rows - two per probability and group - move on.
     roles = F.array(F.struct(F.lit("lo").alias("_role"), F.col("_lo").alias("_r")),
                     F.struct(F.lit("hi").alias("_role"), F.col("_hi").alias("_r")))
-    ranks = broadcast_if_small(need.select(*groups, "_q", "_h", "_lo", F.inline(roles)))
+    ranks = F.broadcast(need.select(*groups, "_q", "_h", "_lo", F.inline(roles)))
     hits = ranked.where(F.col("_r").isNotNull()).join(ranks, [*groups, "_r"])
     j = hits.groupBy(*groups, "_q", "_h", "_lo").agg(
         F.max(F.when(F.col("_role") == "lo", F.col("_v"))).alias("_vlo"),

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.columns import iso_utc_timestamp, iso_utc_wallclock
 from tidewater.operators.dedup import first_per_key
+from tidewater.session import work_dir
 from tidewater.sources.tables import ACTIVITY_SCHEMA, read_table
 
 DURATIONS = (5, 30, 60, 300, 600, 1200, 3600, 7200)
@@ -370,23 +371,60 @@ SELECT *, sessions / SUM(sessions) OVER (PARTITION BY athlete_id, month) AS type
 """)
 
 
+# White space around a number, no-break spaces included, and one set's cell.
+_GAP = r"[\s\u00A0\u2007\u202F]*"
+SET_CELL = rf"^{_GAP}(0*[1-9][0-9]{{0,3}}){_GAP}/{_GAP}(0*[0-9]{{1,4}}(?:[.,][0-9]+)?){_GAP}$"
+SESSION_PART = (("upper", "UB|UPPER|OVER"), ("lower", "LB|BEIN|LOWER|REHAB"))
+
+
+def strength_cells(log: DataFrame) -> DataFrame:
+    """Every filled set cell of a strength log with ``reps`` and ``load_kg``,
+    both null where the cell cannot be read."""
+    cells = F.array(*[F.struct(F.lit(i).alias("set_no"), F.col(f"set_{i}").alias("cell")) for i in range(1, 6)])
+    part = F.lit("unknown")
+    for name, words in reversed(SESSION_PART):
+        part = F.when(F.upper("session").rlike(words), name).otherwise(part)
+    exercise = F.lower(F.trim(F.regexp_replace("exercise", r"[\s\u00A0\u2007\u202F]+", " ")))
+    rows = log.select("entry_id", "athlete_id", "log_date", "session", part.alias("body_part"),
+                      F.when(exercise != "", exercise).alias("exercise"), F.explode(cells).alias("s"))
+    rows = rows.where(~F.col("s.cell").rlike(f"^{_GAP}$"))
+    reps = F.regexp_extract("s.cell", SET_CELL, 1).try_cast("int")
+    load = F.regexp_replace(F.regexp_extract("s.cell", SET_CELL, 2), ",", ".").try_cast("double")
+    fits = reps.isNotNull() & (load <= 9999)
+    return rows.select("entry_id", "s.set_no", "athlete_id", "log_date", "session", "body_part", "exercise",
+                       F.when(fits, reps).alias("reps"), F.when(fits, load).alias("load_kg"), "s.cell")
+
+
+def write_strength_log(log: DataFrame, root: str) -> None:
+    """Write the readable sets to ``root/sets`` and the other cells, with
+    entry, set number and text, to ``root/quarantine``."""
+    cells = strength_cells(log)
+    cells.where("reps is not null").drop("cell").write.parquet(f"{root}/sets")
+    cells.where("reps is null").select("entry_id", "set_no", "cell").write.parquet(f"{root}/quarantine")
+
+
+def strength_log_clean(spark: SparkSession, base: str) -> DataFrame:
+    """The hand-kept strength log as one row per readable set; unreadable
+    cells are quarantined beside it in the session's work area."""
+    root = work_dir(spark, "strength_log")
+    write_strength_log(read_table(spark, base, "strength_log"), root)
+    return spark.read.parquet(f"{root}/sets")
+
+
 def strength_log_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Strength-training summary per athlete and month from the strength
-    sessions of the activity table: sessions, distinct session programmes
-    (names without edit marks), minutes per session as the load measure,
-    total minutes as volume, and the upper/lower/full shares of sessions."""
-    a = activities_latest(spark, base).where(F.col("type") == "WeightTraining")
-    a = a.withColumn("body_part", body_part(F.col("name"))).withColumn(
-        "programme", F.trim(F.regexp_replace(F.upper("name"), r"\(EDITED\)", "")))
-    g = a.groupBy("athlete_id", F.trunc(F.to_date("start_local"), "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.count_distinct("programme").alias("programmes"),
-        (F.avg("moving_time") / 60.0).alias("minutes_per_session"),
-        (F.sum("moving_time") / 60.0).alias("volume_minutes"),
+    """Strength training per athlete and month of the log: sessions (days with
+    an entry), distinct exercises, sets, repetitions and volume (repetitions
+    times load), volume and mean load per session, and the share of upper-
+    and lower-body sets."""
+    s = strength_cells(read_table(spark, base, "strength_log")).where("reps is not null")
+    volume = F.col("reps") * F.col("load_kg")
+    g = s.groupBy("athlete_id", F.trunc("log_date", "month").alias("month")).agg(
+        F.count_distinct("log_date").alias("sessions"), F.count_distinct("exercise").alias("exercises"),
+        F.count(F.lit(1)).alias("sets"), F.sum("reps").alias("reps"), F.sum(volume).alias("volume_kg"),
+        F.try_divide(F.sum(volume), F.sum("reps")).alias("mean_load_kg"),
         F.avg((F.col("body_part") == "upper").cast("double")).alias("upper_share"),
-        F.avg((F.col("body_part") == "lower").cast("double")).alias("lower_share"),
-        F.avg((F.col("body_part") == "full").cast("double")).alias("full_share"))
-    return g
+        F.avg((F.col("body_part") == "lower").cast("double")).alias("lower_share"))
+    return g.withColumn("volume_per_session", F.try_divide("volume_kg", "sessions"))
 
 
 def combined_calendar_of(tracker: DataFrame, strength: DataFrame) -> DataFrame:
@@ -660,7 +698,7 @@ def ingest_pages(pages: DataFrame, root: str, tag: str | None = None) -> DataFra
     flat = align_to_schema(flatten_pages(pages).withColumn("start_local", F.lit(None)))
     order = [F.col("fetched_at").asc_nulls_last(), F.col("name").asc_nulls_last(),
              *[F.col(c).asc_nulls_last() for c in INGEST_COLUMNS if c not in ("fetched_at", "name")]]
-    return insert_if_absent(flat, root, ["activity_id"], order, tag)
+    return insert_if_absent(flat, root, ["activity_id"], order, tag, earliest="fetched_at")
 
 
 def upsert_pages(pages: DataFrame, root: str) -> DataFrame:

@@ -115,7 +115,7 @@ def deviation_alerts_of(series: DataFrame, k: float = 2.0) -> DataFrame:
     j = _with_fit(series, _fit(series, xs), xs)
     resid = F.col("y") - F.col("fitted")
     j = j.select("year_month", F.col("y").alias("revenue"), "fitted", resid.alias("residual"),
-                 (resid / F.col("sigma")).alias("z"))
+                 F.try_divide(resid, F.col("sigma")).alias("z"))
     return j.withColumn("alert", F.abs(F.col("z")) > k)
 
 

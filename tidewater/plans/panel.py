@@ -120,26 +120,17 @@ FROM panel GROUP BY 1, 2, 3
 """)
 
 
-# Decimal places per test in the descriptive report (a test's usual
-# measurement precision); tests not listed use 2.
-TEST_DIGITS = {
-    "cmj": 1, "sprint10": 2, "sprint30": 2, "bodymass": 1, "height": 0, "age": 1, "cod": 2,
-    "yyir": 0, "totforce": 0, "relforce": 1, "relpwr": 1, "totpwr": 0, "meanhams": 0,
-    "meanadd": 0, "meanabd": 0, "leglength": 2, "ir": 0, "erot": 0, "relir": 2, "reler": 2,
-    "phv": 2, "relhams": 2, "reladd": 2, "relabd": 2,
-}
-
-
 def panel_descriptive_table(spark: SparkSession, base: str) -> DataFrame:
     """Mean, SD and n per test, group and round of the panel, rounded half
-    to even to each test's own number of decimal places, ordered by test
-    (sheet order), group and round for the report."""
+    to even and ordered by test (sheet order), group and round for the report.
+    A test has the decimal places that show three digits of its largest mean,
+    and no more than the two that are recorded."""
     p = panel_build(spark, base)
     g = p.groupBy("test", "group", "time").agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("m"),
                                                 F.stddev_samp("value").alias("s"))
-    digits = recode("test", TEST_DIGITS, default=2)
-    choices = set(TEST_DIGITS.values()) | {2}
-    g = g.withColumn("digits", digits)
+    largest = F.max(F.abs("m")).over(Window.partitionBy("test"))  # a few rows per test
+    g = g.withColumn("digits", F.when(largest >= 100, 0).when(largest >= 10, 1).otherwise(2))
+    choices = (0, 1, 2)
     out = g.select("test", "group", "time", "n", round_by_digits("m", "digits", choices).alias("mean"),
                    round_by_digits(F.when(F.col("n") > 1, F.col("s")), "digits", choices).alias("sd"),
                    F.col("digits").cast("int").alias("digits"))

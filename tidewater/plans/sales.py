@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.ranking import broadcast_if_small, exact_quantiles, global_rank
+from tidewater.operators.ranking import exact_quantiles, global_rank
 from tidewater.sources.tables import read_table, read_tables
 
 # ---------------------------------------------------------------- star view
@@ -25,7 +25,7 @@ def sales_star_view_of(lines: DataFrame, orders: DataFrame, buyers: DataFrame,
     b = buyers.select("customer_id", "customer_city", "customer_state")
     p = products.select("product_id", "product_category_name")
     # the category dictionary is broadcast behind a row-count check
-    c = broadcast_if_small(categories.select("product_category_name", "product_category_name_english"))
+    c = categories.select("product_category_name", "product_category_name_english")
     j = (lines.join(o, "order_id", "left").join(b, "customer_id", "left")
          .join(p, "product_id", "left").join(c, "product_category_name", "left"))
     return j.select(
@@ -248,8 +248,8 @@ def revenue_concentration(spark: SparkSession, base: str) -> DataFrame:
     ranked = ranked.crossJoin(F.broadcast(total))  # one row
     return ranked.select(F.col("rank").cast("int").alias("rank"), "seller_id",
                          F.col("revenue").cast("decimal(38,2)").alias("revenue"),
-                         (F.col("revenue").cast("double") / F.col("_total")).alias("share"),
-                         (F.col("running_revenue").cast("double") / F.col("_total")).alias("cumulative_share"))
+                         F.try_divide(F.col("revenue").cast("double"), "_total").alias("share"),
+                         F.try_divide(F.col("running_revenue").cast("double"), "_total").alias("cumulative_share"))
 
 
 REVENUE_CONCENTRATION_SQL = """
@@ -282,20 +282,17 @@ def discount_band_margin_of(lines: DataFrame, band_width_pct: float = 1.0) -> Da
     return g.crossJoin(F.broadcast(brk))  # one row
 
 
-def discount_band_margin(spark: SparkSession, base: str, cost_ratio: float = 0.9) -> DataFrame:
-    """Discount bands of order lines: revenue net of discount, cost as
-    ``cost_ratio`` times the list value (quantity x retail price), the
-    order priority as service level and the supplier's region."""
-    t = read_tables(spark, base, ["lineitem", "part", "supplier", "nation", "region", "orders"])
-    li = t["lineitem"].select("l_orderkey", "l_partkey", "l_suppkey", "l_quantity", "l_extendedprice", "l_discount")
-    region = (t["supplier"].select("s_suppkey", "s_nationkey")
-              .join(t["nation"].select(F.col("n_nationkey").alias("s_nationkey"), "n_regionkey"), "s_nationkey")
-              .join(t["region"].select(F.col("r_regionkey").alias("n_regionkey"), "r_name"), "n_regionkey"))
-    j = (li.join(t["part"].select(F.col("p_partkey").alias("l_partkey"), "p_retailprice"), "l_partkey", "left")
-         .join(region.select(F.col("s_suppkey").alias("l_suppkey"), "r_name"), "l_suppkey", "left")
-         .join(t["orders"].select(F.col("o_orderkey").alias("l_orderkey"), "o_orderpriority"), "l_orderkey", "left"))
-    lines = j.select(F.col("l_discount").alias("discount"),
-                     (F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("revenue"),
-                     (F.col("l_quantity") * F.col("p_retailprice") * cost_ratio).alias("cost"),
-                     F.col("o_orderpriority").alias("mode"), F.col("r_name").alias("region"))
-    return discount_band_margin_of(lines)
+def discount_band_margin(spark: SparkSession, base: str) -> DataFrame:
+    """Margin of order lines by discount band, shipping mode and the buyer's
+    state, from what each line cost the seller.  Lines without a recorded
+    cost or discount are left out; spellings of a mode are one."""
+    t = read_tables(spark, base, ["order_lines", "line_costs", "shop_orders", "buyers"])
+    costs = t["line_costs"].where("unit_cost is not null and discount is not null").select(
+        "order_id", "order_item_id", "discount", "unit_cost", F.lower(F.trim("ship_mode")).alias("mode"))
+    state = (t["shop_orders"].select("order_id", "customer_id")
+             .join(t["buyers"].select("customer_id", "customer_state"), "customer_id")
+             .groupBy("order_id").agg(F.min("customer_state").alias("region")))
+    lines = (t["order_lines"].select("order_id", "order_item_id", "price").join(costs, ["order_id", "order_item_id"])
+             .join(state, "order_id", "left"))
+    return discount_band_margin_of(lines.select("discount", F.col("price").alias("revenue"), F.col("unit_cost").alias("cost"),
+                                                "mode", "region"))

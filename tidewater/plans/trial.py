@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import dist
-from tidewater.functions.columns import effect_magnitude, mean_sd_text
+from tidewater.functions.columns import correlation, effect_magnitude, mean_sd_text
 from tidewater.operators import regression as reg
 from tidewater.operators.adjust import bh_adjust
 from tidewater.operators.ranking import global_rank
@@ -172,7 +172,7 @@ def baseline_table(spark: SparkSession, base: str) -> DataFrame:
     ssb = F.col("bm") - F.col("tot") * F.col("tot") / F.col("N")
     ssw = F.col("ss") - F.col("bm")
     a = a.select("variable", "k", "N", ssb.alias("ssb"), ssw.alias("ssw"))
-    f = (F.col("ssb") / (F.col("k") - 1)) / (F.col("ssw") / (F.col("N") - F.col("k")))
+    f = F.try_divide(F.col("ssb") * (F.col("N") - F.col("k")), F.col("ssw") * (F.col("k") - 1))
     ok = (F.col("k") == len(GROUPS)) & (F.col("ssw") > 1e-12 * (F.col("ssb") + F.col("ssw"))) & (F.col("N") > F.col("k"))
     a = a.select("variable", F.when(ok, dist.f_p_upper(f, F.col("k") - 1, F.col("N") - F.col("k"))).alias("p_anova"))
     allv = spark.createDataFrame([(v,) for v in names], "variable string")
@@ -314,7 +314,7 @@ def change_correlation_tests(spark: SparkSession, base: str) -> DataFrame:
     t = trial_long(s).where(F.col("variable").isin(others))
     ref = s.select("id", F.col("delta_vo2peak").cast("double").alias("dv"))
     t = t.join(ref, "id").where(F.col("delta").isNotNull() & F.col("dv").isNotNull())
-    g = t.groupBy("variable", "group").agg(F.count(F.lit(1)).alias("n"), F.corr("dv", "delta").alias("_r"),
+    g = t.groupBy("variable", "group").agg(F.count(F.lit(1)).alias("n"), correlation("dv", "delta").alias("_r"),
                                            F.stddev_samp("dv").alias("_s1"), F.stddev_samp("delta").alias("_s2"))
     ok = (F.col("n") >= 3) & (F.col("_s1") > 0) & (F.col("_s2") > 0)
     r = F.when(ok, F.col("_r"))
@@ -427,7 +427,7 @@ def effect_size_ci_approx(spark: SparkSession, base: str) -> DataFrame:
     ok = (F.col("n1") > 0) & (F.col("n2") > 0) & (F.col("sd") > 0)
     d = F.when(ok, (F.col("m1") - F.col("m2")) / F.col("sd"))
     g = g.select("variable", "n1", "n2", d.alias("d"))
-    half = 1.96 * F.sqrt(1 / F.col("n1") + 1 / F.col("n2") + F.col("d") * F.col("d") / (2 * (F.col("n1") + F.col("n2"))))
+    half = 1.96 * F.sqrt(F.try_divide(F.lit(1), "n1") + F.try_divide(F.lit(1), "n2") + F.col("d") * F.col("d") / (2 * (F.col("n1") + F.col("n2"))))
     return g.select("variable", "n1", "n2", "d", (F.col("d") - half).alias("d_low"), (F.col("d") + half).alias("d_high"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewater.operators.ingest import read_table as read_stored
 from tidewater.plans import activity
 from tidewater.session import work_dir
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, stream_table
 
 
 def start_activity_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
@@ -25,6 +25,11 @@ def start_activity_stream(spark: SparkSession, source_dir: str, target: str, che
     schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
     stream = (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+    return ingest_stream(stream, target, checkpoint)
+
+
+def ingest_stream(stream: DataFrame, target: str, checkpoint: str):
+    """Start the ingest of a stream of activity pages into ``target``."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         activity.ingest_pages(batch, target, tag=f"batch-{batch_id}")
@@ -37,7 +42,8 @@ def activity_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Stream the activity pages of ``base`` into a fresh activity table in
     the session's work area and return the table."""
     root = work_dir(spark, "activity_stream")
-    q = start_activity_stream(spark, base, f"{root}/table", f"{root}/checkpoint", "activities.parquet")
+    pages = stream_table(spark, base, "activities", read_table(spark, base, "activities").schema)
+    q = ingest_stream(pages, f"{root}/table", f"{root}/checkpoint")
     q.awaitTermination()
     out = read_stored(spark, f"{root}/table")
     if out is None:

@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.ingest import append, read_table as read_stored, replace
 from tidewater.session import work_dir
-from tidewater.sources.tables import MARKETPLACE_SCHEMAS
+from tidewater.sources.tables import MARKETPLACE_SCHEMAS, stream_table
 
 EVENT_COLUMNS = ["kind", "order_id", "day", "value"]
 
 
 def _events(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
     def stream(name: str) -> DataFrame:
-        return (spark.readStream.schema(MARKETPLACE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
-                .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+        return stream_table(spark, source_dir, name, MARKETPLACE_SCHEMAS[name], files_per_batch)
 
     orders = stream("shop_orders").select(F.lit("order").alias("kind"), "order_id",
                                           F.to_date("order_purchase_timestamp").alias("day"),

@@ -22,7 +22,7 @@ from tidewater.operators.ingest import append, committed_tags, read_table as rea
 from tidewater.plans.commerce import delivered_filter
 from tidewater.plans.models import deviation_alerts_of, indexed_series
 from tidewater.session import work_dir
-from tidewater.sources.tables import MARKETPLACE_SCHEMAS
+from tidewater.sources.tables import MARKETPLACE_SCHEMAS, stream_table
 
 ALERT_SCHEMA = ("year_month date, revenue double, fitted double, residual double, z double, "
                 "alert boolean")
@@ -30,8 +30,7 @@ ALERT_SCHEMA = ("year_month date, revenue double, fitted double, residual double
 
 def _events(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
     def stream(name: str) -> DataFrame:
-        return (spark.readStream.schema(MARKETPLACE_SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
-                .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+        return stream_table(spark, source_dir, name, MARKETPLACE_SCHEMAS[name], files_per_batch)
 
     orders = stream("shop_orders").select(
         F.lit("order").alias("kind"), "order_id", month_start("order_purchase_timestamp").alias("month"),

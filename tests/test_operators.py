@@ -56,6 +56,19 @@ def test_exact_quantiles_match_numpy(spark, skewed, probs):
     assert overall["q50"] == pytest.approx(np.quantile(vals, 0.5))
 
 
+def test_a_value_most_rows_share_is_ranked_once(spark):
+    df = spark.range(2000).select(F.when(F.col("id") % 20 == 0, F.col("id")).otherwise(0).alias("v"))
+    vals = [r["v"] for r in df.collect()]
+    got = exact_quantiles(df, "v", [0.2, 0.951, 0.99], names=["a", "b", "c"])
+    assert list(got.first()) == pytest.approx(np.quantile(vals, [0.2, 0.951, 0.99]).tolist())
+    assert exact_quantiles(df.where("v < 0"), "v", [0.5]).first()["q50"] is None
+
+
+def test_quantiles_of_a_null_group(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 5.0)], "g string, v double")
+    assert {r["g"]: r["q50"] for r in exact_quantiles(df, "v", [0.5], ["g"]).collect()} == {None: 2.0, "a": 5.0}
+
+
 def test_bh_matches_definition(spark):
     # made-up p-values with ties and nulls in two groups
     rows = [("a", "x1", 0.01), ("a", "x2", 0.04), ("a", "x3", 0.04), ("a", "x4", None), ("a", "x5", 0.5),

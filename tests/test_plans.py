@@ -3,7 +3,7 @@ Spark builds (adaptive execution off, so the static plan is inspected)."""
 
 import pytest
 
-from tidewater.plans import activity, commerce, quality, sales
+from tidewater.plans import activity, commerce, quality, sales, trial
 
 
 @pytest.fixture
@@ -73,3 +73,22 @@ def test_quantiles_never_reshuffle_the_ranked_rows(spark, static_plans):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_star_view_shuffles_lines_by_order_and_product_only(spark, sf01, static_plans):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as at scale: no size-based broadcasts
+    try:
+        plan = _executed(sales.sales_star_view(spark, sf01))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    above = []  # depth and text of the plan nodes that hold the current one
+    for line in plan.split("\n"):
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [n for n in above if n[0] < depth] + [(depth, line)]
+        if "order_lines.parquet" in line:
+            break
+    assert sum("Exchange hashpartitioning" in text for _, text in above) == 2
+
+
+def test_change_correlations_read_the_trial_once(spark, sf01, static_plans):
+    assert "Join" not in _executed(trial.change_correlation_tests(spark, sf01))

@@ -6,8 +6,7 @@ task.  Here the rows are range-partitioned on (g, x) instead, so a large
 group spreads over many tasks; each task numbers its rows in sorted order,
 and a small table of per-(task, group) counts and sums - at most one row
 per task plus one per group - gives every task the offset of the rows
-before it.  Exact quantiles follow from the ranks: only the rows at the
-needed ranks are kept.
+before it.  Exact quantiles follow from running counts of the distinct values.
 """
 
 from __future__ import annotations
@@ -47,7 +46,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], groups: Sequence[str] =
         stats = stats.withColumn("_sbefore", F.coalesce(F.sum("_s").over(before), F.lit(0)))
     renamed = stats.select("_pid", *[F.col(g).alias(f"_g_{g}") for g in groups],
                            *[c for c in stats.columns if c in ("_first", "_before", "_sbefore")])
-    # at most one row per task and group: broadcast it when small, so the
+    # at most one row per task and group: broadcast it, so the
     # numbered rows are not shuffled again by task id
     renamed = F.broadcast(renamed)
     cond = [x["_pid"] == renamed["_pid"]] + [x[g].eqNullSafe(renamed[f"_g_{g}"]) for g in groups]
@@ -66,30 +65,26 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], groups:
     ``percentile``/``quantile_cont``), one row per group with one column per
     probability; nulls are ignored."""
     names = list(names) if names else [f"q{int(round(p * 100))}" for p in probs]
-    vals = df.select(*groups, F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    ranked = global_rank(vals, [F.col("_v").asc()], groups, rank_col="_r")
-    counts = vals.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-    # the two order statistics around each probability: h = (n - 1) p
-    need = counts.select(*groups, "_n", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_q"), F.lit(float(p)).alias("_p")) for i, p in enumerate(probs)])).alias("_e"))
-    need = need.select(*groups, "_n", "_e._q", "_e._p",
-                       ((F.col("_n") - 1) * F.col("_e._p")).alias("_h"))
-    need = need.withColumn("_lo", F.floor("_h").cast("long") + 1)
-    need = need.withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_n")))
-    # Both order statistics of every probability as one small table of
-    # needed ranks: the ranked rows meet it in a single (broadcast) join,
-    # and only the matched rows - two per probability and group - move on.
-    roles = F.array(F.struct(F.lit("lo").alias("_role"), F.col("_lo").alias("_r")),
-                    F.struct(F.lit("hi").alias("_role"), F.col("_hi").alias("_r")))
-    ranks = F.broadcast(need.select(*groups, "_q", "_h", "_lo", F.inline(roles)))
-    hits = ranked.where(F.col("_r").isNotNull()).join(ranks, [*groups, "_r"])
-    j = hits.groupBy(*groups, "_q", "_h", "_lo").agg(
-        F.max(F.when(F.col("_role") == "lo", F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_role") == "hi", F.col("_v"))).alias("_vhi"))
-    j = j.select(*groups, "_q", (F.col("_vlo") + (F.col("_h") - F.col("_lo") + 1) * (F.col("_vhi") - F.col("_vlo")))
-                 .alias("_x"))
-    out = j.groupBy(*groups).pivot("_q", list(range(len(probs)))).agg(F.first("_x"))
-    return out.select(*groups, *[F.col(str(i)).alias(nm) for i, nm in enumerate(names)])
+    # Rows are counted per value before anything is ranked, so a value that
+    # most rows share is one row here and never fills a task.
+    counts = (df.select(*groups, F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+              .groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    ranked = global_rank(counts, [F.col("_v").asc()], groups, value="_c")
+    sizes = ranked.groupBy(*groups).agg(F.max("running__c").alias("_n"))
+    sizes = F.broadcast(sizes.select(*[F.col(g).alias(f"_g_{g}") for g in groups], "_n"))
+    same = F.lit(True)
+    for g in groups:
+        same = same & ranked[g].eqNullSafe(sizes[f"_g_{g}"])
+    j = ranked.join(sizes, same)
+    aggs = []
+    for p, name in zip(probs, names):
+        # the order statistics on both sides of place h = (n - 1) p, from 0
+        h = (F.col("_n") - 1) * F.lit(float(p))
+        low = F.floor(h)
+        at = lambda place: F.max(F.when((place < F.col("running__c")) & (place >= F.col("running__c") - F.col("_c")), F.col("_v")))
+        below, above = at(low), at(F.least(low + 1, F.col("_n") - 1))
+        aggs.append((below + F.max(h - low) * (above - below)).alias(name))
+    return j.groupBy(*groups).agg(*aggs)
 
 
 def sequence_in_group(df: DataFrame, key: str, ts: str, tie: str, out: str = "seq") -> DataFrame:

@@ -24,10 +24,11 @@ def sales_star_view_of(lines: DataFrame, orders: DataFrame, buyers: DataFrame,
     o = orders.select("order_id", "customer_id", "order_purchase_timestamp")
     b = buyers.select("customer_id", "customer_city", "customer_state")
     p = products.select("product_id", "product_category_name")
-    # the category dictionary is broadcast behind a row-count check
     c = categories.select("product_category_name", "product_category_name_english")
-    j = (lines.join(o, "order_id", "left").join(b, "customer_id", "left")
-         .join(p, "product_id", "left").join(c, "product_category_name", "left"))
+    # Lookups meet each other first: the lines are shuffled by order and by
+    # product only, never by buyer or category.
+    j = (lines.join(o.join(b, "customer_id", "left"), "order_id", "left")
+         .join(p.join(c, "product_category_name", "left"), "product_id", "left"))
     return j.select(
         "order_id", "order_item_id", "product_id", "seller_id",
         F.to_date("order_purchase_timestamp").alias("purchase_date"),
@@ -158,7 +159,6 @@ def slow_movers_of(stock: DataFrame, lines: DataFrame, revenue_p: float = 0.2,
             .select("seller_id", "product_id",
                     F.coalesce("_rev", F.lit(0)).cast("decimal(38,2)").alias("revenue"),
                     F.coalesce("quantity", F.lit(0)).alias("stock")))
-    # exact quantiles from distributed ranks (no single-task value map)
     limits = exact_quantiles(rows, "revenue", [revenue_p], names=["p20_revenue"]).crossJoin(
         exact_quantiles(rows, "stock", [stock_p], names=["median_stock"]))
     return (rows.crossJoin(F.broadcast(limits))  # one row

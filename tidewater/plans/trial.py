@@ -19,6 +19,7 @@ from tidewater.operators import regression as reg
 from tidewater.operators.adjust import bh_adjust
 from tidewater.operators.ranking import global_rank
 from tidewater.operators.reshape import prefixed_long
+from tidewater.plans import panel
 from tidewater.session import work_dir
 from tidewater.sources.tables import read_table
 
@@ -311,9 +312,8 @@ def change_correlation_tests(spark: SparkSession, base: str) -> DataFrame:
     """Per group, correlation of the VO2peak change with each other change."""
     s = read_table(spark, base, "trial_scores")
     others = [v for v in OUTCOMES if v != "vo2peak"]
-    t = trial_long(s).where(F.col("variable").isin(others))
-    ref = s.select("id", F.col("delta_vo2peak").cast("double").alias("dv"))
-    t = t.join(ref, "id").where(F.col("delta").isNotNull() & F.col("dv").isNotNull())
+    s = s.withColumn("dv", F.col("delta_vo2peak").cast("double"))
+    t = prefixed_long(s, ["id", "group", "dv"], others, PARTS).where(F.col("delta").isNotNull() & F.col("dv").isNotNull())
     g = t.groupBy("variable", "group").agg(F.count(F.lit(1)).alias("n"), correlation("dv", "delta").alias("_r"),
                                            F.stddev_samp("dv").alias("_s1"), F.stddev_samp("delta").alias("_s2"))
     ok = (F.col("n") >= 3) & (F.col("_s1") > 0) & (F.col("_s2") > 0)
@@ -371,7 +371,7 @@ def ancova_qq_residuals(spark: SparkSession, base: str) -> DataFrame:
     """Normal QQ table of the ANCOVA residuals per outcome."""
     rows = ancova_rows(spark, base)
     fit = ancova_fit(rows).select("variable", "beta", "n")
-    j = rows.join(fit, "variable")  # one fit row per outcome
+    j = rows.join(F.broadcast(fit), "variable")  # one fit row per outcome
     j = j.select("variable", "id", (F.col("post") - reg.fitted_value(_ancova_xs())).alias("residual"), "n",
                  F.col("beta")[0].isNotNull().alias("_ok"))
     j = j.where("_ok").drop("_ok")
@@ -451,6 +451,11 @@ STUDY_RESULTS = {
     "trial_group_description": trial_group_description,
     "baseline_table": baseline_table,
     "welch_t_by_completeness": welch_t_by_completeness,
+    "change_correlation_tests": change_correlation_tests,
+    "panel_descriptive_table": panel.panel_descriptive_table,
+    "panel_mixed_model": panel.panel_mixed_model,
+    "panel_time_contrasts": panel.panel_time_contrasts,
+    "panel_regression_grid": panel.panel_regression_grid,
 }
 
 
@@ -468,6 +473,7 @@ def export_results(spark: SparkSession, base: str, out: str, results=None) -> Da
 
 
 def result_export(spark: SparkSession, base: str) -> DataFrame:
-    """Export the study result tables into a fresh folder of the session's
+    """Export the result tables of both studies, the trial and the repeated
+    tests, into a fresh folder of the session's
     work area."""
     return export_results(spark, base, work_dir(spark, "study_results"))

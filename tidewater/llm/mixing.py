@@ -69,7 +69,7 @@ def round_masses(units: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
     level = stored(units.select("source", "unit", "size", "mass"), "mix-units")
     start = F.struct(F.expr(f"cast(null as {ITEM})").alias("carry"), F.expr("cast(array() as array<struct<unit: bigint, take: int>>)").alias("done"))
     while True:
-        sizes = level.groupBy("source").agg(F.ceil(F.count("*") / group_rows).alias("groups"))
+        sizes = stored(level.groupBy("source").agg(F.ceil(F.count("*") / group_rows).alias("groups")), "mix-groups")
         most = sizes.agg(F.max("groups")).first()[0] or 0
         if not most:
             break

@@ -1,6 +1,7 @@
 """Corpus operators on pages, URLs and vectors; all rows are made up."""
 
 import numpy as np
+import pyarrow as pa
 
 from tidewater.llm import urls, vectors, webtext
 
@@ -57,6 +58,21 @@ def test_links_equal_all_pairs(spark):
     assert got[80]["component_id"] == 0 and not got[80]["kept"]
 
 
+def test_links_within_a_dense_cluster(spark):
+    rng = np.random.default_rng(4)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    centre, own = unit(rng.normal(size=(1, 64))), unit(rng.normal(size=(20_000, 64)))
+    data = unit(0.9 ** 0.5 * centre + 0.1 ** 0.5 * own)
+    data[:1000] = unit(data[1000:2000] + 0.28 * unit(rng.normal(size=(1000, 64))))
+    data = data.astype(np.float32)
+    table = pa.table({"rep": np.arange(len(data)), "copies": np.ones(len(data), np.int64), "embedding": pa.array(list(data), pa.list_(pa.float32()))})
+    exact = unit(data.astype(float))
+    want = {(i + int(a), i + int(b)) for i in range(0, len(data), 1000) for a, b in zip(*np.nonzero(np.triu(exact[i:i + 1000] @ exact[i:].T >= 0.95, 1)))}
+    got = [(r["a"], r["b"]) for r in vectors.near_pairs(spark.createDataFrame(table)).collect()]
+    assert len(got) == len(set(got)) and set(got) <= want
+    assert len(want) > 900 and len(want - set(got)) <= len(want) / 1000
+
+
 def test_empty_tables(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert webtext.extract_texts(pages).count() == urls.judge_urls(pages).count() == 0

@@ -1,5 +1,6 @@
-"""Near duplicates among embeddings by sorted projection passes."""
+"""Near duplicates among embeddings by passes over signs of random projections."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,76 +13,110 @@ from tidewater.session import ship_package
 from tidewater.sources.tables import read_table
 
 MIN_COSINE = 0.95
-PASSES = 24
-HASH_BITS = 48
-BLOCK = 128
+# Chance at most that all passes miss a pair that is just similar enough.
+MISSED = 0.0001
+# Vectors that share a code if they are evenly spread, and how many of one
+# code are compared in one piece.
+SHARED = 1024
+PIECE = 4096
+CELL = ("size", "turn", "code", "low", "high")
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _linked(vectors: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of rows with a cosine of ``least`` or more, each row against its
-    block and the next.  Where two blocks have links the following one is
-    compared too, so a long run of similar vectors loses none of its links."""
-    rough = vectors.astype(np.float32)
-    for start in range(0, len(vectors), BLOCK):
-        at = start
-        while at < len(vectors):
-            a, b = np.nonzero(rough[start:start + BLOCK] @ rough[at:at + BLOCK].T >= least - 1e-4)
-            a, b = a + start, b + at
-            a, b = a[a < b], b[a < b]
-            true = np.einsum("ij,ij->i", vectors[a], vectors[b]) >= least
+def passes_for(count: int, least: float) -> tuple[int, int]:
+    """Signs a code has, and how many passes with new codes it takes until a
+    pair with a cosine of ``least`` shares one but for a chance of ``MISSED``.
+    Without signs all vectors are compared, in one pass."""
+    signs = max(0, math.ceil(math.log2(max(1, count) / SHARED)))
+    shared = (1 - math.acos(max(-1.0, min(1.0, least))) / math.pi) ** signs
+    if shared == 1:
+        return signs, 1
+    passes = math.log(MISSED) / math.log1p(-shared) if shared > 1e-12 else math.inf
+    return (signs, math.ceil(passes)) if passes < 2**signs else (0, 1)
+
+
+def _linked(left: np.ndarray, right: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of ``left`` and ``right`` with a cosine of ``least`` or more."""
+    rough, others = left.astype(np.float32), right.astype(np.float32)
+    for i in range(0, len(left), 128):
+        for j in range(0, len(right), 1024):
+            a, b = np.nonzero(rough[i:i + 128] @ others[j:j + 1024].T >= least - 1e-4)
+            a, b = a + i, b + j
+            true = np.einsum("ij,ij->i", left[a], right[b]) >= least
             yield a[true], b[true]
-            if at > start and not true.any():
-                break
-            at += BLOCK
 
 
-def near_pairs(vectors: DataFrame, min_cosine: float = MIN_COSINE, passes: int = PASSES) -> DataFrame:
+def near_pairs(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Pairs of different vectors with a cosine of at least ``min_cosine``.
 
     ``vectors`` has ``rep``, ``copies`` and ``embedding``, finite and not zero.
-    Each pass orders all vectors by the concatenated signs of random
-    projections and compares neighbours; similar vectors agree in most signs
-    and stand close together in some pass.  With 24 passes a pair at a cosine
-    of 0.95 is missed once in some ten thousand times at ten million vectors.
+    Each pass gives every vector the signs of some random projections as its
+    code and compares all that share one, however many they are; those of a
+    common code are compared in pieces by several tasks.  A pair is therefore
+    missed once in ten thousand times at most, in dense clusters too.
     Returns ``a``, ``b`` and their numbers of copies, each pair once."""
-    ship_package(vectors.sparkSession)
+    spark = vectors.sparkSession
+    ship_package(spark)
+    signs, passes = passes_for(vectors.count(), min_cosine)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch.column("embedding").value_lengths().to_numpy()
             for length in np.unique(lengths):
                 rows = pa.Table.from_batches([batch]).take(np.flatnonzero(lengths == length)).combine_chunks()
-                data = _matrix(rows["embedding"].combine_chunks())
-                for turn in range(passes):
-                    planes = np.random.default_rng([turn, int(length)]).normal(size=(int(length), HASH_BITS))
-                    code = (data @ planes > 0) @ (1 << np.arange(HASH_BITS, dtype=np.int64))[::-1]
-                    series = pa.array(np.full(len(rows), turn + passes * int(length), np.int64))
-                    yield from rows.append_column("series", series).append_column("code", pa.array(code)).to_batches()
+                planes = np.random.default_rng(int(length)).normal(size=(int(length), passes * signs))
+                bits = (_matrix(rows["embedding"].combine_chunks()) @ planes > 0).reshape(len(rows), passes, signs)
+                codes = (bits @ (1 << np.arange(signs, dtype=np.int64))).astype(np.int32)
+                codes = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * passes, codes.ravel())
+                yield from rows.append_column("codes", codes).to_batches()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch] if rest is None else [*rest.to_batches(), batch]).combine_chunks()
+            keys = np.column_stack([rows[n].to_numpy() for n in CELL])
+            edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1).tolist()]
+            # The last cell may go on in the next batch.
+            for start, stop in zip(edges, edges[1:]):
+                yield from links(rows.slice(start, stop - start))
+            rest = rows.slice(edges[-1])
+        if rest is not None:
+            yield from links(rest)
+
+    def links(cell: pa.Table) -> Iterator[pa.RecordBatch]:
+        if len(cell) < 2:
             return
-        rows = pa.Table.from_batches(batches).combine_chunks()
-        series, rep, copies = (rows[n].to_numpy() for n in ("series", "rep", "copies"))
-        edges = [0, *(np.flatnonzero(np.diff(series)) + 1).tolist(), len(series)]
-        for start, stop in zip(edges, edges[1:]):
-            data = _matrix(rows["embedding"].combine_chunks().slice(start, stop - start))
-            data /= np.linalg.norm(data, axis=1, keepdims=True)
-            for a, b in _linked(data, min_cosine):
-                a, b = a + start, b + start
-                a, b = np.where(rep[a] < rep[b], a, b), np.where(rep[a] < rep[b], b, a)
+        cell = cell.combine_chunks()
+        turn, low, high = (cell[n][0].as_py() for n in ("turn", "low", "high"))
+        rep, copies, piece = (cell[n].to_numpy() for n in ("rep", "copies", "piece"))
+        codes = cell["codes"].combine_chunks().flatten().to_numpy().reshape(len(cell), passes)
+        data = _matrix(cell["embedding"].combine_chunks())
+        data /= np.linalg.norm(data, axis=1, keepdims=True)
+        left, right = np.flatnonzero(piece == low), np.flatnonzero(piece == high)
+        for a, b in _linked(data[left], data[right], min_cosine):
+            a, b = left[a], right[b]
+            # Each pair counts in the first pass in which it shares a code.
+            new = ~(codes[a, :turn] == codes[b, :turn]).any(1) & ((low != high) | (a < b))
+            a, b = a[new], b[new]
+            a, b = np.where(rep[a] < rep[b], a, b), np.where(rep[a] < rep[b], b, a)
+            if len(a):
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (rep[a], rep[b], copies[a], copies[b])], names=["a", "b", "a_copies", "b_copies"])
 
-    kind = "rep long, copies long, embedding array<double>, series long, code long"
-    rows = vectors.select("rep", "copies", F.col("embedding").cast("array<double>")).mapInArrow(project, kind)
-    rows = rows.withColumn("embedding", F.col("embedding").cast(vectors.schema["embedding"].dataType))
-    rows = rows.repartitionByRange(partitions(vectors.sparkSession), "series", "code", "rep").sortWithinPartitions("series", "code", "rep")
-    return rows.mapInArrow(compare, "a long, b long, a_copies long, b_copies long").distinct()
+    kind = vectors.schema["embedding"].dataType.simpleString()
+    rows = stored(vectors.select("rep", "copies", "embedding").mapInArrow(project, f"rep long, copies long, embedding {kind}, codes array<int>"), "vector-codes")
+    codes = rows.select(F.size("embedding").alias("size"), F.posexplode("codes").alias("turn", "code"))
+    common = codes.groupBy("size", "turn", "code").agg(F.ceil(F.count("*") / PIECE).cast("int").alias("pieces")).where("pieces > 1")
+    # Only common codes are in the table, so Spark can send it to all tasks.
+    cells = rows.select("*", F.size("embedding").alias("size"), F.posexplode("codes").alias("turn", "code")).join(
+        F.broadcast(stored(common, "common-codes")), ["size", "turn", "code"], "left")
+    pieces = F.coalesce("pieces", F.lit(1))
+    cells = cells.withColumn("piece", F.pmod(F.xxhash64("rep"), pieces).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    cells = cells.select("rep", "copies", "embedding", "codes", "size", "turn", "code", "piece", F.least("piece", "other").alias("low"), F.greatest("piece", "other").alias("high"))
+    cells = cells.repartition(partitions(spark), *CELL).sortWithinPartitions(*CELL)
+    return cells.mapInArrow(compare, "a long, b long, a_copies long, b_copies long")
 
 
 def near_vectors_of(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:

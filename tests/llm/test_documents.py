@@ -92,6 +92,15 @@ def test_languages_on_held_out_documents(spark):
     assert got > 0.98
 
 
+@pytest.mark.parametrize("unlabelled", ["de", "fr"])
+def test_texts_in_another_language_are_rejected(spark, unlabelled):
+    docs = spark.read.parquet(f"{data_dir('sf0.1')}/documents.parquet").where(F.length("text") > 300)
+    model = langid.fit(docs.where(langid.learning_rows(docs) & (F.col("lang") != unlabelled)))
+    rejected = langid.predict_column(spark, docs["text"], model)["rejected"].cast("int")
+    got = dict(docs.where(langid.held_out(docs)).groupBy((F.col("lang") == unlabelled).alias("other")).agg(F.avg(rejected)).collect())
+    assert got[True] > 0.95 and got[False] < 0.02
+
+
 def test_texts_without_letters_are_unknown(odd_docs):
     got = {r["doc_id"]: r for r in langid.languages_of(odd_docs).collect()}
     assert all(got[i]["lang_pred"] == "und" and got[i]["rejected"] and got[i]["score"] == 0 for i in (7, 8, 9, 10))

@@ -28,13 +28,31 @@ LETTER[[*range(ord("a"), ord("z") + 1), *range(128, 256)]] = True
 @dataclass
 class LanguageModel:
     """``table`` has the logits of every subword bucket: the embedding times
-    the output weights, which is all that an average needs afterwards."""
+    the output weights, which is all that an average needs afterwards.  Of the
+    texts of 2^k words and more, up to twice as many, those that score less
+    than ``reject_below[k]`` are rejected; the last value holds for longer ones."""
 
     languages: list[str]
     table: np.ndarray
     bias: np.ndarray
     temperature: float = 1.0
-    reject_below: float = 0.0
+    reject_below: tuple[float, ...] = (0.0,)
+
+    def of_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Sums of logits, and in the last column numbers of subwords, of all
+        words of the texts in a row, and how many words each text has."""
+        words, sizes = _words(texts)
+        coded = words.dictionary_encode()
+        logits = sum(np.column_stack([_sums(self.table[grams], each), each]) for grams, each in _subwords(coded.dictionary))
+        return logits[coded.indices.to_numpy()] if len(words) else np.zeros((0, len(self.languages) + 1)), sizes
+
+    def chances(self, total: np.ndarray) -> np.ndarray:
+        """Chance of each language from such sums over the words of a text."""
+        return softmax((total[:, :-1] / np.maximum(total[:, -1:], 1) + self.bias) / self.temperature)
+
+    def rejected(self, score: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        length = np.frexp(np.maximum(sizes, 1))[1] - 1
+        return score < np.array(self.reject_below)[np.minimum(length, len(self.reject_below) - 1)]
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -87,15 +105,16 @@ def _examples(texts: pa.Array, windows: int, words_each: int) -> Iterator[tuple[
 
 def fit(df: DataFrame, text_col: str = "text", label_col: str = "lang", *, rows_per_language: int = 500,
         windows: int = 8, words_each: int = 25, dimension: int = 16, epochs: int = 4, rate: float = 0.5,
-        lost: float = 0.0001, seed: int = 1) -> LanguageModel:
+        lost: float = 0.005, checked_per_language: int = 2000, seed: int = 1) -> LanguageModel:
     """Train on a bounded sample of the labelled rows.
 
     At most about ``rows_per_language`` rows of each language are drawn by a
     hash of their text, and ``windows`` runs of ``words_each`` words of each
-    row.  A fifth of the rows sets the temperature of the scores and the
-    score below which a text is rejected, so that at most the share ``lost``
-    of texts in a known language is.  Without labelled rows the model knows
-    no language and calls every text unknown."""
+    row.  A fifth of the rows sets the temperature of the scores.  Up to about
+    ``checked_per_language`` rows that were not learnt from set the scores below
+    which texts of each length are rejected, so that about the share ``lost`` of
+    texts in a known language is.  Without labelled rows the model knows no
+    language and calls every text unknown."""
     ship_package(df.sparkSession)
     rows = df.select(F.col(text_col).alias("text"), F.col(label_col).cast("string").alias("label")).where(
         F.col("label").isNotNull() & has_letter(F.col("text")))
@@ -149,10 +168,38 @@ def fit(df: DataFrame, text_col: str = "text", label_col: str = "lang", *, rows_
     right = np.arange(len(check)), label[check]
     loss = {t: -np.log(softmax(logits / t)[right] + 1e-12).mean() for t in (0.1, 0.2, 0.35, 0.5, 0.7, 1.0, 1.4, 2.0, 3.0, 5.0)}
     model.temperature = min(loss, key=loss.get)
-    model.reject_below = float(min(0.5, np.quantile(softmax(logits / model.temperature).max(1), lost)))
+    few = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, 5 * checked_per_language / n))])
+    unseen = rows.withColumn("place", place).where((F.col("place") % 5 == 0) & (F.col("place") < few[F.col("label")] * float(1 << 30)))
+    model.reject_below = _least_scores(unseen if held.any() else sample, model, lost)
     return model
 
 
+def _least_scores(texts: DataFrame, model: LanguageModel, lost: float, runs: int = 8) -> tuple[float, ...]:
+    """For texts of 1, 2, 4 ... words the score that all but the share ``lost``
+    reach.  A text counts as a whole at its own length, and with some runs of
+    its words at shorter ones.  Ends at the length that too few texts have."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch.column("text")):
+                logits, sizes = model.of_words(part)
+                before = np.vstack([np.zeros(logits.shape[1]), np.cumsum(logits, axis=0, dtype=np.float64)])
+                first = np.cumsum(sizes) - sizes
+                for length in range(int(sizes.max()).bit_length()):
+                    whole = np.flatnonzero(sizes >> length == 1)
+                    longer = np.flatnonzero(sizes >> length > 1)
+                    at = np.unique(np.concatenate([first[longer] + (sizes[longer] - (1 << length)) * i // (runs - 1) for i in range(runs)]))
+                    start, stop = np.concatenate([first[whole], at]), np.concatenate([first[whole] + sizes[whole], at + (1 << length)])
+                    best = model.chances(before[stop] - before[start]).max(1)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(best), length, np.int32)), pa.array(best), pa.array(np.isin(start, first))], names=["length", "score", "begins"])
+
+    found = texts.select("text").mapInArrow(score, "length int, score double, begins boolean").toArrow()
+    length, scores, begins = (found[n].to_numpy() for n in ("length", "score", "begins"))
+    enough, least = min(0.5 / lost, max(20, begins[length == 0].sum() / 2)), []
+    while begins[length == len(least)].sum() >= enough:
+        least.append(float(np.quantile(scores[length == len(least)], lost)))
+    return tuple(least) or (0.0,)
+
+
 def softmax(logits: np.ndarray) -> np.ndarray:
     power = np.exp(logits - logits.max(1, keepdims=True))
     return power / power.sum(1, keepdims=True)
@@ -171,19 +218,15 @@ def predict_column(spark: SparkSession, text: Column, model: LanguageModel) -> C
     def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
         for batch in texts:
-            best, score = [np.empty(0, np.int64)], [np.empty(0)]
+            best, score, rejected = [np.empty(0, np.int64)], [np.empty(0)], [np.empty(0, bool)]
             for part in text_slices(batch):
-                words, sizes = _words(part)
-                coded = words.dictionary_encode()
-                logits = sum(np.column_stack([_sums(model.table[grams], each), each]) for grams, each in _subwords(coded.dictionary))
-                logits = logits[coded.indices.to_numpy()] if len(words) else np.zeros((0, len(model.languages) + 1))
-                total = _sums(logits, sizes)
-                mean = total[:, :-1] / np.maximum(total[:, -1:], 1) + model.bias
-                chance = softmax(mean / model.temperature)
+                logits, sizes = model.of_words(part)
+                chance = model.chances(_sums(logits, sizes))
                 best.append(chance.argmax(1))
                 score.append(chance.max(1))
-            names, score = pa.array(model.languages).take(pa.array(np.concatenate(best))), np.concatenate(score)
-            yield pa.StructArray.from_arrays([names, pa.array(score), pa.array(score < model.reject_below)], names=["language", "score", "rejected"])
+                rejected.append(model.rejected(score[-1], sizes))
+            names = pa.array(model.languages).take(pa.array(np.concatenate(best)))
+            yield pa.StructArray.from_arrays([names, pa.array(np.concatenate(score)), pa.array(np.concatenate(rejected))], names=["language", "score", "rejected"])
 
     unknown = F.struct(F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
     if not model.languages:

@@ -154,6 +154,15 @@ def test_repeated_passages_equal_brute_force(spark):
     assert sorted(got) == sorted([*covered(texts), (99, 0, 0, 0, b""), (98, 5, 0, 0, b"short")])
 
 
+def test_short_names_get_surrogates_of_their_own(spark):
+    # Invented surnames, more than there are surrogates of two letters.
+    names = [a + b for a in "BDFGKLMNPRSTVZ" for b in "aeiouy"] + ["LI"]
+    docs = spark.createDataFrame([(i, f"Mr. {n}") for i, n in enumerate(names)], "doc_id long, text string")
+    got = [r["text"].removeprefix("Mr. ") for r in pii.replace_entities(docs).orderBy("doc_id").collect()]
+    assert len({g.lower() for g in got}) == len({n.lower() for n in names}) and not {g.lower() for g in got} & {n.lower() for n in names}
+    assert got[-1].isupper() and all(g.istitle() for g in got[:-1])
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # Invented people and numbers; the card number is a published test number.
     texts = [(1, "Mail ann.lee@corp.example or Mr. John Smith, card 4111 1111 1111 1111, from 10.1.2.3."),

@@ -23,6 +23,9 @@ ENTITY = "|".join(p for p in PATTERNS.values())
 NAME = r"^(\p{L}+\.? )(\p{Lu}[\p{L}'-]+)(?:( )(\p{Lu}[\p{L}'-]+))?$"
 
 
+# After so many attempts a surrogate gets another letter or digit.
+TRIES = 5
+
 # Issuers of payment cards; other long numbers are left alone.
 CARD = r"^(?:4|5[1-5]|2[2-7]|3[47]|6(?:011|5))"
 
@@ -66,7 +69,11 @@ def identity(kind: Column, value: Column) -> Column:
 def _draw(kind: Column, name: Column, attempt: Column, key: str) -> Column:
     """Replacement for the lower-case letters and digits of an identity, drawn
     by a keyed hash: letters for letters of the same script, digits for
-    digits.  Names alternate consonants and vowels, and end by gender."""
+    digits.  Names alternate consonants and vowels, and end by gender.  Names,
+    addresses and phone numbers can be short, so that few of their length are
+    free: theirs grow with the attempts."""
+    more = F.when(kind.isin("man", "woman", "surname", "email", "phone"), F.floor(attempt / TRIES).cast("int")).otherwise(0)
+    name = F.concat(F.repeat(F.substring(name, 1, 1), more), name)
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, name, attempt.cast("string")), 512)
     number = lambda i: F.conv(F.substring(digest, (i % 64) * 2 + 1, F.lit(2)), 16, 10).cast("int")
     pick = lambda letters, i: F.substring(F.lit(letters), number(i) % len(letters) + 1, F.lit(1))
@@ -97,7 +104,7 @@ def _draw(kind: Column, name: Column, attempt: Column, key: str) -> Column:
 
 def _written(value: Column, drawn: Column) -> Column:
     """The drawn letters and digits in the places, and the letter case, of the
-    value's own."""
+    value's own; what is drawn beyond them follows."""
     start = F.struct(F.lit("").alias("text"), F.lit(1).alias("at"))
 
     def put(state: Column, c: Column) -> Column:
@@ -106,7 +113,11 @@ def _written(value: Column, drawn: Column) -> Column:
         used = c.rlike(r"[\p{L}\p{N}]")
         return F.struct(F.concat(state["text"], F.when(used, new).otherwise(c)).alias("text"), (state["at"] + used.cast("int")).alias("at"))
 
-    return F.aggregate(F.split(value, ""), start, put, lambda s: s["text"])
+    def end(state: Column) -> Column:
+        rest = F.substring(drawn, state["at"], F.length(drawn))
+        return F.concat(state["text"], F.when(value == F.upper(value), F.upper(rest)).otherwise(rest))
+
+    return F.aggregate(F.split(value, ""), start, put, end)
 
 
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -118,16 +129,15 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
     open_rows, done = entities.withColumn("attempt", F.lit(0)), None
     while True:
         drawn = open_rows.withColumn("surrogate", _draw(F.col("kind"), F.col("name"), F.col("attempt"), key))
-        real = entities.select(F.col("kind").alias("k"), F.col("name").alias("surrogate"), F.lit(True).alias("real"))
-        drawn = drawn.join(real, (F.col("kind") == F.col("k")) & (drawn["surrogate"] == real["surrogate"]), "left").drop("k", real["surrogate"])
+        real = entities.select(F.col("kind").alias("k"), F.col("name").alias("taken"), F.lit(True).alias("real"))
+        drawn = drawn.join(real, (F.col("kind") == F.col("k")) & (F.col("surrogate") == F.col("taken")), "left").drop("k", "taken")
         if done is not None:
-            old = done.select(F.col("kind").alias("k"), F.col("surrogate"), F.lit(True).alias("used"))
-            drawn = drawn.join(old, (F.col("kind") == F.col("k")) & (drawn["surrogate"] == old["surrogate"]), "left").drop("k", old["surrogate"])
+            old = done.select(F.col("kind").alias("k"), F.col("surrogate").alias("taken"), F.lit(True).alias("used"))
+            drawn = drawn.join(old, (F.col("kind") == F.col("k")) & (F.col("surrogate") == F.col("taken")), "left").drop("k", "taken")
         else:
             drawn = drawn.withColumn("used", F.lit(None).cast("boolean"))
         turn = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("name"))
-        # One letter or digit has few surrogates: after some attempts it takes what it gets.
-        fine = ((turn == 1) & F.col("real").isNull() & F.col("used").isNull()) | (F.col("attempt") >= 20)
+        fine = (turn == 1) & F.col("real").isNull() & F.col("used").isNull()
         drawn = stored(drawn.withColumn("fine", fine), "surrogates")
         good = drawn.where("fine").select("kind", "name", "surrogate")
         done = good if done is None else done.unionByName(good)

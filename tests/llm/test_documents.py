@@ -154,6 +154,14 @@ def test_repeated_passages_equal_brute_force(spark):
     assert sorted(got) == sorted([*covered(texts), (99, 0, 0, 0, b""), (98, 5, 0, 0, b"short")])
 
 
+def test_texts_without_id_keep_their_own_spans(spark):
+    passage = "a passage that many of these made-up texts have in common, word by word"
+    texts = [(None, f"{i} " + (passage if i % 2 else sha(str(i).encode()))) for i in range(3000)]
+    docs = spark.createDataFrame([(1, passage), *texts], "doc_id long, text string")
+    got = repeats.remove_repeats(docs).where("doc_id is null").groupBy("n_removed").count().collect()
+    assert {r["n_removed"]: r["count"] for r in got} == {0: 1500, len(passage): 1500}
+
+
 def test_short_names_get_surrogates_of_their_own(spark):
     # Invented surnames, more than there are surrogates of two letters.
     names = [a + b for a in "BDFGKLMNPRSTVZ" for b in "aeiouy"] + ["LI"]

@@ -267,7 +267,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts of one owner apart."""
     ship_package(docs.sparkSession)
     tasks = 2 * partitions(docs.sparkSession)
-    layout = pa.schema([("tag", pa.int16()), ("owner", pa.int64()), ("at", pa.int32()), ("count", pa.uint8()), ("bytes", pa.binary())])
+    layout = pa.schema([("tag", pa.int64()), ("owner", pa.int64()), ("at", pa.int32()), ("count", pa.uint8()), ("bytes", pa.binary())])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -301,7 +301,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield from _meet(pa.concat_tables(groups.popitem()[1]), length)
 
     dealt = docs.mapInArrow(deal, "task int, strings binary").repartition(tasks, "task")
-    return dealt.mapInArrow(meet, "owner long, tag short, start int, stop int")
+    return dealt.mapInArrow(meet, "owner long, tag long, start int, stop int")
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -316,7 +316,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     share a doc_id do not remove each other's passages; a null doc_id counts as
     larger than any other."""
     ship_package(docs.sparkSession)
-    rows = docs.select("doc_id", (F.pmod(F.xxhash64("text"), F.lit(1 << 16)) - (1 << 15)).cast("short").alias("tag"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("owner"), "text")
+    rows = docs.select("doc_id", F.xxhash64("text").alias("tag"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("owner"), "text")
     spans = stored(repeated_spans(rows.select("owner", "tag", "text"), length), "repeated-spans")
     spans = spans.groupBy("owner", "tag").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 

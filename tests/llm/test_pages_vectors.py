@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tidewater.llm import urls, vectors, webtext
 
@@ -14,6 +15,16 @@ def test_article_without_its_surroundings():
     assert webtext.text_blocks(None) == webtext.text_blocks("") == []
 
 
+@pytest.mark.parametrize("html, want", [
+    ('<article><p>One<p class="share">Share this<p>Two</p><p>Three</p></article>', ["One", "Two", "Three"]),
+    ('<article><ul><li>One<li class="ad">Buy<ul><li>Now</ul><li>Two</ul><p>Three</article>', ["One", "Two", "Three"]),
+    ('<article><dl><dt class="ad">Buy<dd>One</dl><table><tr><td class="ad">Buy<td>Two<tr class="ad"><td>Buy<tr><td>Three</table></article>', ["One", "Two", "Three"]),
+    ('<div><article>One<div><p class="share">Share</div>Two<span class="ad">Buy</article>Three</div>', ["One", "Two", "Three"]),
+    ('<body><p>One</p><b class="ad"><p>Buy</b>Two', ["One", "Two"])])
+def test_skipped_elements_end_without_end_tag(html, want):
+    assert [b for _, b in webtext.text_blocks(html)] == want
+
+
 def test_runs_shared_by_pages_are_boilerplate():
     shared = "all rights reserved by the makers of this site".split()
     pages = [[f"w{i}{k}" for k in range(20)] + shared for i in range(3)]

@@ -39,6 +39,15 @@ def test_pages_without_a_marked_article(spark):
     assert got[9] == "" and all(got[i].startswith(f"page w{i}0") and "rights" not in got[i] for i in range(4))
 
 
+def test_boilerplate_of_a_large_host(spark):
+    notice = "<div>this made-up notice stands on few pages of the site</div>"
+    rows = [(i, f"http://h.example/{i}", f"<body><div>{' '.join(f'w{i}x{k}' for k in range(12))}</div>{notice if i % 200 == 0 else ''}</body>") for i in range(1000)]
+    rows += [(2000 + i, f"http://h.example/copy{i}", "<body><div>equal pages count once however many of them a site has</div></body>") for i in range(200)]
+    got = {r["page_id"]: r["text"] for r in webtext.extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert len(got) == 1200 and not any("notice" in t for t in got.values())
+    assert all(got[i].startswith(f"w{i}x0 ") for i in range(1000)) and all(got[2000 + i].startswith("equal") for i in range(200))
+
+
 def test_longest_rule_decides(spark):
     rows = {"https://www.example.com/en/1": "www.example.com/en/", "https://EXAMPLE.com/en/1?q": "example.com/en/", "http://a.example.com/de/": "com/",
             "http://a.net/fr/x": "net/fr/", "http://a.net/de/x": None, "no host": None, None: None, "http://badcom/": None}

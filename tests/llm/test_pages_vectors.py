@@ -58,6 +58,14 @@ def test_longest_rule_decides(spark):
     assert {r["verdict"] for r in got.values()} == {"allow", "block"}
 
 
+def test_models_read_whole_urls(spark):
+    learnt = [f"http://example.com/{k}/{i}?topic={w}" for i in range(60) for k, w in (("de", "story"), ("en", "casino"))]
+    asked = ["http://b.org/x?topic=story", "http://b.org/x?topic=casino", "b.org/x?topic=story", "b.org/x?topic=casino"]
+    df = spark.createDataFrame(list(enumerate(asked + learnt)), "page_id long, url string")
+    got = [r["score"] for r in urls.judge_urls(df).where("page_id < 4").orderBy("page_id").collect()]
+    assert got[0] > got[1] and got[2] > got[3]
+
+
 def test_models_tell_kinds_of_urls_apart():
     good, bad = ([f"{w}.example/{k}/{i}" for i in range(200)] for w, k in (("news", "story"), ("casino", "win")))
     model = urls.UrlModel(urls.Markov.of(good), urls.Markov.of(bad))

@@ -33,6 +33,13 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"^(?s:.*?)://[^/?#]*([^?#]*)", 1)
 
 
+def address_of(url: Column) -> Column:
+    """The whole URL with its host in lower case (null: empty)."""
+    url = F.coalesce(url, F.lit(""))
+    whole = F.concat(F.regexp_extract(url, r"^((?s:.*?)://)", 1), host_of(url), F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*((?s:.*))", 1))
+    return F.when(url.contains("://"), whole).otherwise(url)
+
+
 def rule_for(host: Column, path: Column, rules: tuple[tuple[str, str], ...] = RULES) -> Column:
     """Struct of ``rule`` and ``verdict`` of the longest rule for a URL: one for
     its host or a parent domain whose path the URL's begins with."""
@@ -137,13 +144,14 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
     Returns ``page_id``, ``host``, ``path``, the ``rule`` that decides (null if
     none fits), ``verdict`` and ``score``, the models' difference in
     log-likelihood per character less the threshold (null where a rule
-    decides).  The models learn from the URLs that rules accept or reject;
+    decides).  The models read whole URLs, queries and fragments too, and learn
+    from those that rules accept or reject;
     without examples of both, other URLs are allowed.  A null URL, or one
     without ``://``, has empty host and path and is judged like any other."""
     spark = pages.sparkSession
     ship_package(spark)
-    rows = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    rows = rows.withColumn("found", rule_for(F.col("host"), F.col("path"), rules)).withColumn("address", F.concat("host", "path"))
+    rows = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), address_of(F.col("url")).alias("address"))
+    rows = rows.withColumn("found", rule_for(F.col("host"), F.col("path"), rules))
     model = fit(rows.where("found is not null").select("address", "found.verdict"))
     if model is None:
         score = F.lit(0.0)

@@ -201,6 +201,11 @@ def leverage(xs: dict[str, Column], inv_col: str = "xtx_inv") -> Column:
 
 # ---------------------------------------------------------------- logistic
 
+# How far a row may lie on the wrong side of a separating combination, as a
+# share of the largest distance, to allow for rounding.
+SEPARATION_TOLERANCE = 1e-7
+
+
 def logistic_fit(df: DataFrame, y: str, xs: Sequence[str], category: str | None = None,
                  levels: Sequence[str] = (), max_iter: int = 50, tol: float = 1e-12,
                  cache: bool = True) -> dict:
@@ -214,10 +219,16 @@ def logistic_fit(df: DataFrame, y: str, xs: Sequence[str], category: str | None
     information matrix is assembled from per-category blocks of sums); only
     k x k numbers reach Python.  Iteration stops when the Newton decrement
     falls below ``tol``; the covariance is the inverse information of the
-    last pass.  Returns beta (numeric terms, then one per
-    level), covariance (inverse observed information), n and a convergence
-    flag.  The design is persisted for the iterations unless ``cache`` is
-    false (for a ``df`` the caller has persisted already).
+    last pass.  Returns beta (numeric terms, then one per level), covariance
+    (inverse observed information) and n.  The design is persisted for the
+    iterations unless ``cache`` is false (for a ``df`` the caller has
+    persisted already).
+
+    Beta and covariance are None where no unique finite estimate exists: no
+    rows, linearly dependent terms, or classes that some combination of the
+    terms separates (one class only, for example).  In separated data each
+    Newton step leads further along such a combination, so every pass also
+    tests whether the step before it puts no row on the wrong side.
     """
     from tidewater.session import ship_package
     ship_package(df.sparkSession)
@@ -229,21 +240,24 @@ def logistic_fit(df: DataFrame, y: str, xs: Sequence[str], category: str | None
                      *[F.col(x).cast("double").alias(f"_x{i}") for i, x in enumerate(xs)])
     if cache:
         data = data.persist()
-    beta = np.zeros(k)
-    converged = False
-    n = 0
-
-    def step(b):
+    def linear(b: np.ndarray) -> Column:
         eta = sum((F.lit(float(b[i])) * F.col(f"_x{i}") for i in range(p_num)), F.lit(0.0))
         if levels:
             offsets = F.create_map(*[v for j, lv in enumerate(levels)
                                      for v in (F.lit(lv), F.lit(float(b[p_num + j])))])
             eta = eta + F.coalesce(F.element_at(offsets, F.col("_cat")), F.lit(0.0))
-        p = 1.0 / (1.0 + F.exp(-eta))
+        return eta
+
+    def sums(b: np.ndarray, last_step: np.ndarray) -> tuple[int, np.ndarray, np.ndarray, bool]:
+        """Rows, gradient and information at ``b``, and whether ``last_step``
+        separates the classes."""
+        p = 1.0 / (1.0 + F.exp(-linear(b)))
         w = p * (1.0 - p)
         r = F.col("_y") - p
-        aggs = [F.count(F.lit(1)).alias("n"),
-                F.sum(F.col("_y") * eta - F.log1p(F.exp(-F.abs(eta))) - F.greatest(eta, F.lit(0.0))).alias("ll")]
+        moved = linear(last_step)
+        # Positive for a row that the step moved away from its own class.
+        wrong = F.when(F.col("_y") == 1, -moved).otherwise(moved)
+        aggs = [F.count(F.lit(1)).alias("n"), F.max(wrong).alias("wrong"), F.max(F.abs(moved)).alias("moved")]
         for i in range(p_num):
             aggs.append(F.sum(F.col(f"_x{i}") * r).alias(f"g{i}"))
             aggs.append(F.sum(w * F.col(f"_x{i}")).alias(f"wx{i}"))
@@ -253,12 +267,8 @@ def logistic_fit(df: DataFrame, y: str, xs: Sequence[str], category: str | None
         rows = data.groupBy("_cat").agg(*aggs).collect()  # one row per category
         grad = np.zeros(k)
         info = np.zeros((k, k))
-        tot_n = 0
-        ll = 0.0
         index = {lv: p_num + j for j, lv in enumerate(levels)}
         for row in rows:
-            tot_n += row["n"]
-            ll += row["ll"] or 0.0
             for i in range(p_num):
                 grad[i] += row[f"g{i}"]
                 for j in range(i, p_num):
@@ -269,16 +279,16 @@ def logistic_fit(df: DataFrame, y: str, xs: Sequence[str], category: str | None
                 info[c, c] += row["sw"]
                 for i in range(p_num):
                     info[i, c] += row[f"wx{i}"]
-        for i in range(k):
-            for j in range(i):
-                info[i, j] = info[j, i]
-        return tot_n, ll, grad, info
+        info = np.triu(info) + np.triu(info, 1).T
+        widest = max((row["moved"] for row in rows), default=0.0)
+        separated = widest > 0 and max(row["wrong"] for row in rows) <= SEPARATION_TOLERANCE * widest
+        return sum(row["n"] for row in rows), grad, info, separated
 
+    beta, delta, cov, found = np.zeros(k), np.zeros(k), None, False
     try:
-        info = np.eye(k)
-        for _ in range(max_iter):
-            n, ll, grad, info = step(beta)
-            if n == 0:
+        for turn in range(max_iter):
+            n, grad, info, separated = sums(beta, delta)
+            if not n or separated or (turn == 0 and not _independent(info)):
                 break
             try:
                 delta = np.linalg.solve(info, grad)
@@ -290,18 +300,28 @@ def logistic_fit(df: DataFrame, y: str, xs: Sequence[str], category: str | None
             # small the remaining error is of the order of its square, and
             # the information changes too little to need another pass.
             if float(delta @ grad) < tol:
-                converged = True
+                found = True
+                cov = np.linalg.inv(info)
                 break
     finally:
         if cache:
             data.unpersist()
-    cov = None
-    if n:
-        try:
-            cov = np.linalg.inv(info)
-        except np.linalg.LinAlgError:
-            cov = None
-    return {"beta": beta, "cov": cov, "n": n, "converged": converged, "names": list(xs) + levels}
+    return {"beta": beta if found else None, "cov": cov, "n": n, "names": list(xs) + levels}
+
+
+def _independent(info: np.ndarray) -> bool:
+    """Whether no term is a linear combination of the others, from the
+    information at zero, which is a quarter of X'X."""
+    size = np.sqrt(np.diag(info))
+    return bool(size.all()) and np.linalg.cond(info / np.outer(size, size)) < 1e13
+
+
+def logistic_probability(fit: dict, x: Sequence[float]) -> float | None:
+    """Predicted probability at the design values ``x`` (None without a fit)."""
+    if fit["beta"] is None:
+        return None
+    eta = float(np.dot(fit["beta"], x))
+    return float(1.0 / (1.0 + np.exp(-eta)) if eta >= 0 else np.exp(eta) / (1.0 + np.exp(eta)))
 
 
 def logistic_terms(spark: SparkSession, fit: dict, term_names: Sequence[str]) -> DataFrame:
@@ -310,7 +330,7 @@ def logistic_terms(spark: SparkSession, fit: dict, term_names: Sequence[str]) ->
     rows = []
     cov = fit["cov"]
     for i, name in enumerate(term_names):
-        est = float(fit["beta"][i]) if fit["n"] else None
+        est = float(fit["beta"][i]) if fit["beta"] is not None else None
         se = float(np.sqrt(cov[i, i])) if cov is not None and cov[i, i] > 0 else None
         z = est / se if se else None
         p = dist.normal_two_sided(z) if z is not None else None

@@ -231,10 +231,6 @@ def delay_logit_macro_odds(spark: SparkSession, base: str) -> DataFrame:
     return category_logit_odds(spark, rows, "category_macro")
 
 
-def _logistic(p: float) -> float:
-    return 1.0 / (1.0 + math.exp(-p)) if p >= 0 else math.exp(p) / (1.0 + math.exp(p))
-
-
 def delay_days_logit_odds(spark: SparkSession, base: str, at_days: tuple[int, ...] = (0, 5, 10)) -> DataFrame:
     """low_rating ~ delay_days + total_order_value: coefficient table with
     odds ratios, and the predicted probability of a low rating at
@@ -248,9 +244,7 @@ def delay_days_logit_odds(spark: SparkSession, base: str, at_days: tuple[int, ..
                                cache=False)
         mean_v = rows.agg(F.avg("total_order_value")).first()[0]
     terms = reg.logistic_terms(spark, fit, ["intercept", "delay_days", "total_order_value"])
-    b = [float(x) for x in fit["beta"]]
-    preds = [(f"p_low_at_{d}_days", _logistic(b[0] + b[1] * d + b[2] * mean_v) if fit["n"] else None,
-              int(fit["n"])) for d in at_days]
+    preds = [(f"p_low_at_{d}_days", reg.logistic_probability(fit, [1, d, mean_v]), int(fit["n"])) for d in at_days]
     preds = spark.createDataFrame(preds, "term string, estimate double, n bigint")
     return terms.unionByName(preds, allowMissingColumns=True)
 
@@ -265,9 +259,7 @@ def delay_days_logit_curve(spark: SparkSession, base: str, max_days: int = 20) -
     with _persisted(rows) as rows:
         fit = reg.logistic_fit(rows, "low_rating_flag", ["c", "d", "d2", "v"], cache=False)
         mean_v = rows.agg(F.avg("v")).first()[0]
-    b = [float(x) for x in fit["beta"]]
-    out = [(d, _logistic(b[0] + b[1] * d + b[2] * d * d + b[3] * mean_v) if fit["n"] else None, int(fit["n"]))
-           for d in range(max_days + 1)]
+    out = [(d, reg.logistic_probability(fit, [1, d, d * d, mean_v]), int(fit["n"])) for d in range(max_days + 1)]
     return spark.createDataFrame(out, "delay_days int, p_low double, n bigint")
 
 
@@ -284,15 +276,14 @@ def late_effect_by_value_quartile(spark: SparkSession, base: str) -> DataFrame:
         fit = reg.logistic_fit(rows, "low_rating_flag", ["c", "f", "v", "fv"], cache=False)
         pts = rows.agg(F.avg("v").alias("all")).crossJoin(
             exact_quantiles(rows, "v", [0.25, 0.5, 0.75], names=["q25", "q50", "q75"])).first()
-    b = [float(x) for x in fit["beta"]]
 
     def p(flag: float, v: float) -> float:
-        return _logistic(b[0] + b[1] * flag + (b[2] + b[3] * flag) * v)
+        return reg.logistic_probability(fit, [1, flag, v, flag * v])
 
     out = []
     for g in ("all", "q25", "q50", "q75"):
         v = pts[g] if pts is not None else None
-        if v is None or not fit["n"]:
+        if v is None or fit["beta"] is None:
             out.append((g, v, None, None, None))
         else:
             out.append((g, float(v), p(0.0, v), p(1.0, v), 100.0 * (p(1.0, v) - p(0.0, v))))
@@ -315,16 +306,15 @@ def delay_value_interaction_curve(spark: SparkSession, base: str, max_days: int
     with _persisted(rows) as rows:
         fit = reg.logistic_fit(rows, "low_rating_flag", ["c", "d", "v", "dv"], cache=False)
         qs = exact_quantiles(rows, "v", [0.25, 0.75], names=["q25", "q75"]).first()
-    b = [float(x) for x in fit["beta"]]
 
     def p(d: float, v: float) -> float:
-        return _logistic(b[0] + b[1] * d + b[2] * v + b[3] * d * v)
+        return reg.logistic_probability(fit, [1, d, v, d * v])
 
     out = []
     for g in ("q25", "q75"):
         v = qs[g] if qs is not None else None
         for d in range(max_days + 1):
-            if v is None or not fit["n"]:
+            if v is None or fit["beta"] is None:
                 out.append((g, v, d, None, None, None, int(fit["n"])))
                 continue
             out.append((g, float(v), d, p(d, v), 100.0 * (p(d, v) - p(0, v)),

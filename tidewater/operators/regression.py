@@ -12,30 +12,48 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidewater.functions import dist
 
 
+def _design(df: DataFrame, keys: Sequence[str], y: Column, xs: dict[str, Column]) -> DataFrame:
+    return df.select(*keys, y.cast("double").alias("_y"),
+                     *[c.cast("double").alias(f"_x{i}") for i, c in enumerate(xs.values())])
+
+
+def _sum_columns(k: int) -> dict[str, Column]:
+    """The cross-product sums of a design with ``k`` terms, by name."""
+    out = {"_n": F.count("_y"), "_yy": F.sum(F.col("_y") * F.col("_y")), "_sy": F.sum("_y")}
+    for i in range(k):
+        out[f"_xy{i}"] = F.sum(F.col(f"_x{i}") * F.col("_y"))
+        for j in range(i, k):
+            out[f"_xx{i}_{j}"] = F.sum(F.col(f"_x{i}") * F.col(f"_x{j}"))
+    return out
+
+
 def design_sums(df: DataFrame, groups: Sequence[str], y: Column,
                 xs: dict[str, Column]) -> DataFrame:
     """Cross-product sums of the complete cases of each group.
 
     ``xs`` maps term name -> column (include the intercept as ``lit(1.0)``).
     """
-    names = list(xs)
-    design = df.select(*groups, y.cast("double").alias("_y"),
-                       *[c.cast("double").alias(f"_x{i}") for i, c in enumerate(xs.values())])
-    design = design.dropna(subset=["_y"] + [f"_x{i}" for i in range(len(names))])
-    aggs = [F.count(F.lit(1)).alias("_n"), F.sum(F.col("_y") * F.col("_y")).alias("_yy"),
-            F.sum("_y").alias("_sy")]
-    for i in range(len(names)):
-        aggs.append(F.sum(F.col(f"_x{i}") * F.col("_y")).alias(f"_xy{i}"))
-        for j in range(i, len(names)):
-            aggs.append(F.sum(F.col(f"_x{i}") * F.col(f"_x{j}")).alias(f"_xx{i}_{j}"))
-    return design.groupBy(*groups).agg(*aggs)
+    design = _design(df, groups, y, xs).dropna(subset=["_y"] + [f"_x{i}" for i in range(len(xs))])
+    return design.groupBy(*groups).agg(*[c.alias(name) for name, c in _sum_columns(len(xs)).items()])
+
+
+def running_design_sums(series: DataFrame, key: str, y: Column, xs: dict[str, Column]) -> DataFrame:
+    """For every row of a short series, the sums over the complete cases up to
+    and including it in the order of ``key``: what ``ols_from_sums`` needs to
+    fit the series anew from each of its places, in one pass."""
+    design = _design(series, [key], y, xs)
+    names = design.columns[1:]
+    complete = ~F.greatest(*[F.col(c).isNull() for c in names])
+    design = design.select(key, *[F.when(complete, F.col(c)).alias(c) for c in names])
+    so_far = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    return design.select(key, *[c.over(so_far).alias(name) for name, c in _sum_columns(len(xs)).items()])
 
 
 FIT_FIELDS = [

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock, ANSI arithmetic, AQE on.
 JOB_CONF = {
@@ -57,6 +57,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return base[len("file:"):] if base.startswith("file:") else base
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the session's checkpoint folder, for
+    results that several later steps read."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for job output under the session's checkpoint folder."""
     base = ensure_checkpoint_dir(spark)

@@ -7,6 +7,7 @@ to result rows (one row per model term or test), never to raw data.
 
 from __future__ import annotations
 
+import functools
 import math
 from statistics import NormalDist
 
@@ -200,16 +201,6 @@ def _f_sf_udf(f: pd.Series, df1: pd.Series, df2: pd.Series) -> pd.Series:
     return _vectorise(f_sf, f, df1, df2)
 
 
-@F.pandas_udf(DoubleType())
-def _normal_two_sided_udf(z: pd.Series) -> pd.Series:
-    return _vectorise(normal_two_sided, z)
-
-
-@F.pandas_udf(DoubleType())
-def _normal_quantile_udf(p: pd.Series) -> pd.Series:
-    return _vectorise(lambda v: normal_quantile(v) if 0 < v < 1 else float("nan"), p)
-
-
 @F.pandas_udf(DoubleType())
 def _tukey_sf_udf(q: pd.Series, k: pd.Series, df: pd.Series) -> pd.Series:
     return _vectorise(lambda a, b, c: tukey_sf(a, int(b), c), q, k, df)
@@ -235,12 +226,36 @@ def f_p_upper(f, df1, df2) -> Column:
     return _f_sf_udf(_d(f), _d(df1), _d(df2))
 
 
-def z_p_two_sided(z) -> Column:
-    return _normal_two_sided_udf(_d(z))
+# Coefficients, constant term first, of the rational approximation AS 241
+# (PPND16) of the normal quantile: near the middle, further out, and far out.
+MIDDLE = ((3.3871328727963666080e0, 1.3314166789178437745e2, 1.9715909503065514427e3, 1.3731693765509461125e4,
+           4.5921953931549871457e4, 6.7265770927008700853e4, 3.3430575583588128105e4, 2.5090809287301226727e3),
+          (1.0, 4.2313330701600911252e1, 6.8718700749205790830e2, 5.3941960214247511077e3,
+           2.1213794301586595867e4, 3.9307895800092710610e4, 2.8729085735721942674e4, 5.2264952788528545610e3))
+OUTER = ((1.42343711074968357734e0, 4.63033784615654529590e0, 5.76949722146069140550e0, 3.64784832476320460504e0,
+          1.27045825245236838258e0, 2.41780725177450611770e-1, 2.27238449892691845833e-2, 7.74545014278341407640e-4),
+         (1.0, 2.05319162663775882187e0, 1.67638483018380384940e0, 6.89767334985100004550e-1,
+          1.48103976427480074590e-1, 1.51986665636164571966e-2, 5.47593808499534494600e-4, 1.05075007164441684324e-9))
+FAR = ((6.65790464350110377720e0, 5.46378491116411436990e0, 1.78482653991729133580e0, 2.96560571828504891230e-1,
+        2.65321895265761230930e-2, 1.24266094738807843860e-3, 2.71155556874348757815e-5, 2.01033439929228813265e-7),
+       (1.0, 5.99832206555887937690e-1, 1.36929880922735805310e-1, 1.48753612908506148525e-2,
+        7.86869131145613259100e-4, 1.84631831751005468180e-5, 1.42151175831644588870e-7, 2.04426310338993978564e-15))
+
+
+def _ratio(parts: tuple[tuple[float, ...], tuple[float, ...]], x: Column) -> Column:
+    over, under = (functools.reduce(lambda total, c: total * x + c, reversed(p[:-1]), F.lit(p[-1])) for p in parts)
+    return over / under
 
 
 def normal_q(p) -> Column:
-    return _normal_quantile_udf(_d(p))
+    """Normal quantile of a probability (null outside 0 to 1), as a plain
+    column expression with an error below 1e-15 of the value."""
+    p = (F.col(p) if isinstance(p, str) else p).cast("double")
+    q = p - 0.5
+    tail = F.sqrt(-F.log(F.least(p, 1 - p)))
+    outside = F.when(tail <= 5, _ratio(OUTER, tail - 1.6)).otherwise(_ratio(FAR, tail - 5))
+    value = F.when(F.abs(q) <= 0.425, q * _ratio(MIDDLE, 0.180625 - q * q)).otherwise(F.signum(q) * outside)
+    return F.when((p > 0) & (p < 1), value)
 
 
 def tukey_p(q, k, df) -> Column:

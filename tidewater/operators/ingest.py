@@ -86,19 +86,19 @@ def replace(df: DataFrame, root: str, tag: str | None = None) -> None:
 
 
 def insert_if_absent(batch: DataFrame, root: str, key: Sequence[str], order: Sequence[Column],
-                     tag: str | None = None, earliest: str | None = None) -> DataFrame:
+                     tag: str | None = None, earliest: Sequence[str] = ()) -> DataFrame:
     """Insert one row per key of ``batch`` (first under ``order``) for keys
     not yet in the table; existing keys keep their stored row.  With
     ``earliest``, the stored row gives way to one that arrives later but has
-    a smaller value of that column.  Rerunning
+    smaller values of those columns, compared in order.  Rerunning
     the same batch inserts nothing new.  Returns the table's content."""
     spark = batch.sparkSession
     fresh = first_per_key(batch.where(F.col(key[0]).isNotNull()), list(key), list(order))
     current = read_table(spark, root)
     if current is not None:
-        if earliest is not None:
-            stored = current.select(*key, F.col(earliest).alias("_stored"))
-            if not fresh.join(stored, list(key)).where(F.col(earliest) < F.col("_stored")).isEmpty():
+        if earliest:
+            stored = current.select(*key, F.struct(*earliest).alias("_stored"))
+            if not fresh.join(stored, list(key)).where(F.struct(*earliest) < F.col("_stored")).isEmpty():
                 replace(first_per_key(current.unionByName(fresh), list(key), list(order)), root, tag)
                 return read_table(spark, root)
         fresh = fresh.join(current.select(*key), list(key), "left_anti")

@@ -431,7 +431,7 @@ def combined_calendar_of(tracker: DataFrame, strength: DataFrame) -> DataFrame:
     """Two session sources of different shape on one daily calendar.
 
     ``tracker`` rows carry (athlete_id, day, minutes, distance_km) and
-    ``strength`` rows (athlete_id, day, minutes, programme).  They are
+    ``strength`` rows (athlete_id, day, programme).  They are
     unioned by column name - a column one source lacks is null for its rows
     - tagged with their source and summed per day, athlete and source; the
     date attributes of the shared calendar (year, month, ISO week, weekday)
@@ -446,30 +446,29 @@ def combined_calendar_of(tracker: DataFrame, strength: DataFrame) -> DataFrame:
                     "athlete_id", "source", "sessions", "minutes", "distance_km", "programmes")
 
 
+def strength_sessions(log: DataFrame) -> DataFrame:
+    """Sessions of the strength log: one row per athlete, day and session name
+    (without regard to case and outer spaces; none is a session as well)."""
+    return log.select("athlete_id", F.col("log_date").alias("day"), F.lower(F.trim("session")).alias("programme")).distinct()
+
+
 def activity_combined_calendar(spark: SparkSession, base: str) -> DataFrame:
-    """Tracker sessions and strength sessions per day and athlete on one
-    calendar, with a source column.  Until a separate strength log is
-    landed, strength sessions are the WeightTraining activities, their
-    programme the session name without edit marks."""
-    a = activities_latest(spark, base)
-    day = F.to_date("start_local").alias("day")
-    minutes = (F.col("moving_time") / 60.0).alias("minutes")
-    tracker = a.where(F.col("type") != "WeightTraining").select(
-        "athlete_id", day, minutes, (F.col("distance") / 1000.0).alias("distance_km"))
-    strength = a.where(F.col("type") == "WeightTraining").select(
-        "athlete_id", day, minutes, F.trim(F.regexp_replace(F.upper("name"), r"\(EDITED\)", "")).alias("programme"))
-    return combined_calendar_of(tracker, strength)
+    """Sessions of the tracker and of the hand-kept strength log per day and
+    athlete on one calendar, with a source column.  The log knows no minutes
+    and no distance, the tracker no programmes."""
+    tracker = activities_latest(spark, base).select(
+        "athlete_id", F.to_date("start_local").alias("day"), (F.col("moving_time") / 60.0).alias("minutes"),
+        (F.col("distance") / 1000.0).alias("distance_km"))
+    return combined_calendar_of(tracker, strength_sessions(read_table(spark, base, "strength_log")))
 
 
 ACTIVITY_COMBINED_CALENDAR_SQL = _latest_sql(r"""
 , u AS (
   SELECT athlete_id, CAST(start_local AS DATE) AS day, 'tracker' AS source, moving_time / 60.0 AS minutes,
          distance / 1000.0 AS distance_km, CAST(NULL AS VARCHAR) AS programme
-  FROM a WHERE type <> 'WeightTraining'
+  FROM a
   UNION ALL
-  SELECT athlete_id, CAST(start_local AS DATE), 'strength', moving_time / 60.0, NULL,
-         trim(regexp_replace(upper(name), '\(EDITED\)', '', 'g'))
-  FROM a WHERE type = 'WeightTraining')
+  SELECT DISTINCT athlete_id, log_date, 'strength', NULL, NULL, lower(trim(session)) FROM strength_log)
 SELECT day, year(day) AS year, month(day) AS month, weekofyear(day) AS iso_week, dayname(day) AS weekday,
        athlete_id, source, COUNT(*) AS sessions, SUM(minutes) AS minutes, SUM(distance_km) AS distance_km,
        COUNT(DISTINCT programme) AS programmes
@@ -698,7 +697,7 @@ def ingest_pages(pages: DataFrame, root: str, tag: str | None = None) -> DataFra
     flat = align_to_schema(flatten_pages(pages).withColumn("start_local", F.lit(None)))
     order = [F.col("fetched_at").asc_nulls_last(), F.col("name").asc_nulls_last(),
              *[F.col(c).asc_nulls_last() for c in INGEST_COLUMNS if c not in ("fetched_at", "name")]]
-    return insert_if_absent(flat, root, ["activity_id"], order, tag, earliest="fetched_at")
+    return insert_if_absent(flat, root, ["activity_id"], order, tag, earliest=["fetched_at", "name"])
 
 
 def upsert_pages(pages: DataFrame, root: str) -> DataFrame:

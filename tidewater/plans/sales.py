@@ -296,3 +296,41 @@ def discount_band_margin(spark: SparkSession, base: str) -> DataFrame:
              .join(state, "order_id", "left"))
     return discount_band_margin_of(lines.select("discount", F.col("price").alias("revenue"), F.col("unit_cost").alias("cost"),
                                                 "mode", "region"))
+
+# ---------------------------------------------------------- product margins
+
+
+def product_margins_of(lines: DataFrame, costs: DataFrame) -> DataFrame:
+    """Margin per product, and the discount off the list price at which it
+    stops earning (negative: a loss even at list price).
+
+    Lines without a known cost count in ``lines`` and ``revenue`` only.  List
+    prices follow from what was paid and the discount taken off."""
+    rows = lines.select("order_id", "order_item_id", "product_id", "price").join(
+        costs.select("order_id", "order_item_id", "unit_cost", "discount"), ["order_id", "order_item_id"], "left")
+    costed = F.col("unit_cost").isNotNull()
+    listed = costed & (F.col("discount") >= 0) & (F.col("discount") < 1)
+    list_price = F.col("price").cast("double") / (1 - F.col("discount").cast("double"))
+    paid = F.sum(F.when(costed, F.col("price")))
+    margin = F.sum(F.col("price") - F.col("unit_cost"))
+    share = lambda part, whole: F.try_divide(part.cast("double"), whole.cast("double"))
+    return rows.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("price").cast("decimal(38,2)").alias("revenue"), F.count("unit_cost").alias("costed_lines"),
+        margin.cast("decimal(38,2)").alias("margin"), share(margin, paid).alias("margin_rate"),
+        (1 - share(F.sum(F.when(listed, F.col("unit_cost"))), F.sum(F.when(listed, list_price)))).alias("break_even_discount"))
+
+
+def product_margin_kpis(spark: SparkSession, base: str) -> DataFrame:
+    """What each product earns, and how far its price may fall."""
+    return product_margins_of(read_table(spark, base, "order_lines"), read_table(spark, base, "line_costs"))
+
+
+PRODUCT_MARGIN_KPIS_SQL = """
+WITH l AS (SELECT product_id, price, unit_cost, discount FROM order_lines LEFT JOIN line_costs USING (order_id, order_item_id)),
+k AS (SELECT product_id, sum(unit_cost) AS cost, sum(CAST(price AS DOUBLE) / (1 - CAST(discount AS DOUBLE))) AS listed
+      FROM l WHERE unit_cost IS NOT NULL AND discount >= 0 AND discount < 1 GROUP BY 1)
+SELECT product_id, count(*) AS lines, sum(price) AS revenue, count(unit_cost) AS costed_lines, sum(price - unit_cost) AS margin,
+       CAST(sum(price - unit_cost) AS DOUBLE) / nullif(CAST(sum(price) FILTER (WHERE unit_cost IS NOT NULL) AS DOUBLE), 0) AS margin_rate,
+       1 - CAST(any_value(k.cost) AS DOUBLE) / nullif(any_value(k.listed), 0) AS break_even_discount
+FROM l LEFT JOIN k USING (product_id) GROUP BY product_id
+"""

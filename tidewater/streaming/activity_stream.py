@@ -1,51 +1,61 @@
 """Activity ingest as a Structured Streaming job.
 
-Landed activity pages arrive as files; each micro-batch is flattened,
-aligned and inserted-if-absent into the activity table.  The batch id tags
-the append, so a batch replayed after a restart (Spark re-delivers the
-last uncommitted batch from its checkpoint) is written at most once, and
-the anti-join against stored ids keeps one row per activity across
-batches.
+Landed activity pages arrive as files in any order.  Spark's streaming state
+keeps the earliest version of every activity; a micro-batch appends the
+activities that it brought or whose earliest version it changed, as a partition
+of its own.  A batch that is replayed after a restart overwrites its partition.
+The table is read with one row per activity, the earliest that was appended.
+
+The state holds one version per activity for good, as late pages are allowed;
+for large tables set ``spark.sql.streaming.stateStore.providerClass`` to
+Spark's RocksDB provider, which keeps it on disk.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.operators.ingest import read_table as read_stored
 from tidewater.plans import activity
 from tidewater.session import work_dir
-from tidewater.sources.tables import read_table, stream_table
+from tidewater.sources.tables import ACTIVITY_SCHEMA, read_table, stream_table
+from tidewater.streaming.order_values import write_partitions
 
 
-def start_activity_stream(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                          pattern: str = "*.parquet", files_per_batch: int = 1):
-    """Start the ingest stream: files of ``source_dir`` matching
-    ``pattern`` -> activity table at ``target``."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(source_dir).schema
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
-    return ingest_stream(stream, target, checkpoint)
+def earliest_versions(flat: DataFrame) -> DataFrame:
+    """One row per activity, that with the earliest ``fetched_at``, ties to the
+    smallest name and then to the smallest other values, nulls last.  As an
+    aggregate it also works on streams."""
+    names = [f.name for f in ACTIVITY_SCHEMA.fields]
+    first = ["fetched_at", "name"]
+    order = F.struct(*[x for c in first + [n for n in names if n not in first] for x in (F.col(c).isNull(), F.col(c))])
+    rows = flat.where("activity_id is not null").groupBy(F.col("activity_id").alias("key"))
+    return rows.agg(F.min_by(F.struct(*names), order).alias("row")).select("row.*")
 
 
-def ingest_stream(stream: DataFrame, target: str, checkpoint: str):
+def ingest_stream(pages: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Start the ingest of a stream of activity pages into ``target``."""
+    spark = pages.sparkSession
+    spark.createDataFrame([], ACTIVITY_SCHEMA).withColumn("batch", F.lit(0).cast("long")).write.mode("append").partitionBy("batch").parquet(target)
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        activity.ingest_pages(batch, target, tag=f"batch-{batch_id}")
+    def each_batch(changed: DataFrame, number: int) -> None:
+        write_partitions(changed.withColumn("batch", F.lit(number).cast("long")), target, "batch")
 
-    return (stream.writeStream.foreachBatch(each_batch)
+    flat = activity.align_to_schema(activity.flatten_pages(pages))
+    return (earliest_versions(flat).writeStream.outputMode("update").foreachBatch(each_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def read_activities(spark: SparkSession, target: str) -> DataFrame:
+    """The activity table, one row per activity."""
+    return earliest_versions(spark.read.schema(ACTIVITY_SCHEMA).parquet(target))
+
+
 def activity_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Stream the activity pages of ``base`` into a fresh activity table in
     the session's work area and return the table."""
     root = work_dir(spark, "activity_stream")
     pages = stream_table(spark, base, "activities", read_table(spark, base, "activities").schema)
-    q = ingest_stream(pages, f"{root}/table", f"{root}/checkpoint")
-    q.awaitTermination()
-    out = read_stored(spark, f"{root}/table")
-    if out is None:
-        return activity.align_to_schema(read_table(spark, base, "activities").limit(0))
-    return out
+    ingest_stream(pages, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return read_activities(spark, f"{root}/table")

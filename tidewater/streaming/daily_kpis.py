@@ -1,92 +1,26 @@
-"""Daily order count and order value kept current from two streams.
-
-Orders and lines arrive as separate file streams, unioned into one stream
-of events.  Each micro-batch (a) appends its orders and lines to staged
-tables, tagged with the batch id so a replayed batch is written once, and
-(b) recomputes the KPI rows of the days it touches - days of its new
-orders and days of the orders its new lines belong to - from the staged
-tables, swapping those rows into the sink table atomically.  A line whose
-order has not arrived yet waits in the staged lines and counts as soon as
-its order arrives; a line whose order never arrives is never counted.
-"""
+"""Daily order count and order value kept current from streams of orders and
+lines (see ``order_values``)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tidewater.operators.ingest import append, read_table as read_stored, replace
 from tidewater.session import work_dir
-from tidewater.sources.tables import MARKETPLACE_SCHEMAS, stream_table
-
-EVENT_COLUMNS = ["kind", "order_id", "day", "value"]
-
-
-def _events(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
-    def stream(name: str) -> DataFrame:
-        return stream_table(spark, source_dir, name, MARKETPLACE_SCHEMAS[name], files_per_batch)
-
-    orders = stream("shop_orders").select(F.lit("order").alias("kind"), "order_id",
-                                          F.to_date("order_purchase_timestamp").alias("day"),
-                                          F.lit(None).cast("decimal(12,2)").alias("value"))
-    lines = stream("order_lines").select(F.lit("line").alias("kind"), "order_id",
-                                         F.lit(None).cast("date").alias("day"),
-                                         (F.col("price") + F.col("freight_value")).cast("decimal(12,2)")
-                                         .alias("value"))
-    return orders.unionByName(lines)
-
-
-def daily_kpis_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """KPI rows from staged orders (order_id, day) and lines (order_id, value)."""
-    days = orders.where(F.col("order_id").isNotNull()).select("order_id", "day").distinct()
-    value = lines.groupBy("order_id").agg(F.sum("value").alias("v"))
-    j = days.join(value, "order_id", "left")
-    return j.groupBy("day").agg(F.count_distinct("order_id").alias("orders"),
-                                F.coalesce(F.sum("v"), F.lit(0)).cast("decimal(38,2)").alias("order_value"))
-
-
-def start_daily_kpis(spark: SparkSession, source_dir: str, root: str, files_per_batch: int = 1):
-    staged_orders, staged_lines, sink = f"{root}/orders", f"{root}/lines", f"{root}/daily_kpis"
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        # the micro-batch is read several times (staging, touched keys)
-        batch = batch.persist()
-        try:
-            _apply_batch(batch, f"batch-{batch_id}")
-        finally:
-            batch.unpersist()
+from tidewater.streaming.order_values import order_events, period_values, start_order_values
 
-    def _apply_batch(batch: DataFrame, tag: str) -> None:
-        new_orders = batch.where(F.col("kind") == "order").select("order_id", "day")
-        new_lines = batch.where(F.col("kind") == "line").select("order_id", "value")
-        append(new_orders, staged_orders, tag)
-        append(new_lines, staged_lines, tag)
-        if tag in {t for t in _sink_tags(spark, sink)}:
-            return
-        orders = read_stored(spark, staged_orders)
-        lines = read_stored(spark, staged_lines)
-        if orders is None:
-            return
-        if lines is None:
-            lines = spark.createDataFrame([], "order_id string, value decimal(12,2)")
-        touched_ids = batch.select("order_id").distinct()
-        touched = orders.join(touched_ids, "order_id").select("day").distinct()
-        # Only orders of the touched days, and only their lines, are
-        # aggregated: the semi-joins cut the rows before the shuffle.
-        day_orders = orders.join(touched, "day", "left_semi")
-        day_lines = lines.join(day_orders.select("order_id"), "order_id", "left_semi")
-        fresh = daily_kpis_of(day_orders, day_lines)
-        current = read_stored(spark, sink)
-        keep = fresh if current is None else current.join(touched, "day", "left_anti").unionByName(fresh)
-        replace(keep, sink, tag)
 
-    return (_events(spark, source_dir, files_per_batch).writeStream.foreachBatch(each_batch)
-            .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+def start_daily_kpis(spark: SparkSession, source_dir: str, root: str, files_per_batch: int = 1) -> StreamingQuery:
+    """Follow the order and line files of ``source_dir``; all orders count."""
+    day = F.to_date("order_purchase_timestamp")
+    return start_order_values(order_events(spark, source_dir, day, F.lit(True), files_per_batch), root)
 
 
-def _sink_tags(spark: SparkSession, sink: str) -> set[str]:
-    from tidewater.operators.ingest import committed_tags
-    return committed_tags(spark, sink)
+def read_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """The KPI table as of the last batch."""
+    value = F.coalesce("value", F.lit(0)).cast("decimal(38,2)")
+    return period_values(spark, root).select(F.col("period").alias("day"), "orders", value.alias("order_value"))
 
 
 def streaming_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
@@ -95,10 +29,7 @@ def streaming_daily_kpis(spark: SparkSession, base: str) -> DataFrame:
     work folder)."""
     root = work_dir(spark, "daily_kpis")
     start_daily_kpis(spark, base, root).awaitTermination()
-    out = read_stored(spark, f"{root}/daily_kpis")
-    if out is None:
-        return spark.createDataFrame([], "day date, orders bigint, order_value decimal(38,2)")
-    return out
+    return read_daily_kpis(spark, root)
 
 
 STREAMING_DAILY_KPIS_SQL = """

@@ -1,95 +1,44 @@
 """Monthly revenue deviation alerts kept current as orders and lines arrive.
 
-Orders and lines arrive as separate file streams, unioned into one stream
-of events.  Each micro-batch (a) appends its orders and lines to staged
-tables, tagged with the batch id so a replayed batch is written once, (b)
-recomputes the revenue of the months it touches - months of its new
-orders and of the orders its new lines belong to - from the staged tables
-and swaps them into a monthly series table, and (c) refits trend plus
-month effects on the whole series (one row per month, so the fit is small
-whatever the order volume) and swaps the alert table.  Revenue follows the
-order fact: kept (delivered) orders, order value = price plus freight of
-the order's lines, summed per purchase month.
+Revenue follows the order fact: delivered orders, order value = price plus
+freight of the order's lines, summed per purchase month (``order_values``).
+After every batch, trend and month effects are fitted anew to the monthly
+series, which has one row per month whatever the order volume.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidewater.functions.columns import month_start
-from tidewater.operators.ingest import append, committed_tags, read_table as read_stored, replace
 from tidewater.plans.commerce import delivered_filter
 from tidewater.plans.models import deviation_alerts_of, indexed_series
 from tidewater.session import work_dir
-from tidewater.sources.tables import MARKETPLACE_SCHEMAS, stream_table
+from tidewater.streaming.order_values import order_events, period_values, start_order_values, write_partitions
 
-ALERT_SCHEMA = ("year_month date, revenue double, fitted double, residual double, z double, "
-                "alert boolean")
+ALERTS = "year_month date, revenue double, fitted double, residual double, z double, alert boolean"
 
 
-def _events(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
-    def stream(name: str) -> DataFrame:
-        return stream_table(spark, source_dir, name, MARKETPLACE_SCHEMAS[name], files_per_batch)
+def start_kpi_alerts(spark: SparkSession, source_dir: str, root: str, k: float = 2.0, files_per_batch: int = 1) -> StreamingQuery:
+    """Follow the order and line files of ``source_dir``."""
 
-    orders = stream("shop_orders").select(
-        F.lit("order").alias("kind"), "order_id", month_start("order_purchase_timestamp").alias("month"),
-        F.coalesce(delivered_filter(), F.lit(False)).alias("kept"), F.lit(None).cast("decimal(12,2)").alias("value"))
-    lines = stream("order_lines").select(
-        F.lit("line").alias("kind"), "order_id", F.lit(None).cast("date").alias("month"),
-        F.lit(None).cast("boolean").alias("kept"),
-        (F.col("price") + F.col("freight_value")).cast("decimal(12,2)").alias("value"))
-    return orders.unionByName(lines)
+    def report(batch: int) -> None:
+        series = period_values(spark, root).select(F.col("period").alias("year_month"), F.col("value").cast("double").alias("y"))
+        alerts = deviation_alerts_of(indexed_series(series), k)
+        write_partitions(alerts.withColumn("batch", F.lit(batch).cast("long")), f"{root}/alerts", "batch")
 
+    spark.createDataFrame([], f"{ALERTS}, batch long").write.mode("append").partitionBy("batch").parquet(f"{root}/alerts")
+    month = month_start("order_purchase_timestamp")
+    return start_order_values(order_events(spark, source_dir, month, delivered_filter(), files_per_batch), root, report)
 
-def monthly_revenue_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """(year_month, y) from staged orders (order_id, month, kept) and lines
-    (order_id, value).  A month whose kept orders have no lines has a null
-    revenue, as in the order fact's series."""
-    kept = orders.where(F.col("kept") & F.col("order_id").isNotNull()).select("order_id", "month").distinct()
-    totals = lines.groupBy("order_id").agg(F.sum("value").alias("total"))
-    j = kept.join(totals, "order_id", "left")
-    return j.groupBy(F.col("month").alias("year_month")).agg(F.sum(F.col("total").cast("double")).alias("y"))
 
-
-def start_kpi_alerts(spark: SparkSession, source_dir: str, root: str, k: float = 2.0,
-                     files_per_batch: int = 1):
-    staged_orders, staged_lines = f"{root}/orders", f"{root}/lines"
-    series_table, sink = f"{root}/monthly_revenue", f"{root}/alerts"
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        # the micro-batch is read several times (staging, touched keys)
-        batch = batch.persist()
-        try:
-            _apply_batch(batch, f"batch-{batch_id}")
-        finally:
-            batch.unpersist()
-
-    def _apply_batch(batch: DataFrame, tag: str) -> None:
-        append(batch.where(F.col("kind") == "order").select("order_id", "month", "kept"), staged_orders, tag)
-        append(batch.where(F.col("kind") == "line").select("order_id", "value"), staged_lines, tag)
-        if tag in committed_tags(spark, sink):
-            return
-        orders = read_stored(spark, staged_orders)
-        if orders is None:
-            return
-        lines = read_stored(spark, staged_lines)
-        if lines is None:
-            lines = spark.createDataFrame([], "order_id string, value decimal(12,2)")
-        touched = (orders.where(F.col("kept"))
-                   .join(batch.select("order_id").distinct(), "order_id", "left_semi").select("month").distinct())
-        month_orders = orders.join(touched, "month", "left_semi")
-        month_lines = lines.join(month_orders.select("order_id"), "order_id", "left_semi")
-        fresh = monthly_revenue_of(month_orders, month_lines)
-        current = read_stored(spark, series_table)
-        series = fresh if current is None else (current.join(touched, current["year_month"] == touched["month"],
-                                                             "left_anti").unionByName(fresh))
-        replace(series, series_table, tag)
-        stored = read_stored(spark, series_table)
-        replace(deviation_alerts_of(indexed_series(stored), k), sink, tag)
-
-    return (_events(spark, source_dir, files_per_batch).writeStream.foreachBatch(each_batch)
-            .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+def read_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """The alerts of the last batch."""
+    alerts = spark.read.schema(f"{ALERTS}, batch long").parquet(f"{root}/alerts")
+    last = alerts.agg(F.max("batch")).first()[0]
+    return alerts.where(F.col("batch") == F.lit(last)).drop("batch")
 
 
 def kpi_stream_alerts(spark: SparkSession, base: str) -> DataFrame:
@@ -98,7 +47,4 @@ def kpi_stream_alerts(spark: SparkSession, base: str) -> DataFrame:
     work folder)."""
     root = work_dir(spark, "kpi_alerts")
     start_kpi_alerts(spark, base, root).awaitTermination()
-    out = read_stored(spark, f"{root}/alerts")
-    if out is None:
-        return spark.createDataFrame([], ALERT_SCHEMA)
-    return out
+    return read_alerts(spark, root)

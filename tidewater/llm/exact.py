@@ -1,6 +1,6 @@
 """Exact duplicates by sorting whole contents."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,49 +24,67 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), SPACE_RUN, " ")
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the runs of equal neighbours of a sorted partition.  The last
-    content of a batch is kept for the first comparison of the next."""
-    part, last, run, keep = TaskContext.get().partitionId() << 40, None, -1, None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        content, ids = batch.column("content"), batch.column("id")
-        same = np.empty(len(content), bool)
-        same[0] = last is not None and content[0].as_py() == last
-        same[1:] = pc.equal(content[1:], content[:-1]).to_numpy(zero_copy_only=False)
-        number = run + np.cumsum(~same)
-        heads = np.flatnonzero(~same)
-        kept = ids.take(pa.array(heads))
-        if same[0]:
-            kept = pa.concat_arrays([pa.array([keep], ids.type), kept])
-        keep_ids = kept.take(pa.array(np.cumsum(~same) - (not same[0])))
-        last, run, keep = content[-1].as_py(), int(number[-1]), keep_ids[-1].as_py()
-        names = [n for n in batch.schema.names if n != "content"]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(n) for n in names] + [pa.array(part + number), pa.array(~same), keep_ids],
-            names=[*names, "run", "first", "run_keep"])
-
-
-def content_runs(df: DataFrame, id_col: str, text_col: str, carry: list[str]) -> DataFrame:
+def _plain(texts: pa.Array) -> pa.Array:
+    return pc.replace_substring_regex(pc.fill_null(texts, ""), rf"[{SPACE}]+", " ")
+
+
+def _runs(text_col: str, only_first: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Number the runs of equal neighbours of a sorted partition.
+
+    Neighbours with equal digests are compared in full.  The last row of a
+    batch is kept for the first comparison of the next.  The content of a
+    partition's first and last run is returned as ``border``, the last one in
+    a row of its own, since those runs may go on in other partitions."""
+
+    def number_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run, last = TaskContext.get().partitionId() << 40, None
+        first_run = run
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            digest, texts = batch.column("digest"), pc.struct_field(batch.column("row"), text_col)
+            same = np.zeros(len(digest), bool)
+            alike = np.flatnonzero(pc.equal(digest[1:], digest[:-1]).to_numpy(zero_copy_only=False)) + 1
+            same[alike] = pc.equal(_plain(texts.take(pa.array(alike))), _plain(texts.take(pa.array(alike - 1)))).to_numpy(zero_copy_only=False)
+            same[0] = last is not None and digest[0] == last["digest"] and _plain(texts[:1])[0].as_py() == last["content"]
+            number = run + np.cumsum(~same) - (last is None)
+            border = pa.nulls(len(digest), pa.string())
+            if last is None:
+                border = pa.concat_arrays([_plain(texts[:1]), border[1:]])
+            run, last = int(number[-1]), {"digest": digest[-1], "content": _plain(texts[-1:])[0].as_py()}
+            out = pa.RecordBatch.from_arrays([*batch.columns, pa.array(number), pa.array(~same), border],
+                                             names=[*batch.schema.names, "run", "first", "border"])
+            yield out.filter(pa.array(~same)) if only_first else out
+        if last is not None and run != first_run:
+            values = {"run": run, "first": False, "border": last["content"]}
+            yield pa.RecordBatch.from_arrays([pa.array([values.get(f.name)], f.type) for f in out.schema], schema=out.schema)
+
+    return number_runs
+
+
+def content_runs(df: DataFrame, id_col: str, text_col: str, only_first: bool = False) -> tuple[DataFrame, DataFrame]:
     """Sort rows by normalised content and number the runs of equal ones.
 
     Rows are dealt by sampled splitters on (first characters, digest, id):
     equal contents are adjacent, and one that a large part of all rows share
-    still spreads over many tasks.  Returns ``row`` (a struct of ``carry``),
-    ``id``, ``digest``, ``run``, ``first`` (of its run) and ``run_keep`` (the
-    run's smallest id), written to shared storage."""
-    ship_package(df.sparkSession)
-    rows = df.select(
-        F.struct(*[F.col(f"`{c}`") for c in carry] or [F.lit(0).alias("none")]).alias("row"),
-        F.col(id_col).cast("long").alias("id"), normalised(F.col(text_col)).alias("content"))
-    rows = rows.withColumn("digest", F.sha2("content", 256)).withColumn("head", F.substring("content", 1, HEAD_CHARS))
-    order = ["head", "digest", "id"]
-    rows = (rows.repartitionByRange(partitions(df.sparkSession), *order)
+    still spreads over many tasks.  Returns the rows (or the first of each run)
+    with ``row`` (a struct of all columns), ``id``, ``digest``, ``run`` and
+    ``first`` (of its run), and for each run that goes on one of an earlier
+    task, found by comparing what lies at the borders of tasks in full, the
+    ``earlier`` run that it belongs to."""
+    spark = df.sparkSession
+    ship_package(spark)
+    content = normalised(F.col(f"`{text_col}`"))
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row"), F.col(id_col).cast("long").alias("id"),
+                     F.sha2(content, 256).alias("digest"), F.substring(content, 1, HEAD_CHARS).alias("head"))
+    rows = (rows.repartitionByRange(partitions(spark), "head", "digest", "id")
             .sortWithinPartitions("head", "digest", F.col("id").asc_nulls_last()).drop("head"))
-    schema = T.StructType([f for f in rows.schema if f.name != "content"])
-    schema = schema.add("run", "long").add("first", "boolean").add("run_keep", "long")
-    return stored(rows.mapInArrow(_runs, schema), "content-runs")
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema]).add("run", "long").add("first", "boolean").add("border", "string")
+    runs = stored(rows.mapInArrow(_runs(text_col, only_first), schema), "content-runs")
+    # Two rows per task at most.
+    borders = runs.where("border is not null").groupBy("border").agg(F.collect_set("run").alias("runs"))
+    goes_on = borders.select(F.explode("runs").alias("run"), F.array_min("runs").alias("earlier")).where("run != earlier")
+    return runs.where("row is not null").drop("border"), stored(goes_on, "split-runs")
 
 
 def mark_exact_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -76,10 +94,10 @@ def mark_exact_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Null texts equal empty ones.  Rows that repeat an id are copies of each
     other like any rows; all rows with the smallest id count as kept.  A null
     id is never kept before one that is set."""
-    runs = content_runs(df, id_col, text_col, [])
-    groups = stored(runs.groupBy("digest").agg(F.count("*").alias("n"), F.min("run_keep").alias("keep"))
-                    .where("n > 1"), "copy-groups")
-    joined = runs.join(groups, "digest", "left")
+    runs, goes_on = content_runs(df.select(id_col, text_col), id_col, text_col)
+    rows = runs.drop("row").join(F.broadcast(goes_on), "run", "left").withColumn("run", F.coalesce("earlier", "run"))
+    groups = stored(rows.groupBy("run").agg(F.count("*").alias("n"), F.min("id").alias("keep")).where("n > 1"), "copy-groups")
+    joined = rows.join(groups, "run", "left")
     keep = F.when(F.col("n").isNull(), F.col("id")).otherwise(F.col("keep"))
     return joined.select("id", keep.alias("keep_id"), F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
                          F.col("id").eqNullSafe(keep).alias("kept"), "digest")
@@ -88,14 +106,8 @@ def mark_exact_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_exact_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``df`` with one row left per distinct normalised text, that
     of the smallest id (exactly one, also where whole rows repeat)."""
-    runs = content_runs(df, id_col, text_col, df.columns)
-    # A text whose copies fill several tasks has a run in each; all but the
-    # first go.  There are fewer such runs than tasks, so they can be sent.
-    edges = (runs.where("first").groupBy("digest").agg(F.collect_list("run").alias("runs"))
-             .where("size(runs) > 1").select(F.explode("runs").alias("run"), F.array_min("runs").alias("least"))
-             .where("run != least").select("run"))
-    kept = runs.where("first").join(F.broadcast(edges), "run", "left_anti")
-    return kept.select("row.*")
+    runs, goes_on = content_runs(df, id_col, text_col, only_first=True)
+    return runs.join(F.broadcast(goes_on), "run", "left_anti").select("row.*")
 
 
 def exact_copies_of(docs: DataFrame) -> DataFrame:

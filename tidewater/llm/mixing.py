@@ -100,11 +100,11 @@ def mix_copies(df: DataFrame, size: Column, source_col: str = "source", id_col:
     A row of a source whose target is r times its size is taken floor(r)
     times, and once more with the chance that is left; the additional copies
     are drawn together, so that the sizes taken meet the target but for about
-    one row.  Rows with the same id, source and size are decided together.
+    one row.  Rows with the same id and source are decided together.
     A source without words has target 0.  Needs no Python and gives the same
     copies each time."""
     name = free_name(df, "mix")
-    rows = df.withColumn(name, F.struct(size.alias("size"), F.xxhash64(id_col, source_col, size).alias("unit")))
+    rows = df.withColumn(name, F.struct(size.alias("size"), F.xxhash64(id_col, source_col).alias("unit")))
     units = stored(rows.groupBy(F.col(source_col).alias("source"), F.col(name)["unit"].alias("unit"))
                    .agg(F.sum(F.col(name)["size"]).alias("size")), "mix-sizes")
     targets = stored(source_targets(units.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_copies), "mix-targets")
@@ -118,7 +118,8 @@ def mix_copies(df: DataFrame, size: Column, source_col: str = "source", id_col:
     plan = units.join(taken, "unit", "left").select(
         "unit", "source_size", "target", (F.col("whole") + F.coalesce("take", F.lit(0))).cast("long").alias("copies"))
     plan = stored(plan, "mix-plan").select(F.struct("*").alias("plan"))
-    joined = rows.join(plan, F.col(name)["unit"] == F.col("plan.unit"))
+    # The plan has a row per document, too many to send to all tasks.
+    joined = rows.join(plan.hint("merge"), F.col(name)["unit"] == F.col("plan.unit"))
     mix = F.struct(F.col(name)["size"].alias("size"), F.col("plan.source_size"), F.col("plan.target"), F.col("plan.copies"))
     return joined.select(*[rows[f"`{c}`"] for c in df.columns], mix.alias(name))
 

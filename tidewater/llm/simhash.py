@@ -16,6 +16,8 @@ from tidewater.sources.tables import read_table
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 SEED = 42
+# Rows of two numbers that are sent to all tasks at most, about 100 MB there.
+MOST_SENT = 2_000_000
 # Reference fingerprints; any fixed random ones do.
 PIVOTS = np.random.default_rng(7).integers(0, 2**64, 24, np.uint64)
 
@@ -138,8 +140,12 @@ def drop_near_copies(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int
     prints = docs.select(F.col("doc_id").cast("long").alias("id"), row.alias("row"),
                          fingerprint_column(docs.sparkSession, F.col("text"), words).alias("fp"))
     found = near_groups(stored(prints, "simhash"), max_bits)
-    kept = found.where(F.col("id").eqNullSafe(F.col("component"))).select("row")
-    return docs.join(kept, row == kept["row"], "left_semi")
+    # Few rows go, so those are looked up: texts are shuffled only if even the
+    # dropped rows are too many to send to all tasks.
+    gone = stored(found.where(~F.col("id").eqNullSafe(F.col("component"))).select("id", "row"), "near-copies")
+    if gone.count() <= MOST_SENT:
+        gone = F.broadcast(gone)
+    return docs.join(gone, (row == gone["row"]) & docs["doc_id"].eqNullSafe(gone["id"]), "left_anti")
 
 
 def near_copies(spark: SparkSession, base: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,20 +79,34 @@ def encode_text(text: str, ranks: bytes, pattern: str = SPLIT_PATTERN) -> list[n
             for p in safe_pieces(text)]
 
 
+def _encoded(texts: pa.Array, ranks: bytes, pattern: str) -> Iterator[pa.ListArray]:
+    """Token ids of each text, slice by slice, so that no task holds those of a
+    whole batch."""
+    for part in text_slices(texts):
+        ids = [encode_text(text.as_py() or "", ranks, pattern) for text in part]
+        offsets = np.cumsum([0, *(sum(map(len, pieces)) for pieces in ids)], dtype=np.int32)
+        flat = np.concatenate([np.empty(0, np.uint32), *(p for pieces in ids for p in pieces)]).view(np.int32)
+        yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+
+
+def _decoded(lists: pa.ListArray, tokens: pa.Array) -> Iterator[pa.Array]:
+    """Raw bytes of each list of token ids, slice by slice."""
+    for start in range(0, len(lists), 200):
+        part = lists.slice(start, 200)
+        bounds = np.cumsum([0, *part.value_lengths().fill_null(0).to_pylist()])
+        found = pa.concat_arrays([tokens.take(part.flatten()), tokens[:1]])
+        ends = np.frombuffer(found.buffers()[1], np.int32)[bounds]
+        yield pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(ends.tobytes()), found.buffers()[2]])
+
+
 def encode_column(spark: SparkSession, text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids of each text, without special tokens (null or empty: none)."""
     ship_package(spark)
     shared = spark.sparkContext.broadcast(ranks)
 
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        ranks = shared.value
-        # Ids are returned slice by slice, so that no task holds those of a batch.
         for batch in texts:
-            for part in text_slices(batch):
-                ids = [encode_text(text.as_py() or "", ranks, pattern) for text in part]
-                offsets = np.cumsum([0, *(sum(map(len, pieces)) for pieces in ids)], dtype=np.int32)
-                flat = np.concatenate([np.empty(0, np.uint32), *(p for pieces in ids for p in pieces)]).view(np.int32)
-                yield pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))
+            yield from _encoded(batch, shared.value, pattern)
 
     return F.arrow_udf(encode, "array<int>")(text)
 
@@ -103,25 +118,39 @@ def decode_column(spark: SparkSession, ids: Column, ranks: bytes) -> Column:
     shared = spark.sparkContext.broadcast(ranks)
 
     def decode(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = _token_bytes(shared.value)
         for batch in lists:
-            for start in range(0, len(batch), 200):
-                part = batch.slice(start, 200)
-                bounds = np.cumsum([0, *part.value_lengths().fill_null(0).to_pylist()])
-                found = pa.concat_arrays([tokens.take(part.flatten()), tokens[:1]])
-                ends = np.frombuffer(found.buffers()[1], np.int32)[bounds]
-                yield pa.Array.from_buffers(pa.binary(), len(part), [None, pa.py_buffer(ends.tobytes()), found.buffers()[2]])
+            yield from _decoded(batch, _token_bytes(shared.value))
 
     return F.arrow_udf(decode, "binary")(ids)
 
 
+def checked_ids_column(spark: SparkSession, text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+    """Token ids of each text (``ids``) and whether they decode to its bytes
+    (``round_trip``), in one pass of one Python worker."""
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(ranks)
+
+    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in texts:
+            at = 0
+            for ids in _encoded(batch, shared.value, pattern):
+                part = pc.fill_null(batch.slice(at, len(ids)), "").cast(pa.binary())
+                at, same, start = at + len(ids), [], 0
+                for decoded in _decoded(ids, _token_bytes(shared.value)):
+                    same.append(pc.equal(decoded, part.slice(start, len(decoded))))
+                    start += len(decoded)
+                yield pa.StructArray.from_arrays([ids, pa.concat_arrays(same)], names=["ids", "round_trip"])
+
+    return F.arrow_udf(encode, "ids array<int>, round_trip boolean")(text)
+
+
 def tokenise(docs: DataFrame, rank_path: str) -> DataFrame:
     """The documents as training input: ``doc_id``, ``source``, ``lang``, the
-    token ``ids``, their number and whether they decode to the same text."""
-    spark, ranks = docs.sparkSession, read_ranks(rank_path)
-    coded = docs.select("doc_id", "source", "lang", "text", encode_column(spark, F.col("text"), ranks).alias("ids"))
-    same = decode_column(spark, F.col("ids"), ranks) == F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    return coded.select("doc_id", "source", "lang", "ids", F.size("ids").cast("long").alias("n_tokens"), same.alias("round_trip"))
+    token ``ids``, their number and whether they decode to the same text.  A
+    null or empty text has no ids; repeated rows give repeated rows."""
+    coded = checked_ids_column(docs.sparkSession, F.col("text"), read_ranks(rank_path))
+    return docs.select("doc_id", "source", "lang", coded.alias("coded")).select(
+        "doc_id", "source", "lang", "coded.ids", F.size("coded.ids").cast("long").alias("n_tokens"), "coded.round_trip")
 
 
 def token_digests_of(docs: DataFrame, rank_path: str) -> DataFrame:

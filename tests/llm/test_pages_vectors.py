@@ -25,6 +25,19 @@ def test_skipped_elements_end_without_end_tag(html, want):
     assert [b for _, b in webtext.text_blocks(html)] == want
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="site has-sidebar"><article><p>One</p></article></div>',
+    '<div class="no-sidebar"><p>One</p></div>',
+    '<form action="/x"><input name="q"><div><main><p>One</p></main></div></form>',
+    '<div class="page-menu-open">Menu<article><p>One</p></article></div>',
+    '<article><p>One</p></article><div class="comments"><article><p>A reader</p></article></div>',
+    '<article><p>One</p><form><p>Mail</p></form></article><div class="sidebar"><article>Teaser</article></div>'])
+def test_elements_around_the_article_are_not_skipped(page):
+    """Made-up pages laid out in common ways."""
+    blocks = webtext.text_blocks(f"<html><body>{page}</body></html>")
+    assert [text for _, text in blocks if text != "Menu"] == ["One"]
+
+
 def test_runs_shared_by_pages_are_boilerplate():
     shared = "all rights reserved by the makers of this site".split()
     pages = [[f"w{i}{k}" for k in range(20)] + shared for i in range(3)]

@@ -42,11 +42,6 @@ def mean_sd_text(mean, sd, digits: int = 1) -> Column:
                   F.format_string(fmt, F.bround(col(mean), digits), F.bround(col(sd), digits)))
 
 
-def nullsafe_div(num, den) -> Column:
-    """num/den as double, null when den is 0 or null."""
-    return F.when(col(den) != 0, col(num).cast("double") / col(den).cast("double"))
-
-
 def effect_magnitude(d) -> Column:
     """Cohen's conventional bands on |d|; null d stays null."""
     a = F.abs(col(d))

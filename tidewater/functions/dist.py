@@ -201,11 +201,6 @@ def _f_sf_udf(f: pd.Series, df1: pd.Series, df2: pd.Series) -> pd.Series:
     return _vectorise(f_sf, f, df1, df2)
 
 
-@F.pandas_udf(DoubleType())
-def _tukey_sf_udf(q: pd.Series, k: pd.Series, df: pd.Series) -> pd.Series:
-    return _vectorise(lambda a, b, c: tukey_sf(a, int(b), c), q, k, df)
-
-
 def _d(c) -> Column:
     from tidewater.session import ship_package
     ship_package()
@@ -256,7 +251,3 @@ def normal_q(p) -> Column:
     outside = F.when(tail <= 5, _ratio(OUTER, tail - 1.6)).otherwise(_ratio(FAR, tail - 5))
     value = F.when(F.abs(q) <= 0.425, q * _ratio(MIDDLE, 0.180625 - q * q)).otherwise(F.signum(q) * outside)
     return F.when((p > 0) & (p < 1), value)
-
-
-def tukey_p(q, k, df) -> Column:
-    return _tukey_sf_udf(_d(q), _d(k), _d(df))

@@ -70,6 +70,30 @@ def test_mixed_model_matches_dense_reml(spark, sf01, panel_rows):
     assert got["intercept"]["n_obs"] == len(rows)
 
 
+def test_references_restate_one_fit(spark, sf01):
+    cmj = F.col("test") == "cmj"
+    rows = p.panel_mixed_model_references(spark, sf01).where(cmj).collect()
+    by = {(r["time_ref"], r["group_ref"], r["term"]): r for r in rows}
+    assert len(by) == len(rows)
+    mean = {(t, g): by[t, g, "intercept"]["estimate"] for t, g, term in by if term == "intercept"}
+    groups = {g for _, g in mean}
+    assert {t for t, _ in mean} == {"round1", "round2"} and len(groups) > 1
+    for g in groups:
+        assert by["round1", g, "time=round2"]["estimate"] == pytest.approx(mean["round2", g] - mean["round1", g])
+        assert by["round2", g, "time=round1"]["std_error"] == pytest.approx(by["round1", g, "time=round2"]["std_error"])
+        for other in groups - {g}:
+            both = by["round2", g, f"time=round1:group={other}"]
+            assert both["estimate"] == pytest.approx(
+                mean["round1", other] - mean["round1", g] - mean["round2", other] + mean["round2", g], abs=1e-9)
+            assert both["t_value"] == pytest.approx(both["estimate"] / both["std_error"])
+    model = {r["term"]: r for r in p.panel_mixed_model(spark, sf01).where(cmj).collect()}
+    seen = {term: r for (t, g, term), r in by.items() if (t, g) == ("round1", "control")}
+    assert seen.keys() == model.keys()
+    for term, r in seen.items():
+        for c in ("estimate", "std_error", "conf_low", "conf_high"):
+            assert r[c] == pytest.approx(model[term][c], rel=1e-12)
+
+
 def test_contrasts_are_cell_differences(spark, sf01):
     m = {(r["term"]): r for r in p.panel_mixed_model(spark, sf01).where(F.col("test") == "cmj").collect()}
     c = {(r["group"], r["contrast"]): r

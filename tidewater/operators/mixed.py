@@ -143,6 +143,7 @@ def reml_fit(pieces, k: int):
 TERM_SCHEMA = T.StructType([
     T.StructField("fit_group", T.StringType()), T.StructField("kind", T.StringType()),
     T.StructField("term", T.StringType()), T.StructField("level", T.StringType()),
+    T.StructField("ref_a", T.StringType()), T.StructField("ref_b", T.StringType()),
     T.StructField("estimate", T.DoubleType()), T.StructField("std_error", T.DoubleType()),
     T.StructField("df", T.DoubleType()), T.StructField("p_value", T.DoubleType()),
     T.StructField("p_adj", T.DoubleType()), T.StructField("n_obs", T.LongType()),
@@ -152,15 +153,17 @@ TERM_SCHEMA = T.StructType([
 
 
 def two_factor_mixed(df: DataFrame, group: str, subject: str, factor_a: str, factor_b: str, y: str,
-                     levels_a: Sequence[str], levels_b: Sequence[str], ref_a: str, ref_b: str) -> DataFrame:
+                     levels_a: Sequence[str], levels_b: Sequence[str],
+                     references: Sequence[tuple[str, str]] = (), contrasts: bool = False) -> DataFrame:
     """Fit y ~ a * b + (1 | subject) per ``group`` by REML.
 
-    Returns long rows of two kinds: 'term' rows with treatment-coded fixed
-    effects (reference levels ref_a, ref_b; names 'intercept', 'a=x',
-    'b=y', 'a=x:b=y' using the factor column names), and 'contrast' rows
-    with all pairwise differences of factor a within each level of b
-    ('x2 - x1'), with t p-values on n_obs - p df and Tukey-adjusted p over
-    the contrasts of that level.
+    Returns long rows of two kinds: for each pair of reference levels
+    (ref_a, ref_b) in ``references`` 'term' rows with treatment-coded fixed
+    effects (names 'intercept', 'a=x', 'b=y', 'a=x:b=y' using the factor
+    column names), and with ``contrasts`` 'contrast' rows with all pairwise
+    differences of factor a within each level of b ('x2 - x1'), with t
+    p-values on n_obs - p df and Tukey-adjusted p over the contrasts of that
+    level.  The model is fitted once, however many references there are.
     """
     from tidewater.session import ship_package
     ship_package(df.sparkSession)
@@ -194,25 +197,27 @@ def two_factor_mixed(df: DataFrame, group: str, subject: str, factor_a: str, fac
         def cell(a, b):
             return f"{a}|{b}"
 
-        terms = [("intercept", {cell(ref_a, ref_b): 1.0})]
-        for a in levels_a:
-            if a != ref_a:
-                terms.append((f"{factor_a}={a}", {cell(a, ref_b): 1.0, cell(ref_a, ref_b): -1.0}))
-        for b in levels_b:
-            if b != ref_b:
-                terms.append((f"{factor_b}={b}", {cell(ref_a, b): 1.0, cell(ref_a, ref_b): -1.0}))
-        for a in levels_a:
+        def terms(ref_a, ref_b):
+            yield "intercept", {cell(ref_a, ref_b): 1.0}
+            for a in levels_a:
+                if a != ref_a:
+                    yield f"{factor_a}={a}", {cell(a, ref_b): 1.0, cell(ref_a, ref_b): -1.0}
             for b in levels_b:
-                if a != ref_a and b != ref_b:
-                    terms.append((f"{factor_a}={a}:{factor_b}={b}",
-                                  {cell(a, b): 1.0, cell(a, ref_b): -1.0, cell(ref_a, b): -1.0,
-                                   cell(ref_a, ref_b): 1.0}))
-        for name, w in terms:
-            r = lin(w)
-            if r is not None:
-                out.append(dict(common, kind="term", term=name, level=None, estimate=r[0], std_error=r[1],
-                                df=dfree, p_value=None, p_adj=None))
-        for b in levels_b:
+                if b != ref_b:
+                    yield f"{factor_b}={b}", {cell(ref_a, b): 1.0, cell(ref_a, ref_b): -1.0}
+            for a in levels_a:
+                for b in levels_b:
+                    if a != ref_a and b != ref_b:
+                        yield (f"{factor_a}={a}:{factor_b}={b}",
+                               {cell(a, b): 1.0, cell(a, ref_b): -1.0, cell(ref_a, b): -1.0, cell(ref_a, ref_b): 1.0})
+
+        for ref_a, ref_b in references:
+            for name, w in terms(ref_a, ref_b):
+                r = lin(w)
+                if r is not None:
+                    out.append(dict(common, kind="term", term=name, level=None, ref_a=ref_a, ref_b=ref_b,
+                                    estimate=r[0], std_error=r[1], df=dfree, p_value=None, p_adj=None))
+        for b in levels_b if contrasts else ():
             present = [a for a in levels_a if cell(a, b) in pos]
             rows = []
             for i, a1 in enumerate(present):
@@ -224,7 +229,7 @@ def two_factor_mixed(df: DataFrame, group: str, subject: str, factor_a: str, fac
                             if t is not None and dfree > 0 else None)
                     if len(present) == 2:
                         padj = p
-                    rows.append(dict(common, kind="contrast", term=f"{a2} - {a1}", level=b, estimate=r[0],
+                    rows.append(dict(common, kind="contrast", term=f"{a2} - {a1}", level=b, ref_a=None, ref_b=None, estimate=r[0],
                                      std_error=r[1], df=dfree, p_value=p, p_adj=padj))
             out.extend(rows)
         return pd.DataFrame(out, columns=[f.name for f in TERM_SCHEMA.fields])

@@ -10,6 +10,8 @@ reduce to summed statistics per test (``operators.regression``,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -264,28 +266,45 @@ def _levels(df: DataFrame, c: str) -> list[str]:
     return sorted(r[0] for r in df.select(c).distinct().collect() if r[0] is not None)
 
 
-def _mixed(spark: SparkSession, base: str) -> DataFrame:
+def _mixed_inputs(spark: SparkSession, base: str) -> tuple[DataFrame, list[str], list[str]]:
+    """Panel rows with a group, and the rounds and groups that occur."""
     p = panel_build(spark, base).where(F.col("group").isNotNull())
-    rounds = _levels(p, "time")
-    groups = _levels(p, "group")
-    ref_t = "round1" if "round1" in rounds else rounds[0]
-    ref_g = "control" if "control" in groups else groups[0]
-    return two_factor_mixed(p, "test", "id", "time", "group", "value", rounds, groups, ref_t, ref_g)
+    return p, _levels(p, "time"), _levels(p, "group")
 
 
 def panel_mixed_model(spark: SparkSession, base: str) -> DataFrame:
     """Per test: value ~ round * group + (1 | id), REML, Wald limits."""
-    m = _mixed(spark, base).where(F.col("kind") == "term")
+    p, rounds, groups = _mixed_inputs(spark, base)
+    reference = ("round1" if "round1" in rounds or not rounds else rounds[0],
+                 "control" if "control" in groups or not groups else groups[0])
+    m = two_factor_mixed(p, "test", "id", "time", "group", "value", rounds, groups, [reference])
     return m.select(F.col("fit_group").alias("test"), "term", "estimate", "std_error",
                     (F.col("estimate") - 1.959964 * F.col("std_error")).alias("conf_low"),
                     (F.col("estimate") + 1.959964 * F.col("std_error")).alias("conf_high"),
                     "n_obs", "n_ids", "sigma_id", "sigma_resid")
 
 
+def panel_mixed_model_references(spark: SparkSession, base: str,
+                                 time_refs: Sequence[str] = ("round1", "round2")) -> DataFrame:
+    """The effects of the mixed model seen from each of ``time_refs`` and from
+    every group: how a group develops, and how groups differ at that round.
+
+    Every reference restates one fit per test.  Terms that need a round and
+    group without data are absent."""
+    p, rounds, groups = _mixed_inputs(spark, base)
+    m = two_factor_mixed(p, "test", "id", "time", "group", "value", rounds, groups,
+                         [(t, g) for t in time_refs for g in groups])
+    return m.select(F.col("fit_group").alias("test"), F.col("ref_a").alias("time_ref"), F.col("ref_b").alias("group_ref"),
+                    "term", "estimate", "std_error", F.try_divide("estimate", "std_error").alias("t_value"),
+                    (F.col("estimate") - 1.959964 * F.col("std_error")).alias("conf_low"),
+                    (F.col("estimate") + 1.959964 * F.col("std_error")).alias("conf_high"))
+
+
 def panel_time_contrasts(spark: SparkSession, base: str) -> DataFrame:
     """Pairwise round contrasts of the fitted cell means within each group,
     Tukey-adjusted within the group."""
-    m = _mixed(spark, base).where(F.col("kind") == "contrast")
+    p, rounds, groups = _mixed_inputs(spark, base)
+    m = two_factor_mixed(p, "test", "id", "time", "group", "value", rounds, groups, contrasts=True)
     return m.select(F.col("fit_group").alias("test"), F.col("level").alias("group"),
                     F.col("term").alias("contrast"), "estimate", "std_error", "df", "p_value", "p_adj")
 

@@ -24,8 +24,9 @@ from tidewater.sources.tables import read_table
 
 LENGTH = 50
 ANCHOR = 16
-# Stretches of one string at most, which bounds the rounds.
-STRETCHES = 64
+# Stretches of one string at most, which bounds the rounds.  Each piece of
+# bytes is in that many stretches, so only periodic texts reach the limit.
+STRETCHES = LENGTH - ANCHOR + 1
 SLICE_BYTES = 4_000_000
 BASE = 0x100000001B3
 
@@ -96,8 +97,7 @@ def strings_of(data: np.ndarray, ends: np.ndarray, length: int = LENGTH) -> tupl
     if len(data) < length:
         return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
     anchor = anchors(data, length)
-    place = np.arange(len(anchor))
-    doc = np.searchsorted(ends, place, side="right")
+    doc = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))[:len(anchor)]
     new = np.ones(len(anchor), bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (doc[1:] != doc[:-1])
     first = np.flatnonzero(new)
@@ -114,6 +114,14 @@ def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
     return np.repeat(start - (np.cumsum(size) - size), size) + np.arange(int(size.sum()))
 
 
+def gathered(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The bytes of short ranges of ``data``, one after the other."""
+    width = int(size.max(initial=1))
+    rows = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(width, np.uint8)), width)
+    parts = [rows[start[i:i + 50_000]][np.arange(width) < size[i:i + 50_000, None]] for i in range(0, len(start), 50_000)]
+    return np.concatenate(parts) if parts else data[:0]
+
+
 def suffix_classes(data: np.ndarray, start: np.ndarray, size: np.ndarray, length: int, folder: str) -> tuple[np.ndarray, np.ndarray]:
     """Sort all suffixes of a collection of strings and class those of at least
     ``length`` bytes by their first ``length``.
@@ -126,12 +134,12 @@ def suffix_classes(data: np.ndarray, start: np.ndarray, size: np.ndarray, length
     the prefixes and the owners are files, read and written in order each round.
     Returns per suffix its place in ``data`` and its class."""
     names = [f"{folder}/{n}" for n in ("transform", "prefixes", "owners")]
-    kinds = (np.uint8, np.uint8, np.int64)
+    kinds = (np.uint8, np.uint8, np.int32 if len(data) < 2**31 else np.int64)
     alphabet = np.unique(data)
     coded = np.searchsorted(alphabet, data).astype(np.uint8)
     # The end of a string sorts first and equals no other; byte 255 marks a start.
     live, depth = np.arange(len(start)), 0
-    files = [coded[start + size - 1], np.zeros(len(start), np.uint8), start + size]
+    files = [coded[start + size - 1], np.zeros(len(start), np.uint8), (start + size).astype(kinds[2])]
     spot = live
     while live.size:
         for name, values in zip(names, files):
@@ -142,10 +150,10 @@ def suffix_classes(data: np.ndarray, start: np.ndarray, size: np.ndarray, length
         order = np.argsort(transform, kind="stable")
         counts = np.bincount(transform, minlength=256)
         piles = np.cumsum(counts) - counts
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
+        rank = np.empty(len(order), kinds[2])
+        rank[order] = np.arange(len(order), dtype=kinds[2])
         # Ends come before all others, and each symbol's pile after the last.
-        target = rank[spot] + len(start)
+        target = rank[spot].astype(np.int64) + len(start)
         by = np.argsort(target)
         live, spot, target, first = live[by], spot[by], target[by], first[by]
         here = target - len(start)
@@ -167,7 +175,7 @@ def suffix_classes(data: np.ndarray, start: np.ndarray, size: np.ndarray, length
         at = start[live] + size[live] - depth
         symbol = np.where(longer, coded[np.maximum(at - 1, 0)], 255).astype(np.uint8)
         slot = target - np.arange(len(target))
-        files = [np.insert(transform, slot, symbol), np.insert(prefixes, slot, up.astype(np.uint8)), np.insert(owners, slot, at)]
+        files = [np.insert(transform, slot, symbol), np.insert(prefixes, slot, up.astype(np.uint8)), np.insert(owners, slot, at.astype(kinds[2]))]
         # The suffix after an inserted one now has that as its neighbour.
         files[1][target[after] + 1] = down[after]
         live, spot = live[longer], target[longer]
@@ -179,7 +187,7 @@ def repeated_stretches(data: np.ndarray, start: np.ndarray, count: np.ndarray, o
     """For every stretch of every string, one after the other, whether it also
     is in a string with a smaller ``owner``."""
     size = count + length - 1
-    text = data[ranges(start, size)]
+    text = gathered(data, start, size)
     begin = np.cumsum(size) - size
     with tempfile.TemporaryDirectory() as folder:
         place, group = suffix_classes(text, begin, size, length, folder)
@@ -201,9 +209,9 @@ def _meet(strings: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
     """Covered spans of the strings of one task."""
     tag, owner, at, count = (strings[n].to_numpy() for n in ("tag", "owner", "at", "count"))
     texts = strings["bytes"].combine_chunks()
-    data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
     size = count.astype(np.int64) + length - 1
     start = np.cumsum(size) - size
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[:int(size.sum())]
     anchor = np.concatenate([anchors(data[a:b], length)[start[i:j] - a] for i, j, a, b in _chunks(start, size)])
     # Equal strings are built into the order once, for their smallest owner;
     # those of larger owners are covered as a whole.
@@ -276,8 +284,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 texts = [(t or "").encode() for t in part.to_pylist()]
                 tag, owner = (batch.column(n).slice(done, len(part)).to_numpy() for n in ("tag", "owner"))
                 done += len(part)
-                joined, ends = b"".join(texts), np.cumsum([len(t) for t in texts])
-                doc, start, count, anchor = strings_of(np.frombuffer(joined, np.uint8), ends, length)
+                data, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts])
+                doc, start, count, anchor = strings_of(data, ends, length)
                 task = (anchor % np.uint64(tasks)).astype(np.int64)
                 order = np.argsort(task, kind="stable")
                 edges = np.searchsorted(task[order], np.arange(tasks + 1))
@@ -285,10 +293,13 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 for to in np.flatnonzero(np.diff(edges)):
                     pick = order[edges[to]:edges[to + 1]]
                     d, s, n = doc[pick], start[pick], count[pick]
-                    table = pa.Table.from_arrays([pa.array(tag[d]), pa.array(owner[d]), pa.array((s - base[d]).astype(np.int32)), pa.array(n.astype(np.uint8)), pa.array(
-                        [joined[a:a + c + length - 1] for a, c in zip(s.tolist(), n.tolist())], pa.binary())], schema=layout)
+                    size = n + length - 1
+                    offsets = np.append(0, np.cumsum(size)).astype(np.int32)
+                    strings = pa.BinaryArray.from_buffers(pa.binary(), len(n), [None, pa.py_buffer(offsets), pa.py_buffer(gathered(data, s, size))])
+                    table = pa.Table.from_arrays([pa.array(tag[d]), pa.array(owner[d]), pa.array((s - base[d]).astype(np.int32)),
+                                                  pa.array(n.astype(np.uint8)), strings], schema=layout)
                     sink = pa.BufferOutputStream()
-                    with pa.ipc.new_stream(sink, layout, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=4))) as out:
+                    with pa.ipc.new_stream(sink, layout, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=2))) as out:
                         out.write_table(table)
                     yield pa.RecordBatch.from_arrays([pa.array([int(to)], pa.int32()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["task", "strings"])
 
@@ -300,7 +311,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         while groups:
             yield from _meet(pa.concat_tables(groups.popitem()[1]), length)
 
-    dealt = docs.mapInArrow(deal, "task int, strings binary").repartition(tasks, "task")
+    dealt = docs.mapInArrow(deal, "task int, strings binary").repartitionById(tasks, "task")
     return dealt.mapInArrow(meet, "owner long, tag long, start int, stop int")
 
 

@@ -171,6 +171,31 @@ def test_short_names_get_surrogates_of_their_own(spark):
     assert got[-1].isupper() and all(g.istitle() for g in got[:-1])
 
 
+# Invented people, numbers and keys: what must go, and the text around it.
+PRIVATE = [("John Smith", "Ask {} about it."), ("Ann Lee", "Dr. {} will see you."), ("Curie", "Mme {} est arrivée."), ("O'Brien", "It was Mr. {}'s idea."),
+           ("Иван Петров", "Это {}."), ("020 7946 0958", "Call {} today."), ("0171/2345678", "Tel. {}."), ("+44 20 7946 0958", "Call {}."),
+           ("sk-" + "aB3" * 12, "key {} leaked"), ("ab12" * 10, 'token = "{}"'), ("2001:db8:0:1::8a2e", "from {} port 22"), ("fe80::1", "via {}"),
+           ("10.1.2.3", "server 10.1.2.3 is down"), ("Wolfeschlegelsteinhausenbergerdorff", "Frau {} kam."), ("ann@corp.example", "Mail {}!")]
+HARMLESS = ["commit " + "ab12" * 10, "sha256: " + "0f" * 32, "see /commit/" + "ab12" * 10, "version 10.1.2.3", "v4.18.0.1 is out", "std::vector and ab::cd",
+            "It was 12:30:45 on 2020-01-02.", "The John went away.", "In Paris Texas is far.", "0.12345678901 of 1000000000", "Order 0001-01-01 00:00", "The Dr. is in."]
+
+
+def test_personal_data_is_found_and_its_likes_are_left(spark):
+    texts = [text.format(value) for value, text in PRIVATE] + HARMLESS
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r["text"] for r in pii.replace_entities(docs).orderBy("doc_id").collect()]
+    missed = [value for (value, _), text in zip(PRIVATE, got) if value in text or any(part in text for part in value.split() if part.isalpha())]
+    wrong = [old for old, new in zip(HARMLESS, got[len(PRIVATE):]) if old != new]
+    assert (missed, wrong) == ([], [])
+
+
+def test_given_name_is_one_person_with_and_without_title(spark):
+    docs = spark.createDataFrame([(1, "Dr. Ann Lee, Ann Lee and Mrs. Ann Lee; Lee's, Ms. Lee's")], "doc_id long, text string")
+    text = pii.replace_entities(docs).first()["text"]
+    first, last = re.match(r"Dr\. (\w+) (\w+),", text).groups()
+    assert text == f"Dr. {first} {last}, {first} {last} and Mrs. {first} {last}; Lee's, Ms. {last}'s" and (first, last) != ("Ann", "Lee")
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # Invented people and numbers; the card number is a published test number.
     texts = [(1, "Mail ann.lee@corp.example or Mr. John Smith, card 4111 1111 1111 1111, from 10.1.2.3."),

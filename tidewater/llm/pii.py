@@ -6,21 +6,52 @@ from pyspark.sql import functions as F
 from tidewater.llm.common import stored
 from tidewater.sources.tables import read_table
 
+# Common given names that are neither ordinary words nor places: with a surname
+# after them they are people even without a title.
+MEN = ("James John Robert Michael David William Richard Joseph Thomas Christopher Daniel Matthew Anthony Steven Andrew "
+       "Paul Joshua Kenneth Kevin Brian Timothy Edward Jeffrey Jacob Nicholas Eric Jonathan Stephen Benjamin Samuel "
+       "Gregory Alexander Patrick Peter Hans Jürgen Stefan Wolfgang Klaus Pierre Jacques Philippe Carlos José Miguel Juan "
+       "Иван Сергей Дмитрий Алексей").split()
+WOMEN = ("Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Lisa Nancy Sandra Ashley Emily Kimberly "
+         "Margaret Donna Michelle Carol Amanda Melissa Deborah Stephanie Rebecca Laura Cynthia Amy Kathleen Angela Anna Ann "
+         "Emma Nicole Helen Katherine Maria Ursula Monika Sabine Claudia Marie Sophie Isabelle Carmen Ana Lucía "
+         "Ольга Наталья Татьяна Елена").split()
+MAN, WOMAN, DOCTOR = "Mr|Herr|Señor|Monsieur", "Mrs|Ms|Miss|Frau|Señora|Madame|Mme|Mlle", "Dr|Prof|Professor"
+
+# "O'Brien" and "Smith-Jones" are one part, the "'s" of "Smith's" is not in it.
+PART = r"\p{Lu}(?:\p{L}|['’]\p{Lu}|-\p{L})++"
+
+
+def _person(titles: str, given: list[str] | None = None) -> str:
+    """A title with one or two names, or a known given name with a surname."""
+    titled = rf"(?:{titles})\.? {PART}(?: {PART})?"
+    known = rf"|(?:{'|'.join(given)}) {PART}" if given else ""
+    return rf"(?<![\p{{L}}\p{{N}}])(?=\p{{Lu}})(?:{titled}{known})"
+
+
 # What counts as personal data or a secret.  Order matters: the first that
-# fits at a place is taken.
+# fits at a place is taken.  Hex digits named as a commit or checksum are no
+# secret, and four numbers named as a version no address.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@[\p{L}\p{N}-]{1,63}(?:\.[\p{L}\p{N}-]{1,63})*\.\p{L}{2,24}",
-    "secret": r"\b[0-9a-fA-F]{32,64}\b|\bAKIA[0-9A-Z]{16}\b|\bgh[pousr]_[0-9A-Za-z]{36}\b",
+    "secret": r"\b(?=[0-9a-fA-F]{32})(?<!(?i:commit|revision|rev|sha|sha1|sha256|md5|hash|checksum|digest)[ :=#/\"'`(]{1,3})[0-9a-fA-F]{32,64}\b"
+              r"|\bAKIA[0-9A-Z]{16}\b|\bgh[pousr]_[0-9A-Za-z]{36}\b|\bsk-[0-9A-Za-z_-]{20,}+",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?\b",
-    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
+    "ip": r"(?<![\d.])(?=\d{1,3}\.\d)(?<!\b(?i:version|ver|v|release|build)[ .:=]{0,2})"
+          r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
+    "ip6": r"(?<![\p{L}\p{N}:.])(?=[a-fA-F]{0,3}\d)(?:(?:[0-9a-fA-F]{1,4}:){7}[0-9a-fA-F]{1,4}"
+           r"|(?:[0-9a-fA-F]{1,4}:){1,6}(?::[0-9a-fA-F]{1,4}){1,6})(?![\p{L}\p{N}:])",
     "card": r"(?<![\d.-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{1,7}(?![\d-])",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?![\p{N}])",
-    "man": r"\b(?:Mr|Herr|Señor|Monsieur)\.? \p{Lu}[\p{L}'-]{1,30}(?: \p{Lu}[\p{L}'-]{1,30})?",
-    "woman": r"\b(?:Mrs|Ms|Miss|Frau|Señora|Madame)\.? \p{Lu}[\p{L}'-]{1,30}(?: \p{Lu}[\p{L}'-]{1,30})?",
+    "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
+             r"|(?=0(?:[ /-]?\d){9,10}(?![ /-]?\d))0\d{2,4}[ /-]\d{3,8}(?:[ -]\d{3,4})?)(?![\p{N}])",
+    "man": _person(MAN, MEN),
+    "woman": _person(WOMAN, WOMEN),
+    "person": _person(DOCTOR),
 }
 ENTITY = "|".join(p for p in PATTERNS.values())
-NAME = r"^(\p{L}+\.? )(\p{Lu}[\p{L}'-]+)(?:( )(\p{Lu}[\p{L}'-]+))?$"
+NAME = rf"^((?:{MAN}|{WOMAN}|{DOCTOR})\.? )?(?:({PART})( ))?({PART})$"
+PEOPLE = ("man", "woman", "person")
 
 
 # After so many attempts a surrogate gets another letter or digit.
@@ -53,11 +84,14 @@ def _parts(entity: Column) -> Column:
     its title, first name and surname, so that "Mr. Smith" stays the surname
     of "Mr. John Smith"."""
     kind, piece = _kind(entity), lambda i: F.regexp_extract(entity, NAME, i)
-    name = F.when(piece(4) == "", F.array(_part(F.lit(None).cast("string"), piece(1)), _part("surname", piece(2)))).otherwise(
-        F.array(_part(F.lit(None).cast("string"), piece(1)), _part(kind, piece(2)), _part(F.lit(None).cast("string"), piece(3)), _part("surname", piece(4))))
+    kept = F.lit(None).cast("string")
+    # A known given name is the same person's with any title and with none.
+    gender = F.when(piece(2).isin(WOMEN), "woman").when(piece(2).isin(MEN), "man").otherwise(kind)
+    name = F.filter(F.array(_part(kept, piece(1)), _part(gender, piece(2)), _part(kept, piece(3)), _part("surname", piece(4))),
+                    lambda part: part["value"] != "")
     digits = F.regexp_replace(entity, "[^0-9]", "")
     kind_or_none = F.when((kind != "card") | (digits.rlike(CARD) & (luhn_rest(digits) == 0)), kind)
-    return F.when(kind.isin("man", "woman"), name).otherwise(F.array(_part(kind_or_none, entity)))
+    return F.when(kind.isin(*PEOPLE), name).otherwise(F.array(_part(kind_or_none, entity)))
 
 
 def identity(kind: Column, value: Column) -> Column:
@@ -72,12 +106,12 @@ def _draw(kind: Column, name: Column, attempt: Column, key: str) -> Column:
     digits.  Names alternate consonants and vowels, and end by gender.  Names,
     addresses and phone numbers can be short, so that few of their length are
     free: theirs grow with the attempts."""
-    more = F.when(kind.isin("man", "woman", "surname", "email", "phone"), F.floor(attempt / TRIES).cast("int")).otherwise(0)
+    more = F.when(kind.isin(*PEOPLE, "surname", "email", "phone"), F.floor(attempt / TRIES).cast("int")).otherwise(0)
     name = F.concat(F.repeat(F.substring(name, 1, 1), more), name)
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, name, attempt.cast("string")), 512)
     number = lambda i: F.conv(F.substring(digest, (i % 64) * 2 + 1, F.lit(2)), 16, 10).cast("int")
     pick = lambda letters, i: F.substring(F.lit(letters), number(i) % len(letters) + 1, F.lit(1))
-    person, last = kind.isin("man", "woman", "surname"), F.length(name) - 1
+    person, last = kind.isin(*PEOPLE, "surname"), F.length(name) - 1
 
     def letter(c: Column, i: Column) -> Column:
         spoken = F.when((kind == "woman") & (i == last), "a").when((kind == "man") & (i == last), pick("nkrs", i)).when(
@@ -92,14 +126,15 @@ def _draw(kind: Column, name: Column, attempt: Column, key: str) -> Column:
 
     drawn = F.array_join(F.transform(F.split(name, ""), letter), "")
     octets = F.concat_ws(".", *[(number(F.lit(i)) % 254 + 1).cast("string") for i in range(4)])
-    # Reserved for documentation, so no mail can reach anybody.
+    # Reserved for documentation, so nothing sent there can reach anybody.
+    groups = F.concat(F.lit("2001:db8"), *[F.concat(F.lit(":"), F.substring(digest, 4 * i + 1, 4)) for i in range(6)])
     mail = F.concat(F.substring_index(drawn, "@", 1), F.lit("@"), F.substring(F.sha2(F.concat(F.lit(key), F.substring_index(name, "@", -1)), 256), 1, 8), F.lit(".example"))
     # A card keeps its issuer and gets the check digit that makes it valid.
     body = F.concat(F.substring(name, 1, 4), F.substring(drawn, F.lit(5), F.length(name) - 5))
     card = F.concat(body, ((10 - luhn_rest(F.concat(body, F.lit("0")))) % 10).cast("string"))
     # So does a phone number keep its country.
     phone = F.when(F.length(name) > 10, F.concat(F.substring(name, 1, 1), F.substring(drawn, F.lit(2), F.length(name)))).otherwise(drawn)
-    return F.when(kind == "card", card).when(kind == "phone", phone).when(kind == "ip", octets).when(kind == "email", mail).otherwise(drawn)
+    return F.when(kind == "card", card).when(kind == "phone", phone).when(kind == "ip", octets).when(kind == "ip6", groups).when(kind == "email", mail).otherwise(drawn)
 
 
 def _written(value: Column, drawn: Column) -> Column:
@@ -151,7 +186,7 @@ def replace_entities(docs: DataFrame, key: str = "tidewater") -> DataFrame:
 
     Returns ``doc_id``, ``text`` and ``n_replaced``.  One entity has the same
     surrogate in all documents and spellings, different ones differ, and kind,
-    format, script and (of titled names) gender stay.  Another ``key`` gives
+    format, script and (where title or given name tell it) gender stay.  Another ``key`` gives
     other surrogates.  A null text stays null; text without entities is
     returned as it is; repeated rows stay repeated."""
     found = F.regexp_extract_all("text", F.lit(ENTITY), 0)
@@ -163,7 +198,7 @@ def replace_entities(docs: DataFrame, key: str = "tidewater") -> DataFrame:
     parts = stored(parts.withColumn("name", F.when(F.col("kind").isNotNull(), identity(F.col("kind"), F.col("value")))), "entity-parts")
     table = stored(surrogates(parts.where("kind is not null").select("kind", "name"), key), "surrogate-table")
     named = parts.join(table, ["kind", "name"], "left")
-    whole = F.col("kind").isin("ip", "email")
+    whole = F.col("kind").isin("ip", "ip6", "email")
     new = F.when(F.col("surrogate").isNull(), F.col("value")).when(whole, F.col("surrogate")).otherwise(
         _written(F.col("value"), F.regexp_replace("surrogate", r"[^\p{L}\p{N}]", "")))
     lists = named.select("row", "at", "surrogate", F.struct("at", "piece", new.alias("new")).alias("p")).groupBy("row").agg(

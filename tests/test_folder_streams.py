@@ -25,6 +25,19 @@ def test_streams_read_folders_like_files(spark, tmp_path, job):
     assert whole and rows(job(spark, str(tmp_path))) == whole
 
 
+def test_batches_of_daily_kpis_do_not_follow_the_files(spark, tmp_path):
+    """Many small files are one batch; taken one by one they give the same rows."""
+    for name in ("shop_orders", "order_lines"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").repartition(4).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = []
+    for files, batches in ((None, 1), (1, 4)):
+        query = daily_kpis.start_daily_kpis(spark, str(tmp_path), f"{tmp_path}/{batches}", *([files] if files else []))
+        query.awaitTermination()
+        assert len([p for p in query.recentProgress if p["numInputRows"]]) == batches
+        found.append(rows(daily_kpis.read_daily_kpis(spark, f"{tmp_path}/{batches}")))
+    assert found[0] and found[0] == found[1]
+
+
 def test_earlier_page_that_arrives_late_wins(spark, tmp_path):
     pages = spark.read.parquet(f"{data_dir('sf0.001')}/activities.parquet")
     first = pages.orderBy("activity_id").limit(5).checkpoint()

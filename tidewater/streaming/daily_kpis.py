@@ -11,7 +11,7 @@ from tidewater.session import work_dir
 from tidewater.streaming.order_values import order_events, period_values, start_order_values
 
 
-def start_daily_kpis(spark: SparkSession, source_dir: str, root: str, files_per_batch: int = 1) -> StreamingQuery:
+def start_daily_kpis(spark: SparkSession, source_dir: str, root: str, files_per_batch: int | None = None) -> StreamingQuery:
     """Follow the order and line files of ``source_dir``; all orders count."""
     day = F.to_date("order_purchase_timestamp")
     return start_order_values(order_events(spark, source_dir, day, F.lit(True), files_per_batch), root)

@@ -24,9 +24,11 @@ EVENTS = "order_id string, is_order boolean, period date, value decimal(12,2), b
 SUMS = "period date, orders bigint, value decimal(38,2), bucket int"
 
 
-def order_events(spark: SparkSession, source_dir: str, period: Column, kept: Column, files_per_batch: int = 1) -> DataFrame:
+def order_events(spark: SparkSession, source_dir: str, period: Column, kept: Column, files_per_batch: int | None = None) -> DataFrame:
     """One stream of the ``kept`` orders with their ``period`` and of the lines
-    with their value."""
+    with their value.  Every batch sums up its buckets anew, so by default it
+    takes all files that have arrived: the work then follows the rows, not the
+    number of files."""
     stream = lambda name: stream_table(spark, source_dir, name, MARKETPLACE_SCHEMAS[name], files_per_batch)
     orders = stream("shop_orders").where(kept).select(
         "order_id", F.lit(True).alias("is_order"), period.alias("period"), F.lit(None).cast("decimal(12,2)").alias("value"))

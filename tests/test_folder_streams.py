@@ -38,6 +38,14 @@ def test_batches_of_daily_kpis_do_not_follow_the_files(spark, tmp_path):
     assert found[0] and found[0] == found[1]
 
 
+def test_batches_of_alerts_do_not_follow_the_files(spark, tmp_path):
+    for name in ("shop_orders", "order_lines"):
+        spark.read.parquet(f"{data_dir('sf0.001')}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    query = kpi_alerts.start_kpi_alerts(spark, str(tmp_path), f"{tmp_path}/alerts")
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1
+
+
 def test_earlier_page_that_arrives_late_wins(spark, tmp_path):
     pages = spark.read.parquet(f"{data_dir('sf0.001')}/activities.parquet")
     first = pages.orderBy("activity_id").limit(5).checkpoint()

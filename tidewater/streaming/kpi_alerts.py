@@ -21,7 +21,7 @@ from tidewater.streaming.order_values import order_events, period_values, start_
 ALERTS = "year_month date, revenue double, fitted double, residual double, z double, alert boolean"
 
 
-def start_kpi_alerts(spark: SparkSession, source_dir: str, root: str, k: float = 2.0, files_per_batch: int = 1) -> StreamingQuery:
+def start_kpi_alerts(spark: SparkSession, source_dir: str, root: str, k: float = 2.0, files_per_batch: int | None = None) -> StreamingQuery:
     """Follow the order and line files of ``source_dir``."""
 
     def report(batch: int) -> None:

@@ -46,6 +46,13 @@ def test_batches_of_alerts_do_not_follow_the_files(spark, tmp_path):
     assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1
 
 
+def test_batches_of_activities_do_not_follow_the_files(spark, tmp_path):
+    """Every batch that brought activities has a partition of its own."""
+    spark.read.parquet(f"{data_dir('sf0.001')}/activities.parquet").repartition(3).write.parquet(f"{tmp_path}/activities.parquet")
+    table = activity_stream.activity_stream_ingest(spark, str(tmp_path))
+    assert len({f.split("batch=")[1].split("/")[0] for f in table.inputFiles() if "batch=" in f}) == 1
+
+
 def test_earlier_page_that_arrives_late_wins(spark, tmp_path):
     pages = spark.read.parquet(f"{data_dir('sf0.001')}/activities.parquet")
     first = pages.orderBy("activity_id").limit(5).checkpoint()

@@ -79,6 +79,17 @@ def test_models_read_whole_urls(spark):
     assert got[0] > got[1] and got[2] > got[3]
 
 
+def test_models_count_every_url(spark):
+    """Made-up URLs; more of them than a model would need."""
+    learnt = [(i, f"http://example.com/{'en' if i % 3 else 'de'}/{i}") for i in range(30_000)]
+    labelled = spark.createDataFrame(learnt, "id int, address string").selectExpr("address", "if(id % 3 = 0, 'allow', 'block') verdict")
+    model = urls.fit(labelled)
+    for kind, part in ((model.accepted, [u for i, u in learnt if i % 3 == 0]), (model.rejected, [u for i, u in learnt if i % 3])):
+        want = urls.Markov.of(part)
+        assert (kind.totals == want.totals).all() and (kind.kinds == want.kinds).all() and (kind.seen == want.seen).all()
+    assert model.ratio(["http://example.com/de/7"])[0] > model.threshold > model.ratio(["http://example.com/en/7"])[0]
+
+
 def test_models_tell_kinds_of_urls_apart():
     good, bad = ([f"{w}.example/{k}/{i}" for i in range(200)] for w, k in (("news", "story"), ("casino", "win")))
     model = urls.UrlModel(urls.Markov.of(good), urls.Markov.of(bad))

@@ -52,6 +52,20 @@ def test_pages_without_a_marked_article(spark):
     assert got[9] == "" and all(got[i].startswith(f"page w{i}0") and "rights" not in got[i] for i in range(4))
 
 
+@pytest.mark.parametrize("size", [5, 300])
+def test_boilerplate_within_marked_articles(spark, size):
+    """A made-up notice on most pages goes, a quotation on a few and copies stay."""
+    notice, quote = "this made-up notice stands in most articles of the site", "what three pages quote from one made-up book is text"
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(30))
+    page = lambda i: f"<article><p>{own(i)}</p>{f'<p>{notice}</p>' if i % 5 else ''}{f'<p>{quote}</p>' if i < 2 or i == size - 1 and size > 5 else ''}</article>"
+    rows = [(i, f"http://h.example/{i}", page(i)) for i in range(size)]
+    rows += [(1000 + i, f"http://copies.example/{i}", f"<article><p>{own(1)}</p><p>{i}</p></article>") for i in range(5)]
+    got = {r["page_id"]: r["text"] for r in webtext.extract_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert len(got) == len(rows) and not any("notice" in t for t in got.values())
+    assert all(got[i].startswith(own(i)) for i in range(size)) and got[0] == f"{own(0)}\n{quote}"
+    assert all(got[1000 + i] == f"{own(1)}\n{i}" for i in range(5))
+
+
 def test_boilerplate_of_a_large_host(spark):
     notice = "<div>this made-up notice stands on few pages of the site</div>"
     rows = [(i, f"http://h.example/{i}", f"<body><div>{' '.join(f'w{i}x{k}' for k in range(12))}</div>{notice if i % 200 == 0 else ''}</body>") for i in range(1000)]

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -224,12 +225,33 @@ def unique_texts(blocks: list[list[str]], runs: np.ndarray) -> list[str]:
     return out
 
 
+def common_runs(pages: list[list[str]], groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs that many different pages of a group share, each with all of these
+    pages, and then the group's different pages, all as hashes.  Where the group
+    is one of several of its host, runs on a quarter of its pages count, else
+    those on over half."""
+    run, page = runs_of(pages, min_pages=len(pages))
+    different = np.unique(np.array([_digest(" ".join(p)) for p in pages], np.int64))
+    _, at, counts = np.unique(run, return_inverse=True, return_counts=True)
+    many = counts * 4 >= len(different) if groups > 1 else (counts * 2 > len(different)) & (counts >= MIN_PAGES)
+    return run[many[at]], page[many[at]], different
+
+
+def article_text(blocks: list[str], runs: np.ndarray) -> str:
+    """Text of a marked article without the blocks that ``runs`` mostly cover.
+    An article that they mostly cover itself is a copy and stays whole."""
+    if not blocks or covered(_words_of([blocks]), runs)[0].mean() > 0.5:
+        return "\n".join(blocks)
+    return unique_texts([blocks], runs)[0]
+
+
 def extract_texts(pages: DataFrame) -> DataFrame:
     """Main text of every page of ``page_id``, ``url`` and ``html``.
 
-    A marked article is the main text as it stands: what it shares with other
-    pages are quotations or copies.  Of a page without one, the blocks remain
-    that are not mostly boilerplate, which is counted over the whole host.
+    Of every page the blocks remain that are not mostly boilerplate, which is
+    counted over the whole host.  In a marked article that is what over half of
+    the host's pages share: what fewer share are quotations or copies.  On a
+    page without one a few pages are enough.
 
     Returns ``page_id``, ``url``, ``text`` (blocks joined by a line break,
     empty if there is none) and ``n_chars``.  A null page is empty; pages with
@@ -243,26 +265,48 @@ def extract_texts(pages: DataFrame) -> DataFrame:
             yield pa.array([{"zones": [z for z, _ in f], "blocks": [b for _, b in f]} for f in found],
                            pa.struct([("zones", pa.list_(pa.int32())), ("blocks", pa.list_(pa.string()))]))
 
+    def packed(pages: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in pages:
+            yield pa.array([zlib.compress(" ".join(b.as_py()).encode()) for b in batch], pa.binary())
+
     def runs(key: tuple, table: pa.Table) -> pa.Table:
-        run, page = runs_of(_words_of(table["blocks"].to_pylist()))
-        host, part = (pa.array([k.as_py()] * len(run), k.type) for k in key)
-        return pa.table({"page_host": host, "part": part, "run": run, "page": page})
+        words = [zlib.decompress(t.as_py()).decode().split() for t in table["packed"]]
+        run, page, different = common_runs(words, table["groups"][0].as_py())
+        found = [("common", run, page), ("page", np.zeros(len(different), np.int64), different)]
+        if table["unmarked"][0].as_py():
+            found.append(("any", *runs_of(words)))
+        host, part = (k.as_py() for k in key)
+        return pa.concat_tables(pa.table({"page_host": pa.array([host] * len(r), pa.string()), "part": pa.array([part] * len(r), pa.int64()),
+                                          "kind": pa.array([kind] * len(r), pa.string()), "run": r, "page": p}) for kind, r, p in found)
+
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for articles, runs in batches:
+            yield pa.array([article_text(a.as_py(), r.values.to_numpy()) for a, r in zip(articles, runs)], pa.string())
 
     def main(table: pa.Table, shared: pa.Table) -> pa.Table:
         texts = unique_texts(table["blocks"].to_pylist(), shared["run"].to_numpy())
         return table.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     parsed = pages.select("page_id", "url", host_of(F.col("url")).alias("page_host"), F.arrow_udf(blocks, "struct<zones: array<int>, blocks: array<string>>")("html").alias("b"))
-    parsed = stored(parsed.select("page_id", "url", "page_host", "b.zones", "b.blocks"), "page-blocks")
+    parsed = stored(parsed.select("page_id", "url", "page_host", "b.zones", "b.blocks"), "page-blocks", "zstd")
     marked = F.exists("zones", lambda z: z == MAIN) | (F.size("blocks") == 0)
     article = F.filter("blocks", lambda b, i: F.get("zones", i) == MAIN)
-    articles = parsed.where(marked).select("page_id", "url", F.array_join(article, "\n").alias("text"))
-    # Where all pages are marked there is nothing to compare.
-    hosts = parsed.groupBy(F.col("page_host").alias("host")).agg(F.ceil(F.count("*") / GROUP_PAGES).alias("groups"), F.count_if(~marked).alias("unmarked"))
-    hosts = stored(hosts.where("unmarked > 0"), "hosts")
+    hosts = parsed.groupBy(F.col("page_host").alias("host")).agg(F.ceil(F.count("*") / GROUP_PAGES).alias("groups"), F.count("*").alias("size"), F.count_if(~marked).alias("unmarked"))
+    # Fewer pages than that have nothing in common, unless one has no article.
+    hosts = stored(hosts.where((F.col("unmarked") > 0) | (F.col("size") >= MIN_PAGES)).drop("size"), "hosts")
     rows = parsed.join(hosts, F.col("page_host") == F.col("host")).withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.col("groups")))
-    found = rows.select("page_host", "part", "blocks").groupBy("page_host", "part").applyInArrow(runs, "page_host string, part long, run long, page long")
-    found = stored(found, "page-runs")
+    # All texts travel to their host's groups, so they do it compressed.
+    found = rows.select("page_host", "part", F.arrow_udf(packed, "binary")("blocks").alias("packed"), "groups", "unmarked").groupBy("page_host", "part")
+    found = stored(found.applyInArrow(runs, "page_host string, part long, kind string, run long, page long"), "page-runs")
+
+    sizes = found.where("kind = 'page'").groupBy("page_host").agg(F.count_distinct("page").alias("size"))
+    common = found.where("kind = 'common'").groupBy("page_host", "run").agg(F.count_distinct("page").alias("pages")).join(sizes, "page_host")
+    common = common.where((F.col("pages") * 2 > F.col("size")) & (F.col("pages") >= MIN_PAGES)).groupBy("page_host").agg(F.collect_list("run").alias("runs"))
+    articles = parsed.where(marked).select("page_id", "url", "page_host", article.alias("article")).join(stored(common, "common-runs"), "page_host", "left")
+    whole = articles.where("runs is null").select("page_id", "url", F.array_join("article", "\n").alias("text"))
+    articles = whole.unionByName(articles.where("runs is not null").select("page_id", "url", F.arrow_udf(cut, "string")("article", "runs").alias("text")))
+
+    found = found.where("kind = 'any'")
     shared = found.groupBy("page_host", "run").agg(F.count_distinct("page").alias("pages")).where(F.col("pages") >= MIN_PAGES)
     shared = found.select("page_host", "part", "run").distinct().join(shared, ["page_host", "run"]).select("page_host", "part", "run")
     schema = pages.select("page_id", "url", F.lit("").alias("text")).schema

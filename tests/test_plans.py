@@ -21,6 +21,24 @@ def _optimized(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def _shuffles_above(plan: str, table: str) -> list[str]:
+    """The shuffles that rows of ``table`` pass after its first scan in the plan."""
+    above = []  # depth and text of the plan nodes that hold the current one
+    for line in plan.split("\n"):
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [n for n in above if n[0] < depth] + [(depth, line)]
+        if f"{table}.parquet" in line:
+            break
+    return [text for _, text in above if "Exchange hashpartitioning" in text]
+
+
+@pytest.fixture
+def no_size_based_broadcasts(spark, static_plans):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as at scale
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_fact_reads_only_the_order_columns_it_uses(spark, sf01, static_plans):
     plan = _executed(commerce.order_fact_build(spark, sf01))
     scans = [line for line in plan.split("\n") if "shop_orders.parquet" in line]
@@ -32,6 +50,11 @@ def test_unused_customer_sequence_is_pruned(spark, sf01):
     assert "_kd" not in _optimized(commerce.monthly_kpis(spark, sf01))
 
 
+def test_fact_shuffles_orders_once_by_order_id(spark, sf01, no_size_based_broadcasts):
+    shuffles = _shuffles_above(_executed(commerce.order_fact_build(spark, sf01)), "shop_orders")
+    assert len(shuffles) == 3 and sum("hashpartitioning(order_id" in s for s in shuffles) == 1
+
+
 def test_top_k_needs_no_global_sort(spark, sf01, static_plans):
     plan = _executed(sales.top_products(spark, sf01))
     assert "TakeOrderedAndProject" in plan
@@ -75,19 +98,8 @@ def test_quantiles_never_reshuffle_the_ranked_rows(spark, static_plans):
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
 
 
-def test_star_view_shuffles_lines_by_order_and_product_only(spark, sf01, static_plans):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as at scale: no size-based broadcasts
-    try:
-        plan = _executed(sales.sales_star_view(spark, sf01))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    above = []  # depth and text of the plan nodes that hold the current one
-    for line in plan.split("\n"):
-        depth = len(line) - len(line.lstrip(" :+-"))
-        above = [n for n in above if n[0] < depth] + [(depth, line)]
-        if "order_lines.parquet" in line:
-            break
-    assert sum("Exchange hashpartitioning" in text for _, text in above) == 2
+def test_star_view_shuffles_lines_by_order_and_product_only(spark, sf01, no_size_based_broadcasts):
+    assert len(_shuffles_above(_executed(sales.sales_star_view(spark, sf01)), "order_lines")) == 2
 
 
 def test_change_correlations_read_the_trial_once(spark, sf01, static_plans):

@@ -106,9 +106,12 @@ def sequence_in_group(df: DataFrame, key: str, ts: str, tie: str, out: str = "se
     per_day = d.groupBy("_kd").agg(F.count(F.lit(1)).alias("_n"))
     earlier = (Window.partitionBy(F.col("_kd.k")).orderBy(F.col("_kd.d").asc_nulls_last())
                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = per_day.select(F.col("_kd").alias("_kd2"),
-                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
-    j = d.join(offsets, d["_kd"] == offsets["_kd2"], "left")
+    # A key's first day has nothing before it, so only later days are joined.
+    offsets = (per_day.select(F.col("_kd").alias("_kd2"), F.sum("_n").over(earlier).alias("_before"))
+               .where(F.col("_before").isNotNull()))
+    # Numbered before the join, which then needs no sort of its own.
     within = Window.partitionBy("_kd").orderBy(F.col(ts).asc_nulls_last(), F.col(tie).asc_nulls_last())
-    return (j.withColumn(out, (F.col("_before") + F.row_number().over(within)).cast("int"))
-            .drop("_kd", "_kd2", "_before"))
+    d = d.withColumn("_within", F.row_number().over(within))
+    j = d.join(offsets, d["_kd"] == offsets["_kd2"], "left")
+    return (j.withColumn(out, (F.coalesce("_before", F.lit(0)) + F.col("_within")).cast("int"))
+            .drop("_kd", "_kd2", "_within", "_before"))

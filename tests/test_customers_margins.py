@@ -40,6 +40,16 @@ def test_cohorts_have_every_month(spark):
     assert got[13][2:] == (1, 1, 4, 4)
 
 
+def test_cohorts_of_odd_orders(spark):
+    """People without an id are one person, orders without a time are left out, and repeated orders count twice."""
+    rows = [(None, 1, 10), (None, 3, 4), ("ann", 1, 6), ("ann", 1, 6), ("ann", None, 50), ("bob", None, 70), ("cat", 2, None)]
+    df = spark.createDataFrame(rows, "customer_unique_id string, m int, total_order_value int").selectExpr(
+        "customer_unique_id", "make_date(2020, m, 1) order_month", "cast(total_order_value as decimal(12,2)) total_order_value")
+    got = [(r["cohort_month"].month, *[float(x) for x in r[1:]]) for r in customers.cohort_value_of(df).orderBy("cohort_month", "month_no").collect()]
+    assert got == [(1, 0, 2, 2, 1, 22, 11), (1, 1, 2, 0, 0, 0, 11), (1, 2, 2, 1, 0.5, 4, 13), (2, 0, 1, 1, 1, 0, 0), (2, 1, 1, 0, 0, 0, 0)]
+    assert customers.cohort_value_of(df.where("false")).collect() == []
+
+
 def test_lifetime_value_counts_days_from_the_first_order(spark):
     latest = spark.createDataFrame([(dt.date(2021, 2, 1),)], "latest date")
     rows = {r["customer_unique_id"]: tuple(r)[1:] for r in customers.lifetime_value_of(_orders(spark), latest).collect()}

@@ -3,7 +3,7 @@ Spark builds (adaptive execution off, so the static plan is inspected)."""
 
 import pytest
 
-from tidewater.plans import activity, commerce, quality, sales, trial
+from tidewater.plans import activity, commerce, customers, quality, sales, trial
 
 
 @pytest.fixture
@@ -104,3 +104,8 @@ def test_star_view_shuffles_lines_by_order_and_product_only(spark, sf01, no_size
 
 def test_change_correlations_read_the_trial_once(spark, sf01, static_plans):
     assert "Join" not in _executed(trial.change_correlation_tests(spark, sf01))
+
+
+def test_cohorts_read_orders_and_buyers_once(spark, sf01, no_size_based_broadcasts):
+    plan = _executed(customers.cohort_repurchase_value(spark, sf01))
+    assert plan.count("shop_orders.parquet") == plan.count("buyers.parquet") == 1 and "ReusedExchange" not in plan

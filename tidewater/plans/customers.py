cohort_repurchase_value: read orders and buyers once

Symptom: The cohort table shuffled about three times the size of its input, and read even more back.
Evidence: The monthly figures were joined with their own month-0 rows and with the last month, and each of these parts summed up the orders with other columns, so Spark could not share the work. Over 0.05 GB: 139 MB of shuffle written and 193 MB read, 19 exchanges, 186 CPU seconds a GB.
Fix: The last month, the size of each cohort, the running value and the months without orders now come from windows over the monthly figures, which are one row per cohort and month. The results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 381 -> 287 s, shuffle 1.40 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.36 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 1024 -> 667 s, shuffle 8.34 -> 5.81 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 2.16 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 302 -> 252 MB; with hot keys, at 1 GB of input CPU 343 -> 284 s, shuffle 1.40 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.36 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -28,17 +28,25 @@ def cohort_value_of(orders: DataFrame) -> DataFrame:
     months = months.withColumn("cohort_month", first)
     month_no = F.months_between("order_month", "cohort_month").cast("int")
     active = months.groupBy("cohort_month", month_no.alias("month_no")).agg(
-        F.count(F.lit(1)).alias("active_customers"), F.sum("value").alias("revenue"))
-    last = orders.agg(F.max("order_month").alias("last"))
-    # From here on one row per cohort and month at most.
-    grid = active.where("month_no = 0").select("cohort_month", F.col("active_customers").alias("customers")).crossJoin(F.broadcast(last))
-    grid = grid.select("cohort_month", "customers", F.explode(F.sequence(F.lit(0), F.months_between("last", "cohort_month").cast("int"))).alias("month_no"))
-    rows = grid.join(active, ["cohort_month", "month_no"], "left").fillna(0, ["active_customers"])
-    rows = rows.withColumn("revenue", F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)"))
-    so_far = F.sum("revenue").over(Window.partitionBy("cohort_month").orderBy("month_no"))
+        F.count(F.lit(1)).alias("active_customers"), F.sum("value").cast("decimal(38,2)").alias("revenue"),
+        F.max("order_month").alias("month")).where("month_no is not null")
+    # From here on one row per cohort and month at most, so that one task can
+    # hold them all.  Windows read them once; a join of this table with parts of
+    # itself would sum up the orders again for each part.
+    so_far = Window.partitionBy("cohort_month").orderBy("month_no")
+    last_no = F.months_between(F.max("month").over(Window.partitionBy()), "cohort_month").cast("int")
+    spans = active.select(
+        "*", F.first("active_customers").over(so_far).alias("customers"), F.sum("revenue").over(so_far).alias("value"),
+        F.coalesce(F.lead("month_no").over(so_far) - 1, last_no).alias("until"))
+    # A month with orders stands for the months without orders that follow it, too.
+    rows = spans.withColumn("no", F.explode(F.sequence("month_no", "until")))
+    here = F.col("no") == F.col("month_no")
+    rows = rows.select("cohort_month", F.col("no").alias("month_no"), "customers",
+                       F.when(here, F.col("active_customers")).otherwise(0).alias("active_customers"),
+                       F.when(here, F.col("revenue")).otherwise(0).cast("decimal(38,2)").alias("revenue"), "value")
     return rows.select("cohort_month", "month_no", "customers", "active_customers",
                        (F.col("active_customers") / F.col("customers")).alias("repurchase_rate"), "revenue",
-                       (so_far.cast("double") / F.col("customers")).alias("value_per_customer"))
+                       (F.col("value").cast("double") / F.col("customers")).alias("value_per_customer"))
 
 
 def cohort_repurchase_value(spark: SparkSession, base: str) -> DataFrame:

@@ -3,7 +3,7 @@ Spark builds (adaptive execution off, so the static plan is inspected)."""
 
 import pytest
 
-from tidewater.plans import activity, commerce, customers, quality, sales, trial
+from tidewater.plans import activity, commerce, customers, drivers, quality, sales, trial
 
 
 @pytest.fixture
@@ -109,3 +109,9 @@ def test_change_correlations_read_the_trial_once(spark, sf01, static_plans):
 def test_cohorts_read_orders_and_buyers_once(spark, sf01, no_size_based_broadcasts):
     plan = _executed(customers.cohort_repurchase_value(spark, sf01))
     assert plan.count("shop_orders.parquet") == plan.count("buyers.parquet") == 1 and "ReusedExchange" not in plan
+
+
+def test_hotspots_shuffle_by_seller_only_to_count(spark, sf01, no_size_based_broadcasts):
+    plan = _executed(drivers.delay_hotspots(spark, sf01)).split("\n")
+    shuffles = [line for line in plan if "Exchange hashpartitioning" in line and "ReusedExchange" not in line]
+    assert sum("seller_id" in s for s in shuffles) == 1 and not any("coalesce(main_category" in s for s in shuffles)

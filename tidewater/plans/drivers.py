@@ -16,17 +16,21 @@ def delay_hotspots_of(fact: DataFrame, lines: DataFrame, buyers: DataFrame) -> D
 
     An order counts once for each of its sellers.  A null category or state is
     a group of its own."""
-    sold = lines.select("order_id", "seller_id").distinct()
+    # One row per order, dealt out as the join needs it.  The struct keeps a
+    # missing seller_id, which a set of plain values would drop.
+    sold = lines.groupBy("order_id").agg(F.collect_set(F.struct("seller_id")).alias("sellers"))
     states = buyers.groupBy("customer_id").agg(F.min("customer_state").alias("state"))
     orders = fact.select("order_id", "customer_id", "main_category", "delay_flag")
-    rows = orders.join(sold, "order_id").join(states, "customer_id", "left")
+    # States come first, while an order is still one row.
+    rows = (orders.join(states, "customer_id", "left").select("order_id", "main_category", "delay_flag", "state")
+            .join(sold, "order_id").select("main_category", "delay_flag", "state", F.inline("sellers")))
     spots = rows.groupBy("main_category", "seller_id", "state").agg(
         F.count(F.lit(1)).alias("orders"), F.count_if(F.col("delay_flag") == 1).alias("late_orders"))
     # Summed and joined rather than a window, so that a category with most of
-    # the sellers is not one task.
+    # the sellers is not one task.  There are only as many rows as categories.
     whole = spots.groupBy(F.col("main_category").alias("category")).agg(
         F.sum("orders").alias("all_orders"), F.sum("late_orders").alias("all_late"))
-    return spots.join(whole, F.col("main_category").eqNullSafe(F.col("category"))).select(
+    return spots.join(F.broadcast(whole), F.col("main_category").eqNullSafe(F.col("category"))).select(
         "main_category", "seller_id", "state", "orders", "late_orders",
         (F.col("late_orders") / F.col("orders")).alias("delay_rate"),
         (F.col("all_late") / F.col("all_orders")).alias("category_delay_rate"),
